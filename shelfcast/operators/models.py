@@ -21,19 +21,22 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import shelfcast
 from shelfcast.functions.columns import SERIES_KEYS, strip_ws
 from shelfcast.functions.terms import (N_TERMS, Z90, dot, fitted_slots, from_scale, term_columns)
 
+# The solver runs in Python workers; ship this package's functions with the task so the
+# workers need not have the package on their path.
+cloudpickle.register_pickle_by_value(shelfcast)
+
 MODEL_COLUMNS = ["model_id", "sku_id", "store_id", "spec_id", "version", "trained_on", "train_start",
                  "train_end", "n_obs", "coef", "sigma"]
 
-# Number of packed upper-triangle entries of X'X.
-_N_PAIRS = N_TERMS * (N_TERMS + 1) // 2
-
 
 def _is_finite(c):
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
@@ -91,15 +94,19 @@ def add_prediction(df: DataFrame, promo="is_promotion", holiday="is_holiday") ->
 # Fitting
 
 
-def normal_equation_sums(train: DataFrame, group_cols: list[str]) -> DataFrame:
+def normal_equation_sums(train: DataFrame, group_cols: list[str], framed: bool = False) -> DataFrame:
     """Per group: n, y'y, X'y and X'X (upper triangle) on both target scales.
 
-    ``train`` carries group_cols, date, units_sold, is_promotion, is_holiday. Its train_start
-    and train_end are derived per group (first and last training day).
+    ``train`` carries group_cols, date, units_sold, is_promotion, is_holiday. Unless ``framed``
+    (train_start and train_end already given per row), they are derived per group as its first
+    and last training day.
     """
-    w = Window.partitionBy(*group_cols)
-    framed = (train.withColumn("train_start", F.min("date").over(w))
-              .withColumn("train_end", F.max("date").over(w)))
+    if framed:
+        framed_rows = train
+    else:
+        w = Window.partitionBy(*group_cols)
+        framed_rows = (train.withColumn("train_start", F.min("date").over(w))
+                       .withColumn("train_end", F.max("date").over(w)))
     terms = term_columns("date", "train_start", "train_end", "is_promotion", "is_holiday")
     y = F.col("units_sold").cast("double")
     ylog = F.log1p(y)
@@ -107,7 +114,7 @@ def normal_equation_sums(train: DataFrame, group_cols: list[str]) -> DataFrame:
     aggs += [F.sum(terms[i] * y).alias(f"xy{i}") for i in range(N_TERMS)]
     aggs += [F.sum(terms[i] * ylog).alias(f"xly{i}") for i in range(N_TERMS)]
     aggs += [F.sum(terms[i] * terms[j]).alias(f"xx{i}_{j}") for i in range(N_TERMS) for j in range(i, N_TERMS)]
-    sums = framed.groupBy(*group_cols, "train_start", "train_end").agg(*aggs)
+    sums = framed_rows.groupBy(*group_cols, "train_start", "train_end").agg(*aggs)
     return sums.select(
         *group_cols, "train_start", "train_end", "n_obs", "yy", "yly",
         F.array(*[F.col(f"xy{i}") for i in range(N_TERMS)]).alias("xy"),
