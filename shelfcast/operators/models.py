@@ -180,10 +180,18 @@ def _solver(key_cols: list[str]):
     return run
 
 
-def fit_from_sums(sums: DataFrame, specs: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Solve every (group, spec) pair; specs is the small fixed spec grid (broadcast)."""
+def fit_from_sums(sums: DataFrame, specs: DataFrame, group_cols: list[str],
+                  spec_choice: DataFrame | None = None) -> DataFrame:
+    """Solve every (group, spec) pair; specs is the small fixed spec grid (broadcast).
+
+    With ``spec_choice`` (group keys and spec_id), each group is solved only for its chosen spec.
+    """
     grid = F.broadcast(spec_modes(specs))
-    tasks = sums.crossJoin(grid).withColumn("span_days", F.datediff("train_end", "train_start"))
+    if spec_choice is None:
+        tasks = sums.crossJoin(grid)
+    else:
+        tasks = sums.join(spec_choice.select(*group_cols, "spec_id"), group_cols).join(grid, "spec_id")
+    tasks = tasks.withColumn("span_days", F.datediff("train_end", "train_start"))
     key_cols = group_cols + ["spec_id", "train_start", "train_end", "n_obs"]
     in_schema = {f.name: f.dataType for f in tasks.schema.fields}
     out_schema = T.StructType([T.StructField(c, in_schema[c], True) for c in key_cols]
