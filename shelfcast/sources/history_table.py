@@ -29,9 +29,27 @@ def write_history(history: DataFrame, path: str) -> None:
      .write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists (through the Hadoop file system of the path)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.schema(_HISTORY_SCHEMA + f", {PARTITION_COLUMN} string").parquet(path)
-    return df
+    """The history table; an empty table when the folder does not exist yet."""
+    schema = _HISTORY_SCHEMA + f", {PARTITION_COLUMN} string"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def load_sales(raw: DataFrame, history_path: str, quarantine_path: str) -> None:
