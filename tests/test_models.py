@@ -7,7 +7,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from shelfcast.functions.terms import HINGE_POINTS, fitted_slots
 from shelfcast.operators.models import fit_models, latest_usable_models
@@ -120,4 +119,3 @@ def test_latest_usable_model_skips_broken_rows(spark):
     ]
     got = latest_usable_models(spark.createDataFrame(rows, MODEL_VERSIONS)).collect()
     assert [(r.store_id, r.model_id) for r in got] == [("T", 4)]
-    assert F is not None
