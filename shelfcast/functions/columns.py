@@ -21,9 +21,13 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space trimmed from ids and labels: space, tab, line feed, vertical tab, form feed, return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def strip_ws(c: str | Column) -> Column:
-    """Trim leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Trim leading and trailing white space (a character-set trim, no regular expression)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def norm_key(c: str | Column) -> Column:
