@@ -210,3 +210,8 @@ def dashboard_kpis(spark: SparkSession, tables_dir: str, horizon: int = 30) -> D
     total = detail.groupBy(*SERIES_KEYS).agg(fc.round1(F.sum("Forecast (units)")).alias("forecast_total"))
     return actual.join(total, SERIES_KEYS).select(*SERIES_KEYS, "avg_daily_demand", "forecast_total",
                                                   "last_actual_date")
+
+
+def export_forecast_csv(spark: SparkSession, tables_dir: str, horizon: int = 30) -> DataFrame:
+    """The dashboard's forecast export: each current model's next days, rounded to one decimal."""
+    return fc.forecast_detail(fc.decompose(common.current_models(spark, tables_dir), horizon=horizon))

@@ -20,3 +20,10 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     """Read the folder back with the declared schema; a malformed row fails the read."""
     return (spark.read.schema(CSV_SCHEMA).option("header", True).option("dateFormat", "yyyy-MM-dd")
             .option("mode", "FAILFAST").option("enforceSchema", False).csv(path))
+
+
+def write_forecast_csv(detail: DataFrame, path: str) -> None:
+    """The dashboard forecast export: every series' whole horizon, keys first, in date order per series."""
+    keys = ["sku_id", "store_id"]
+    (detail.repartition(*keys).sortWithinPartitions(*keys, "Date")
+     .write.mode("overwrite").option("header", True).csv(path))
