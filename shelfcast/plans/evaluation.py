@@ -10,8 +10,20 @@ from shelfcast.operators import evaluate as ev
 from shelfcast.operators.forecast import decompose
 from shelfcast.operators.models import fit_models as fit, usable_models, with_mode
 from shelfcast.plans import common
+from shelfcast.plans.features import PANEL_PREFIX
 from shelfcast.plans.forecasting import fitted_values
 
+SEASONAL_NAIVE_FORECAST_SQL = PANEL_PREFIX + """,
+ends AS (SELECT sku_id, store_id, max(date) AS cutoff FROM dense_panel GROUP BY ALL),
+last_week AS (
+  SELECT p.sku_id, p.store_id, e.cutoff, (p.date - e.cutoff)::INTEGER AS offs, p.units_sold,
+         count(*) OVER (PARTITION BY p.sku_id, p.store_id) AS n
+  FROM dense_panel p JOIN ends e USING (sku_id, store_id) WHERE p.date BETWEEN e.cutoff - 6 AND e.cutoff
+)
+SELECT sku_id, store_id, s.step::INTEGER AS step, cutoff + s.step::INTEGER AS date, units_sold AS baseline_units
+FROM last_week, range(1, 15) AS s(step)
+WHERE n = 7 AND offs = s.step - 7 * ceil(s.step / 7.0)"""
+
 
 def fit_models(spark: SparkSession, tables_dir: str, spec_id: int = 1, cutoff: str | None = None) -> DataFrame:
     """One fitted model per series (spec 1, all panel days by default)."""

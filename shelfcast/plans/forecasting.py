@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import SERIES_KEYS
+from shelfcast.functions.terms import HINGE_POINTS, WEEK_DAYS, YEAR_DAYS, Z90
 from shelfcast.operators import forecast as fc
 from shelfcast.operators.catalog import clean_catalog, with_category
 from shelfcast.operators.inventory import coefficient_drift, coverage_by_category, model_inventory as inventory
@@ -13,6 +16,8 @@ from shelfcast.operators.inventory import staleness
 from shelfcast.operators.models import MODEL_COLUMNS, add_prediction, latest_usable_models
 from shelfcast.operators.requests import label_requests
 from shelfcast.plans import common
+from shelfcast.plans.reports import CLEAN_CATALOG_CTE
+from shelfcast.plans.sales import CLEAN_SALES_CTE, DENSE_PANEL_CTE
 from shelfcast.sources.tables import read_table
 
 AS_OF = "2026-01-01"
@@ -86,6 +91,172 @@ SELECT n.sku_id, n.store_id, n.version AS version_new, o.version AS version_old,
 FROM ranked n JOIN ranked o ON n.sku_id = o.sku_id AND n.store_id = o.store_id AND n.rk = 1 AND o.rk = 2"""
 
 
+def _terms_sql(d: str, ts: str, te: str, promo: str, hol: str) -> list[str]:
+    """The 20 model terms as SQL expressions (same constants as the column expressions)."""
+    tau = f"(({d} - {ts})::DOUBLE / ({te} - {ts})::DOUBLE)"
+    e = f"(({d} - DATE '1970-01-01')::DOUBLE)"
+    out = ["1.0", tau] + [f"greatest(0.0, {tau} - {c!r})" for c in HINGE_POINTS]
+    for period in (WEEK_DAYS, YEAR_DAYS):
+        for k in range(1, 4):
+            angle = f"({2.0 * math.pi * k / period!r} * {e})"
+            out += [f"sin({angle})", f"cos({angle})"]
+    return out + [f"{promo}::DOUBLE", f"{hol}::DOUBLE"]
+
+
+def _dot_sql(coef: str, terms: list[str], slots=range(20)) -> str:
+    return " + ".join(f"{coef}[{i + 1}] * {terms[i]}" for i in slots)
+
+
+_MODE_CTE = """
+modes AS (SELECT spec_id, lower(regexp_replace(mode, '^\\s+|\\s+$', '', 'g')) = 'multiplicative' AS mult
+          FROM spec_grid),
+current_models AS (
+  SELECT m.*, coalesce(s.mult, false) AS mult FROM latest_models m LEFT JOIN modes s USING (spec_id)
+)"""
+
+_HOL = "(CASE WHEN month({d}) = 12 AND day({d}) >= 20 THEN 1 ELSE 0 END)"
+_FUTURE_TERMS = _terms_sql("f.date", "f.train_start", "f.train_end", "0", _HOL.format(d="f.date"))
+
+DECOMPOSE_FORECAST_SQL = f"""WITH {LATEST_MODELS_CTE},{_MODE_CTE},
+f AS (
+  SELECT *, train_end + s.step::INTEGER AS date FROM current_models, range(1, 31) AS s(step)
+),
+p AS (
+  SELECT sku_id, store_id, step::INTEGER AS step, date,
+         {_dot_sql("coef", _FUTURE_TERMS, range(0, 6))} AS trend,
+         {_dot_sql("coef", _FUTURE_TERMS, range(6, 12))} AS weekly,
+         {_dot_sql("coef", _FUTURE_TERMS, range(12, 18))} AS yearly,
+         {_dot_sql("coef", _FUTURE_TERMS, range(18, 20))} AS regressors, mult
+  FROM f
+)
+SELECT sku_id, store_id, step, date, trend, weekly, yearly, regressors,
+       trend + weekly + yearly + regressors AS total,
+       CASE WHEN mult THEN exp(trend + weekly + yearly + regressors) - 1
+            ELSE trend + weekly + yearly + regressors END AS forecast
+FROM p"""
+
+_PANEL_TERMS = _terms_sql("p.date", "m.train_start", "m.train_end", "p.is_promotion", "p.is_holiday")
+
+MODEL_FITTED_VALUES_SQL = f"""WITH {CLEAN_SALES_CTE},
+{DENSE_PANEL_CTE},
+{LATEST_MODELS_CTE},{_MODE_CTE},
+j AS (
+  SELECT p.sku_id, p.store_id, p.date, p.units_sold, m.mult, m.sigma, {_dot_sql("m.coef", _PANEL_TERMS)} AS lp
+  FROM dense_panel p JOIN current_models m ON m.sku_id = p.sku_id AND m.store_id = p.store_id
+  WHERE p.date BETWEEN m.train_start AND m.train_end
+)
+SELECT sku_id, store_id, date, units_sold AS actual,
+       CASE WHEN mult THEN exp(lp) - 1 ELSE lp END AS yhat,
+       CASE WHEN mult THEN exp(lp - {Z90!r} * sigma) - 1 ELSE lp - {Z90!r} * sigma END AS yhat_lower,
+       CASE WHEN mult THEN exp(lp + {Z90!r} * sigma) - 1 ELSE lp + {Z90!r} * sigma END AS yhat_upper,
+       units_sold - CASE WHEN mult THEN exp(lp) - 1 ELSE lp END AS residual
+FROM j"""
+
+
+def _draw_sql(purpose: str) -> str:
+    """The keyed uniform draw of the fallback noise, in SQL."""
+    key = (f"concat_ws('|', '42', '{purpose}', sku_id, store_id, horizon_days::VARCHAR, step::VARCHAR)")
+    return f"((('0x' || substr(md5({key}), 1, 12))::BIGINT)::DOUBLE + 0.5) / {float(2 ** 48)!r}"
+
+
+_FALLBACK_POINT = (f"greatest(0, trunc(100.0 * (1.0 + 0.05 * sin((step - 1)::DOUBLE)) + 5.0 * "
+                   f"(sqrt(-2.0 * ln({_draw_sql('fallback:u1')})) * cos({2.0 * math.pi!r} * {_draw_sql('fallback:u2')}))))"
+                   f"::BIGINT")
+
+FALLBACK_FORECAST_SQL = f"""WITH {REQUESTS_CTE},
+f AS (
+  SELECT sku_id, store_id, horizon_days, s.step::INTEGER AS step FROM accepted_requests,
+         LATERAL range(1, horizon_days + 1) AS s(step)
+),
+p AS (SELECT *, {_FALLBACK_POINT} AS point FROM f)
+SELECT sku_id, store_id, horizon_days, step, DATE '{AS_OF}' + step AS date, point AS predicted_units,
+       trunc(0.83::DOUBLE * point)::BIGINT AS lower_ci, trunc(1.17::DOUBLE * point)::BIGINT AS upper_ci,
+       12.5::DOUBLE AS mape_historical
+FROM p"""
+
+_REQ_TERMS = _terms_sql("f.date", "f.train_start", "f.train_end", "0", _HOL.format(d="f.date"))
+_Z = f"{Z90!r} * f.sigma"
+
+
+def _units_sql(x: str) -> str:
+    return f"greatest(0, trunc({x}))::BIGINT"
+
+
+def _scale_sql(x: str) -> str:
+    return f"(CASE WHEN f.mult THEN exp({x}) - 1 ELSE {x} END)"
+
+
+FORECAST_BATCH_SQL = f"""WITH {REQUESTS_CTE},
+{LATEST_MODELS_CTE},{_MODE_CTE},
+latest_metrics AS (
+  SELECT series_key,
+         CASE WHEN json_valid(metrics_json) AND json_type(metrics_json) = 'OBJECT'
+                   AND json_type(metrics_json, '$.mape') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+              THEN CAST(json_extract(metrics_json, '$.mape') AS DOUBLE) END AS mape
+  FROM (SELECT *, row_number() OVER (PARTITION BY series_key ORDER BY recorded_at DESC, metrics_json DESC) AS rk
+        FROM fit_metrics) WHERE rk = 1
+),
+f AS (
+  SELECT a.sku_id, a.store_id, a.horizon_days, s.step::INTEGER AS step, m.train_start, m.train_end, m.coef,
+         m.sigma, m.mult, m.sku_id IS NOT NULL AS has_model, x.mape,
+         CASE WHEN m.sku_id IS NOT NULL THEN m.train_end + s.step::INTEGER
+              ELSE DATE '{AS_OF}' + s.step::INTEGER END AS date
+  FROM accepted_requests a LEFT JOIN current_models m USING (sku_id, store_id)
+  LEFT JOIN latest_metrics x ON x.series_key = a.series_key,
+  LATERAL range(1, a.horizon_days + 1) AS s(step)
+),
+g AS (SELECT *, {_dot_sql("f.coef", _REQ_TERMS)} AS lp, {_FALLBACK_POINT} AS fb FROM f)
+SELECT sku_id, store_id, horizon_days, step, date,
+       CASE WHEN has_model THEN {_units_sql(_scale_sql("lp"))} ELSE fb END AS predicted_units,
+       CASE WHEN has_model THEN {_units_sql(_scale_sql(f"lp - {_Z}"))} ELSE trunc(0.83::DOUBLE * fb)::BIGINT END
+         AS lower_ci,
+       CASE WHEN has_model THEN {_units_sql(_scale_sql(f"lp + {_Z}"))} ELSE trunc(1.17::DOUBLE * fb)::BIGINT END
+         AS upper_ci,
+       CASE WHEN has_model THEN coalesce(mape, 12.5) ELSE 12.5 END AS mape_historical,
+       CASE WHEN has_model THEN 'trend_seasonal' ELSE 'fallback' END AS model
+FROM g f"""
+
+MODEL_STALENESS_REPORT_SQL = f"""WITH {CLEAN_SALES_CTE},
+{LATEST_MODELS_CTE},
+spans AS (SELECT sku_id, store_id, min(date) AS d0, max(date) AS d1 FROM clean_sales GROUP BY ALL)
+SELECT s.sku_id, s.store_id, s.d1 AS last_sale_date, m.version, m.trained_on,
+       (DATE '{AS_OF}' - m.trained_on)::INTEGER AS days_since_training,
+       (CASE WHEN m.train_end IS NULL THEN s.d1 - s.d0 + 1 ELSE greatest(0, s.d1 - m.train_end) END)::INTEGER
+         AS unseen_days,
+       CASE WHEN m.trained_on IS NULL THEN 'missing' WHEN DATE '{AS_OF}' - m.trained_on >= 7 THEN 'stale'
+            ELSE 'fresh' END AS status
+FROM spans s LEFT JOIN latest_models m USING (sku_id, store_id)"""
+
+MODEL_COVERAGE_BY_CATEGORY_SQL = f"""WITH {CLEAN_SALES_CTE},
+{LATEST_MODELS_CTE},
+{CLEAN_CATALOG_CTE},
+series AS (
+  SELECT DISTINCT c.sku_id, c.store_id, coalesce(k.category, 'Unknown') AS category,
+         m.sku_id IS NOT NULL AS modelled
+  FROM (SELECT DISTINCT sku_id, store_id FROM clean_sales) c
+  LEFT JOIN latest_models m USING (sku_id, store_id)
+  LEFT JOIN clean_catalog k ON k.sku_id = c.sku_id
+)
+SELECT category, count(*)::BIGINT AS series_sold, count(*) FILTER (WHERE modelled)::BIGINT AS series_modelled,
+       count(DISTINCT sku_id)::BIGINT AS skus_sold,
+       count(DISTINCT sku_id) FILTER (WHERE modelled)::BIGINT AS skus_modelled,
+       (count(*) FILTER (WHERE modelled))::DOUBLE / count(*) AS share
+FROM series GROUP BY category"""
+
+REQUEST_ROUTING_REPORT_SQL = f"""WITH {REQUESTS_CTE},
+{LATEST_MODELS_CTE},
+r AS (
+  SELECT n.*, CASE WHEN n.sku_id IS NULL OR n.sku_id = '' OR n.store_id IS NULL OR n.store_id = ''
+                        OR n.horizon_days < 1 THEN 'rejected'
+                   WHEN m.sku_id IS NOT NULL THEN 'model' ELSE 'fallback' END AS route
+  FROM norm_requests n LEFT JOIN latest_models m ON m.sku_id = n.sku_id AND m.store_id = n.store_id
+)
+SELECT CASE WHEN store_id = '' THEN NULL ELSE store_id END AS store_id, route, count(*)::BIGINT AS requests,
+       count(DISTINCT CASE WHEN route <> 'rejected' THEN (sku_id, store_id, horizon_days) END)::BIGINT
+         AS distinct_requests
+FROM r GROUP BY ALL"""
+
+
 def load_model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest usable model of each series."""
     return latest_usable_models(common.registry(spark, tables_dir)).select(*MODEL_COLUMNS)

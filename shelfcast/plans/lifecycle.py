@@ -18,6 +18,7 @@ from shelfcast.operators.catalog import clean_catalog
 from shelfcast.operators.ingest import HISTORY_COLUMNS, sales_as_known_at as known_at_rule
 from shelfcast.plans import common
 from shelfcast.plans.features import promo_plan
+from shelfcast.plans.sales import clean_sales_cte
 from shelfcast.session import work_dir
 from shelfcast.sources import history_table, sales_csv
 from shelfcast.sources.tables import read_table
@@ -28,6 +29,19 @@ MERGE_UNTIL = "2025-12-15 00:00:00"
 RETRAIN_AS_OF = "2026-01-01"
 PUBLISH_RUN_AT = "2026-01-01 06:00:00"
 
+_HISTORY_SELECT = ("SELECT sku_id, store_id, date, category, units_sold, is_promotion, is_holiday, unit_price, "
+                   "loaded_at FROM clean_sales")
+
+SALES_AS_KNOWN_AT_SQL = "WITH " + clean_sales_cte(
+    f"(SELECT * FROM daily_sales WHERE loaded_at <= TIMESTAMPTZ '{KNOWN_AT}+00')") + "\n" + _HISTORY_SELECT
+
+# Merging consecutive windows equals one load of every row delivered up to the window's end.
+INCREMENTAL_SALES_MERGE_SQL = "WITH " + clean_sales_cte(
+    f"(SELECT * FROM daily_sales WHERE loaded_at <= TIMESTAMPTZ '{MERGE_UNTIL}+00')") + "\n" + _HISTORY_SELECT
+
+EXPORT_SALES_CSV_SQL = "WITH " + clean_sales_cte() + """
+SELECT date, sku_id, store_id, category, units_sold, is_promotion, is_holiday, unit_price FROM clean_sales"""
+
 
 def sales_as_known_at(spark: SparkSession, tables_dir: str, known_at: str = KNOWN_AT) -> DataFrame:
     """The clean history as known at ``known_at`` (later deliveries invisible)."""

@@ -17,7 +17,7 @@ from shelfcast.plans import common
 
 # Clean history in SQL: normalise, drop invalid rows, keep the rows of the latest delivery
 # per key and take the largest value of each column among them.
-CLEAN_SALES_CTE = r"""
+CLEAN_SALES_TEMPLATE = r"""
 norm_sales AS (
   SELECT upper(regexp_replace(sku_id, '^\s+|\s+$', '', 'g')) AS sku_id,
          upper(regexp_replace(store_id, '^\s+|\s+$', '', 'g')) AS store_id,
@@ -25,7 +25,7 @@ norm_sales AS (
          upper(substr(regexp_replace(category, '^\s+|\s+$', '', 'g'), 1, 1))
            || lower(substr(regexp_replace(category, '^\s+|\s+$', '', 'g'), 2)) AS category,
          units_sold, is_promotion, unit_price, loaded_at
-  FROM daily_sales
+  FROM {source}
 ),
 valid_sales AS (
   SELECT *, max(loaded_at) OVER (PARTITION BY sku_id, store_id, date) AS last_loaded
@@ -42,6 +42,14 @@ clean_sales AS (
   GROUP BY sku_id, store_id, date
 )"""
 
+
+def clean_sales_cte(source: str = "daily_sales") -> str:
+    """The clean-history CTEs over any relation with the raw sales columns."""
+    return CLEAN_SALES_TEMPLATE.replace("{source}", source)
+
+
+CLEAN_SALES_CTE = clean_sales_cte()
+
 INGEST_DAILY_SALES_SQL = f"WITH {CLEAN_SALES_CTE}\nSELECT * FROM clean_sales"
 
 SALES_QUARANTINE_REPORT_SQL = r"""

@@ -11,12 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.ingest import HISTORY_COLUMNS
 from shelfcast.plans import common
+from shelfcast.plans.sales import CLEAN_SALES_CTE, INGEST_DAILY_SALES_SQL
 from shelfcast.session import work_dir
 from shelfcast.sources import history_table
 from shelfcast.sources.tables import table_path
 from shelfcast.streaming import requests as rq
 from shelfcast.streaming import sales as ss
 
+STREAM_SALES_UPSERT_SQL = INGEST_DAILY_SALES_SQL
+
+STREAM_STORE_DAILY_TOTALS_SQL = f"""WITH {CLEAN_SALES_CTE}
+SELECT store_id, date, sum(units_sold)::BIGINT AS units, count(DISTINCT sku_id)::BIGINT AS skus
+FROM clean_sales GROUP BY store_id, date"""
+
+STREAM_LATE_ROWS_ALERT_SQL = r"""
+SELECT upper(regexp_replace(sku_id, '^\s+|\s+$', '', 'g')) AS sku_id,
+       upper(regexp_replace(store_id, '^\s+|\s+$', '', 'g')) AS store_id, date,
+       loaded_at, units_sold, (CAST(timezone('UTC', loaded_at) AS DATE) - date)::INTEGER AS days_late
+FROM daily_sales WHERE (CAST(timezone('UTC', loaded_at) AS DATE) - date) > 7"""
+
 ALERT_SCHEMA = "sku_id string, store_id string, date date, loaded_at timestamp, units_sold bigint, days_late int"
 ANSWER_SCHEMA = ("sku_id string, store_id string, horizon_days int, step int, date date, predicted_units bigint, "
                  "lower_ci bigint, upper_ci bigint, mape_historical double, model string")
