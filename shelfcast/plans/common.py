@@ -12,6 +12,7 @@ from shelfcast.operators.ingest import ingest_sales
 from shelfcast.operators.models import latest_usable_models, with_mode
 from shelfcast.operators.panel import dense_panel
 from shelfcast.operators.requests import latest_metrics, normalize_requests
+from shelfcast.session import ensure_checkpoint_dir
 from shelfcast.sources.tables import read_table
 
 
@@ -27,6 +28,16 @@ def panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dense_panel(clean_history(spark, tables_dir))
 
 
+def stored_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The panel materialised once in the shared checkpoint folder, for jobs that read it twice.
+
+    The checkpoint keeps the panel's series partitioning, so later per-series windows and
+    aggregates still need no shuffle, and the loading shuffles are not run a second time.
+    """
+    ensure_checkpoint_dir(spark)
+    return panel(spark, tables_dir).checkpoint(eager=True)
+
+
 def spec_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "spec_grid")
 

@@ -34,7 +34,7 @@ def _backtest(spark: SparkSession, tables_dir: str, spec_ids: list[int] | None)
     grid = common.spec_grid(spark, tables_dir)
     if spec_ids is not None:
         grid = grid.where(F.col("spec_id").isin(spec_ids))
-    return ev.rolling_backtest(common.panel(spark, tables_dir), grid)
+    return ev.rolling_backtest(common.stored_panel(spark, tables_dir), grid)
 
 
 def rolling_backtest(spark: SparkSession, tables_dir: str, spec_id: int = 1) -> DataFrame:
@@ -54,14 +54,14 @@ def backtest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def interval_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of backtest days inside the 90% bounds, per spec and forecast week."""
-    p = common.panel(spark, tables_dir)
+    p = common.stored_panel(spark, tables_dir)
     models = ev.backtest_models(p, common.spec_grid(spark, tables_dir))
     return ev.interval_coverage(ev.scored_days(p, models))
 
 
 def hybrid_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base model versus residual-corrected model, per series and fold (spec 1)."""
-    return ev.hybrid_backtest(common.panel(spark, tables_dir), common.spec_grid(spark, tables_dir), spec_id=1)
+    return ev.hybrid_backtest(common.stored_panel(spark, tables_dir), common.spec_grid(spark, tables_dir), spec_id=1)
 
 
 def _all_usable(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def seasonal_naive_forecast(spark: SparkSession, tables_dir: str, horizon: int =
 
 def impact_report(spark: SparkSession, tables_dir: str, horizon: int = 28) -> DataFrame:
     """Model plans versus the repeat-last-week plan: MAPE, stockouts, excess stock value, coverage."""
-    p = common.panel(spark, tables_dir)
+    p = common.stored_panel(spark, tables_dir)
     models = _all_usable(spark, tables_dir)
     scored = ev.model_scored_days(p, models, horizon)
     origins = models.select("model_id", *SERIES_KEYS, F.col("train_end").alias("cutoff"))

@@ -72,7 +72,7 @@ def retrain_weekly(spark: SparkSession, tables_dir: str, as_of: str = RETRAIN_AS
     """The registry after one weekly retraining run on ``as_of``."""
     registry_path = f"{work_dir(spark, 'retrain_weekly')}/registry"
     rg.write_registry(common.registry(spark, tables_dir), registry_path)
-    rg.retrain_into(spark, common.panel(spark, tables_dir), registry_path, common.spec_grid(spark, tables_dir), as_of)
+    rg.retrain_into(spark, common.stored_panel(spark, tables_dir), registry_path, common.spec_grid(spark, tables_dir), as_of)
     return rg.read_registry(spark, registry_path)
 
 
@@ -81,7 +81,7 @@ def publish_fit_metrics(spark: SparkSession, tables_dir: str, run_at: str = PUBL
     metrics_path = f"{work_dir(spark, 'publish_fit_metrics')}/fit_metrics"
     read_table(spark, tables_dir, "fit_metrics").write.mode("overwrite").parquet(metrics_path)
     grid = common.spec_grid(spark, tables_dir).where(F.col("spec_id") == 1)
-    backtest = ev.rolling_backtest(common.panel(spark, tables_dir), grid)
+    backtest = ev.rolling_backtest(common.stored_panel(spark, tables_dir), grid)
     rg.publish_into(spark, backtest, metrics_path, run_at)
     return spark.read.schema("series_key string, metrics_json string, recorded_at timestamp").parquet(metrics_path)
 
