@@ -222,3 +222,9 @@ def fit_models(panel: DataFrame, spec_grid: DataFrame, spec_id: int = 1, cutoff=
     specs = spec_grid.where(F.col("spec_id") == F.lit(spec_id))
     fitted = fit_from_sums(sums, specs, SERIES_KEYS)
     return fitted.select(*SERIES_KEYS, "spec_id", "train_start", "train_end", "n_obs", "coef", "sigma")
+
+
+def write_models(models: DataFrame, path: str) -> None:
+    """Store fitted models as a table keyed by series and spec (partitioned by spec, sorted by series)."""
+    (models.repartition("spec_id", *SERIES_KEYS).sortWithinPartitions("spec_id", *SERIES_KEYS)
+     .write.mode("overwrite").partitionBy("spec_id").parquet(path))

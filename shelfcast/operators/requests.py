@@ -62,3 +62,9 @@ def latest_metrics(fit_metrics: DataFrame) -> DataFrame:
         F.max(F.struct("recorded_at", "metrics_json")).alias("m"))
     return best.select("series_key", parse_mape(F.col("m.metrics_json")).alias("mape"),
                        F.col("m.recorded_at").alias("recorded_at"))
+
+
+def write_request_batch(raw: DataFrame, accepted_path: str, rejected_path: str) -> None:
+    """Store a batch's accepted requests and, in a side table, its rejected request ids with reasons."""
+    normalize_requests(raw).write.mode("overwrite").parquet(accepted_path)
+    rejected_requests(raw).write.mode("overwrite").parquet(rejected_path)

@@ -39,6 +39,7 @@ def duck(tables_dir: str, sql: str):
 def assert_same_rows(spark_rows, duck_rows, digits: int = 6):
     a, b = rows_of(spark_rows, digits), rows_of(duck_rows, digits)
     if a != b:
-        only_a = [r for r in a if r not in set(b)][:3]
-        only_b = [r for r in b if r not in set(a)][:3]
+        set_a, set_b = set(a), set(b)
+        only_a = [r for r in a if r not in set_b][:3]
+        only_b = [r for r in b if r not in set_a][:3]
         raise AssertionError(f"{len(a)} vs {len(b)} rows; only in job: {only_a}; only in SQL: {only_b}")
