@@ -1,0 +1,23 @@
+"""Size-checked broadcast of small dimension tables.
+
+A broadcast copies the whole side into every executor, so it is only safe when the side has
+a proven size bound. Dimension inputs (the spec grid, the store master) are small by nature
+but arrive as tables, so their size is checked at run time: a bounded count reads at most
+``max_rows + 1`` rows. Within the bound the side is broadcast; beyond it the plain
+DataFrame is returned and Spark plans a shuffle join (and adaptive execution may still
+re-plan it from runtime statistics).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DIMENSION_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
+    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import SERIES_KEYS, holiday_flag, to_units
+from shelfcast.functions.sizing import broadcast_if_small
 from shelfcast.operators.models import add_prediction, fit_from_sums, normal_equation_sums, spec_modes
 
 BACKTEST_HORIZON = 28
@@ -63,7 +64,7 @@ def backtest_models(panel: DataFrame, spec_grid: DataFrame, horizon: int = BACKT
     group = SERIES_KEYS + ["fold", "cutoff"]
     sums = normal_equation_sums(train, group, framed=True)
     fitted = fit_from_sums(sums, spec_grid, group)
-    modes = F.broadcast(spec_modes(spec_grid).select("spec_id", "multiplicative"))
+    modes = broadcast_if_small(spec_modes(spec_grid).select("spec_id", "multiplicative"))
     return fitted.join(modes, "spec_id")
 
 
