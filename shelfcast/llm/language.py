@@ -94,7 +94,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     usable = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("draw"))
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     # A hash threshold thins each language before its least hashes are ranked, so no task ranks a whole one.
-    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("draw").alias("size"))
+    sizes = stored(usable.groupBy("lang").agg(F.approx_count_distinct("draw").alias("size")), "language-sizes")
     share = F.pmod("draw", F.lit(1 << 30)) / (1 << 30)
     thinned = usable.join(sizes, "lang").where(share < 2 * per_language / F.col("size")).dropDuplicates(["lang", "draw"])
     least = F.row_number().over(Window.partitionBy("lang").orderBy(F.pmod("draw", F.lit(1 << 30)), "draw"))
