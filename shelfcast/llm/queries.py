@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import language, sharding, vectors, warc
-from shelfcast.llm.tables import documents
+from shelfcast.llm import language, quality, rules, sharding, vectors, warc
+from shelfcast.llm.tables import documents, stored
 from shelfcast.session import work_dir
 
 
@@ -42,3 +42,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.fit_languages(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.identify(model, F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures every document and keeps those within the rules certified for its language."""
+    measured = stored(rules.add_measures(documents(spark, tables_dir).select("doc_id", "lang", "text")).drop("text"), "rules-measured")
+    good = rules.labelled_good(measured, documents(spark, tables_dir, "labels"))
+    return rules.add_verdict(measured, rules.certify(good, "lang"), "lang").select("doc_id", *rules.MEASURES, "base_failed", "kept", "lang")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's probability of being good, from its text and its site (source, then language there)."""
+    docs = documents(spark, tables_dir).select("doc_id", "source", "lang", "text")
+    evidence = quality.fit_evidence(quality.labelled_sample(docs, documents(spark, tables_dir, "labels")))
+    return quality.classify(docs, evidence, ["source", "lang"]).select(
+        "doc_id", "p_good", (F.col("p_good") >= 0.5).alias("kept"), "site_share", "source", "lang")
