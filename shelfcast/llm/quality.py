@@ -23,8 +23,9 @@ from shelfcast.llm.tables import stored
 
 #: Labelled documents that the evidence is learnt from, about; bounds the fit.
 SAMPLE = 20_000
-#: A feature counts if it was seen in so many sample documents and shifts the log-odds by so much.
-LEAST_SEEN, LEAST_SHIFT = 8, 1.5
+#: A feature counts if it was seen this often, shifts the log-odds this much, and has this likelihood-ratio statistic:
+#: far beyond chance, as near copies of one text are no independent witnesses.
+LEAST_SEEN, LEAST_SHIFT, LEAST_STATISTIC = 8, 1.5, 60.0
 #: Edges of the evidence bins, in log-odds; sums are cut off at the ends.
 EDGES = [-12.0, -6.0, -4.0, -2.5, -1.5, -0.5, 0.5, 1.5]
 WORD = re.compile(r"[^\W\d_]+")
@@ -55,13 +56,14 @@ class Evidence:
 def labelled_sample(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> DataFrame:
     """Text and ``bad`` of about ``size`` labelled documents: bad if any label says low quality or toxic.
 
-    Labels with neither value, or without a document, are left out.
+    Labels with neither value, or without a document, are left out. Copies of a text count once, lest what a
+    much copied text happens to hold looks telling.
     """
     bad = F.greatest((F.col("quality") == 0).cast("int"), (F.col("toxic") == 1).cast("int"))
     known = labels.select("doc_id", bad.alias("bad")).where("doc_id is not null and bad is not null").groupBy("doc_id").agg(F.max("bad").alias("bad"))
     share = size / max(1, known.count())
     drawn = stored(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)), "quality-labels")
-    return stored(docs.select("doc_id", "text").join(drawn, "doc_id").select("doc_id", "text", "bad"), "quality-sample")
+    return stored(docs.select("doc_id", "text").join(drawn, "doc_id").select("doc_id", "text", "bad").dropDuplicates(["text"]), "quality-sample")
 
 
 def fit_evidence(sample: DataFrame) -> Evidence:
@@ -81,7 +83,10 @@ def fit_evidence(sample: DataFrame) -> Evidence:
     seen = (learn.select("text", "bad").mapInPandas(explode, "feature string, bad int").groupBy("feature")
             .agg(F.count("*").alias("n"), F.sum("bad").alias("bad")).where(F.col("n") >= LEAST_SEEN))
     shift = F.log((F.col("n") - F.col("bad") + 0.5) / (good + 1)) - F.log((F.col("bad") + 0.5) / (bad + 1))
-    telling = seen.withColumn("shift", shift).where(F.abs("shift") >= LEAST_SHIFT)
+    share = min(max(bad / max(1, good + bad), 1e-6), 1 - 1e-6)
+    part = lambda n, expected: F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
+    statistic = 2 * (part(F.col("bad"), F.col("n") * share) + part(F.col("n") - F.col("bad"), F.col("n") * (1 - share)))
+    telling = seen.withColumn("shift", shift).where((F.abs("shift") >= LEAST_SHIFT) & (statistic >= LEAST_STATISTIC))
     shifts = {row["feature"]: row["shift"] for row in telling.collect()}
     binned = (sample.where(half == 1).select("bad", evidence_bin(shifts, F.col("text")).alias("bin"))
               .groupBy("bin").agg(F.count("*").alias("n"), F.sum("bad").alias("bad")).collect())
