@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import language, quality, rules, sharding, vectors, warc
+from shelfcast.llm import language, packing, quality, repeats, rules, sharding, vectors, warc
 from shelfcast.llm.tables import documents, stored
 from shelfcast.session import work_dir
 
@@ -57,3 +59,19 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     evidence = quality.fit_evidence(quality.labelled_sample(docs, documents(spark, tables_dir, "labels")))
     return quality.classify(docs, evidence, ["source", "lang"]).select(
         "doc_id", "p_good", (F.col("p_good") >= 0.5).alias("kept"), "site_share", "source", "lang")
+
+
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as sequences of 2048 tokens, filled with related texts."""
+    return packing.pack(documents(spark, tables_dir), tokenizer_path())
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that were already seen."""
+    kept = repeats.remove_repeats(documents(spark, tables_dir).select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

@@ -52,13 +52,13 @@ def with_position(df: DataFrame, order: list[Column], name: str, purpose: str) -
             .withColumn(name, F.col(at) + F.col("_shift")).drop("_part", "_shift", at))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that ``column`` (text or binary) holds about SLICE_BYTES in each."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that ``column`` (text or binary) holds about ``most`` bytes in each."""
     for batch in batches:
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
         start = held = 0
         for i, size in enumerate(sizes.tolist()):
-            if held and held + size > SLICE_BYTES:
+            if held and held + size > most:
                 yield batch.slice(start, i - start)
                 start, held = i, 0
             held += size
