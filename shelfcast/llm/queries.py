@@ -7,11 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import language, packing, quality, repeats, rules, sharding, vectors, warc
+from shelfcast.llm import jaccard, language, packing, quality, repeats, rules, sharding, vectors, warc
 from shelfcast.llm.tables import documents, stored
 from shelfcast.session import work_dir
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word runs, directly or through others."""
+    return jaccard.similar_groups(documents(spark, tables_dir), width=3, percent=90)
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 vectors of greatest integer inner product for every embedding whose vec_id is divisible by 100."""
     return vectors.top_k(documents(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)

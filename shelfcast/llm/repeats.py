@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.fingerprints import Names, U, mix
 from shelfcast.llm.tables import slices, stored
 
 LENGTH = 100
@@ -32,36 +32,11 @@ GRAM = 32
 SLICE = 1_500_000
 #: Bytes of text whose representatives, or whose documents, meet in one group.
 GROUP_BYTES = 4_000_000
-U = np.uint64
-BASE = 0x9E3779B97F4A7C15 | 1
-VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | U(1)
 #: Of a document: its id and a checksum that tells rows of the same id apart. Positions are byte offsets.
 RANGES = {"doc": np.int64, "tie": np.int64, "at": np.int64, "first": np.int64, "last": np.int64}
 NAMED = {"gram": np.uint64, "name": np.uint64} | RANGES
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> U(31))) * U(0x7FB5D329728EA185)
-    return (x ^ (x >> U(29))) * U(0x81DADEF4BC2DD44D)
-
-
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first n powers of BASE and of its inverse, modulo 2^64."""
-    return tuple(np.multiply.accumulate(np.concatenate([[U(1)], np.full(n - 1, U(b))])) for b in (BASE, pow(BASE, -1, 1 << 64)))
-
-
-class Names:
-    """Fingerprints of any substrings of one text."""
-
-    def __init__(self, text: np.ndarray):
-        powers, self.inverse = _powers(1 << max(10, len(text).bit_length()))
-        self.sums = np.concatenate([[U(0)], np.cumsum(VALUES[text] * powers[:len(text)], dtype=np.uint64)])
-
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return _mix((self.sums[end] - self.sums[start]) * self.inverse[start])
-
-
 def _window_min(x: np.ndarray, width: int) -> np.ndarray:
     """The least of each ``width`` neighbours, from running minima of blocks."""
     n = len(x) - width + 1
@@ -89,7 +64,7 @@ def representatives(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     new = np.flatnonzero(np.append(True, at[1:] != at[:-1])) if len(at) else np.empty(0, np.int64)
     at, first, last = at[new], passages[new], passages[np.append(new[1:], len(passages)) - 1] if len(new) else new
     text = np.searchsorted(ends, first, side="right")
-    name = _mix(names.of(first, last + length) + (at - first).astype(U) * U(257) + (last - first).astype(U))
+    name = mix(names.of(first, last + length) + (at - first).astype(U) * U(257) + (last - first).astype(U))
     begin = (ends - sizes)[text]
     return text, grams[at], name, at - begin, first - begin, last - begin
 
@@ -117,7 +92,7 @@ def _schema(types: dict[str, type], *flags: str) -> tuple[str, pa.Schema]:
 
 
 def _group_of(doc: np.ndarray, tie: np.ndarray, groups: int) -> np.ndarray:
-    return (_mix(doc.astype(U) * U(31) + tie.astype(U)) % U(groups)).astype(np.int64)
+    return (mix(doc.astype(U) * U(31) + tie.astype(U)) % U(groups)).astype(np.int64)
 
 
 def _later(columns: dict[str, np.ndarray], keys: list[str]) -> tuple[dict[str, np.ndarray], np.ndarray]:
