@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import jaccard, language, packing, quality, repeats, rules, sharding, vectors, warc
+from shelfcast.llm import jaccard, language, packing, pieces, quality, repeats, rules, sharding, vectors, warc
 from shelfcast.llm.tables import documents, stored
 from shelfcast.session import work_dir
 
@@ -71,6 +71,13 @@ def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, and the digest of the text that they give again."""
+    docs, model = documents(spark, tables_dir), pieces.read_model(tokenizer_path("piece_bpe_32k.model"))
+    found = pieces.encode(docs, model)
+    return found.select("doc_id", "ids", F.size("ids").alias("n_ids"), F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"))
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as sequences of 2048 tokens, filled with related texts."""
     return packing.pack(documents(spark, tables_dir), tokenizer_path())
