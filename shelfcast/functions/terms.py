@@ -49,7 +49,7 @@ def _col(c):
 
 
 def term_columns(date, train_start, train_end, is_promotion, is_holiday) -> list[Column]:
-    """The 20 term values of a day, as double columns in slot order."""
+    """The 20 term values of a day, as double columns in slot order. An unknown promotion flag counts as none."""
     d = _col(date)
     span = F.datediff(_col(train_end), _col(train_start)).cast("double")
     tau = F.try_divide(F.datediff(d, _col(train_start)).cast("double"), span)
@@ -60,7 +60,7 @@ def term_columns(date, train_start, train_end, is_promotion, is_holiday) -> list
         for k in range(1, FOURIER_ORDERS + 1):
             angle = F.lit(2.0 * math.pi * k / period) * e
             terms += [F.sin(angle), F.cos(angle)]
-    terms += [_col(is_promotion).cast("double"), _col(is_holiday).cast("double")]
+    terms += [F.coalesce(_col(is_promotion), F.lit(0)).cast("double"), _col(is_holiday).cast("double")]
     return terms
 
 
@@ -81,12 +81,14 @@ def from_scale(x: Column, multiplicative: Column) -> Column:
 
 
 def fitted_slots(changepoints: int, weekly_order: int, yearly_order: int, use_yearly: bool) -> list[int]:
-    """Term slots a specification fits; the other slots hold 0."""
+    """Term slots a specification fits; the other slots hold 0. Raises ValueError for an order without slots."""
+    if max(weekly_order, yearly_order) > FOURIER_ORDERS:
+        raise ValueError(f"seasonal orders go up to {FOURIER_ORDERS}, not {max(weekly_order, yearly_order)}")
     slots = [0, 1]
     if changepoints == 4:
         slots += [2, 3, 4, 5]
-    slots += [6 + 2 * (k - 1) + j for k in range(1, min(weekly_order, 3) + 1) for j in (0, 1)]
+    slots += [6 + 2 * (k - 1) + j for k in range(1, weekly_order + 1) for j in (0, 1)]
     if use_yearly:
-        slots += [12 + 2 * (k - 1) + j for k in range(1, min(yearly_order, 3) + 1) for j in (0, 1)]
+        slots += [12 + 2 * (k - 1) + j for k in range(1, yearly_order + 1) for j in (0, 1)]
     slots += [PROMO_SLOT, HOLIDAY_SLOT]
     return slots

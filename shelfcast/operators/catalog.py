@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import norm_category, norm_key, strip_ws
-from shelfcast.functions.sizing import broadcast_if_small
 
 UNKNOWN_CATEGORY = "Unknown"
 
@@ -61,12 +60,8 @@ def orphan_series(history: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def store_violations(history: DataFrame, stores: DataFrame) -> DataFrame:
-    """Sales at unknown stores or outside a store's opening and closing dates.
-
-    The store master has one row per store; it is broadcast when its size check passes.
-    """
-    master = broadcast_if_small(stores.select(norm_key("store_id").alias("store_id"), "opened_on", "closed_on",
-                                              F.lit(True).alias("known")))
+    """Sales at unknown stores or outside a store's opening and closing dates."""
+    master = stores.select(norm_key("store_id").alias("store_id"), "opened_on", "closed_on", F.lit(True).alias("known"))
     j = history.select("store_id", "date", "units_sold").join(master, "store_id", "left")
     unknown = F.col("known").isNull()
     before = ~unknown & (F.col("date") < F.col("opened_on"))

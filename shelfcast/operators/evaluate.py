@@ -17,8 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import SERIES_KEYS, holiday_flag, to_units
-from shelfcast.functions.sizing import broadcast_if_small
+from shelfcast.functions.columns import SERIES_KEYS, to_units
 from shelfcast.operators.models import add_prediction, fit_from_sums, normal_equation_sums, spec_modes
 
 BACKTEST_HORIZON = 28
@@ -64,7 +63,7 @@ def backtest_models(panel: DataFrame, spec_grid: DataFrame, horizon: int = BACKT
     group = SERIES_KEYS + ["fold", "cutoff"]
     sums = normal_equation_sums(train, group, framed=True)
     fitted = fit_from_sums(sums, spec_grid, group)
-    modes = broadcast_if_small(spec_modes(spec_grid).select("spec_id", "multiplicative"))
+    modes = spec_modes(spec_grid).select("spec_id", "multiplicative")
     return fitted.join(modes, "spec_id")
 
 
@@ -219,24 +218,17 @@ def impact(scored: DataFrame, baseline: DataFrame) -> DataFrame:
     j = scored.select("model_id", "sku_id", "date", "units_sold", "unit_price", "yhat").join(b, ["model_id", "date"])
     j = j.withColumn("model_plan", to_units("yhat")).withColumn("baseline_plan", F.col("baseline_units"))
 
-    def measures(plan: str, method: str) -> DataFrame:
+    def measures(plan: str, expected: str, method: str) -> DataFrame:
         u, p = F.col("units_sold"), F.col(plan)
         excess = F.when((p > u) & F.col("unit_price").isNotNull(), (p - u).cast("double") * F.col("unit_price"))
         return j.agg(F.lit(method).alias("method"), F.count(F.lit(1)).alias("days"),
-                     mape_expr(u, p.cast("double")).alias("mape"), F.avg((u > p).cast("double")).alias("stockout_rate"),
+                     mape_expr(u, F.col(expected).cast("double")).alias("mape"), F.avg((u > p).cast("double")).alias("stockout_rate"),
                      F.coalesce(F.sum(excess), F.lit(0.0)).alias("excess_value"),
                      F.countDistinct("sku_id").alias("skus_covered"))
 
-    m, bl = measures("model_plan", "model"), measures("baseline_plan", "baseline")
+    m, bl = measures("model_plan", "yhat", "model"), measures("baseline_plan", "baseline_plan", "baseline")
     cols = ["days", "mape", "stockout_rate", "excess_value", "skus_covered"]
     diff = m.alias("m").crossJoin(bl.alias("b")).select(
         F.lit("difference").alias("method"),
         *[(F.col(f"m.{c}") - F.col(f"b.{c}")).alias(c) for c in cols])
     return m.unionByName(bl).unionByName(diff)
-
-
-def forecast_horizon_frame(models: DataFrame, horizon: int) -> DataFrame:
-    """Model rows expanded to steps 1..horizon after train_end, no promotion, calendar holidays."""
-    rows = models.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-    rows = rows.withColumn("date", F.date_add(F.col("train_end"), F.col("step")))
-    return rows.withColumn("_promo", F.lit(0)).withColumn("_hol", holiday_flag("date"))

@@ -160,12 +160,10 @@ def forecast_detail(decomposed: DataFrame) -> DataFrame:
     Rounding is ``rint(x * 10) / 10`` (half to even on the scaled binary value), so a total of
     the rounded daily values can be rebuilt exactly from the exported file.
     """
-    def r1(c):
-        return round1(F.col(c))
-    band_lower = F.greatest(F.lit(0.0), F.col("forecast") * F.lit(0.82))
-    band_upper = F.col("forecast") * F.lit(1.18)
+    forecast = F.greatest(F.lit(0.0), F.col("forecast"))
+    band_lower, band_upper = forecast * F.lit(0.82), forecast * F.lit(1.18)
     return decomposed.select(*SERIES_KEYS, F.date_format("date", "yyyy-MM-dd").alias("Date"),
-                             r1("forecast").alias("Forecast (units)"),
+                             round1(forecast).alias("Forecast (units)"),
                              round1(band_lower).alias("Lower Bound"), round1(band_upper).alias("Upper Bound"))
 
 

@@ -82,17 +82,6 @@ def sales_as_known_at(raw: DataFrame, known_at) -> DataFrame:
     return ingest_sales(raw.where(F.col("loaded_at") <= F.lit(known_at).cast("timestamp")))
 
 
-def merge_into_history(history: DataFrame, new_raw: DataFrame) -> DataFrame:
-    """Merge raw rows into a clean history under the loading rule.
-
-    A stored row takes part as one more delivery at its own ``loaded_at``; if new rows of its
-    key are later they replace it, if they share its ``loaded_at`` the maxima are taken again
-    (which leaves it unchanged on a rerun of the same rows).
-    """
-    stored = history.select(*[c for c in HISTORY_COLUMNS if c != "is_holiday"])
-    return latest_delivery(stored.unionByName(valid_rows(new_raw).drop("is_holiday")))
-
-
 def quarantine_report(raw: DataFrame) -> DataFrame:
     """Rejected raw rows counted by reason, with their date range."""
     return (invalid_rows(raw).groupBy(F.col("reject_reason").alias("reason"))

@@ -28,7 +28,6 @@ from pyspark.sql import types as T
 
 import shelfcast
 from shelfcast.functions.columns import SERIES_KEYS, strip_ws
-from shelfcast.functions.sizing import broadcast_if_small
 from shelfcast.functions.terms import (N_TERMS, Z90, dot, fitted_slots, from_scale, term_columns)
 
 # The solver runs in Python workers; ship this package's functions with the task so the
@@ -70,8 +69,8 @@ def spec_modes(spec_grid: DataFrame) -> DataFrame:
 
 
 def with_mode(models: DataFrame, spec_grid: DataFrame) -> DataFrame:
-    """Attach each model's mode; the spec grid is a handful of rows, broadcast after its size check."""
-    modes = broadcast_if_small(spec_modes(spec_grid).select("spec_id", "multiplicative"))
+    """Attach each model's mode; models of unknown specs count as additive."""
+    modes = spec_modes(spec_grid).select("spec_id", "multiplicative")
     return models.join(modes, "spec_id", "left").withColumn(
         "multiplicative", F.coalesce(F.col("multiplicative"), F.lit(False)))
 
@@ -183,11 +182,11 @@ def _solver(key_cols: list[str]):
 
 def fit_from_sums(sums: DataFrame, specs: DataFrame, group_cols: list[str],
                   spec_choice: DataFrame | None = None) -> DataFrame:
-    """Solve every (group, spec) pair; specs is the small spec grid (broadcast after its size check).
+    """Solve every (group, spec) pair; a group meets each spec of the grid.
 
     With ``spec_choice`` (group keys and spec_id), each group is solved only for its chosen spec.
     """
-    grid = broadcast_if_small(spec_modes(specs))
+    grid = spec_modes(specs)
     if spec_choice is None:
         tasks = sums.crossJoin(grid)
     else:

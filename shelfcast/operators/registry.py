@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from shelfcast.functions.columns import SERIES_KEYS, series_key
 from shelfcast.session import ensure_checkpoint_dir
+from shelfcast.sources.history_table import path_exists
 from shelfcast.sources.tables import MODEL_VERSIONS
 from shelfcast.operators.models import (MODEL_COLUMNS, fit_from_sums, latest_usable_models, normal_equation_sums,
                                         training_rows)
@@ -70,6 +71,9 @@ def registry_schema() -> str:
 
 
 def read_registry(spark: SparkSession, registry_path: str) -> DataFrame:
+    """The stored model versions; none when the folder does not exist yet."""
+    if not path_exists(spark, registry_path):
+        return spark.createDataFrame([], registry_schema()).select(*MODEL_COLUMNS)
     return spark.read.schema(registry_schema()).parquet(registry_path).select(*MODEL_COLUMNS)
 
 

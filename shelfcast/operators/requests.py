@@ -52,8 +52,10 @@ def parse_mape(metrics_json):
     A missing field, a null, a string (even one that reads as a number, or 'NaN'), any
     other JSON type, and text that is not valid JSON all give null.
     """
-    parsed = F.from_json(metrics_json, "mape DOUBLE", {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
-    return parsed.getField("mape")
+    # As the only element of an array, since the parser passes over what follows a lone object.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), metrics_json, F.lit("]")), "array<struct<mape: double>>", strict)
+    return F.when(F.size(parsed) == 1, parsed[0].getField("mape"))
 
 
 def latest_metrics(fit_metrics: DataFrame) -> DataFrame:

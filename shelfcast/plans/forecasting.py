@@ -135,7 +135,7 @@ SELECT sku_id, store_id, step, date, trend, weekly, yearly, regressors,
             ELSE trend + weekly + yearly + regressors END AS forecast
 FROM p"""
 
-_PANEL_TERMS = _terms_sql("p.date", "m.train_start", "m.train_end", "p.is_promotion", "p.is_holiday")
+_PANEL_TERMS = _terms_sql("p.date", "m.train_start", "m.train_end", "coalesce(p.is_promotion, 0)", "p.is_holiday")
 
 MODEL_FITTED_VALUES_SQL = f"""WITH {CLEAN_SALES_CTE},
 {DENSE_PANEL_CTE},

@@ -57,7 +57,7 @@ def incremental_sales_merge(spark: SparkSession, tables_dir: str, since: str = M
     ts = F.col("loaded_at")
     history_table.load_sales(raw.where(ts <= F.lit(since).cast("timestamp")), hist_path, f"{quarantine_path}/initial")
     window = raw.where((ts > F.lit(since).cast("timestamp")) & (ts <= F.lit(until).cast("timestamp")))
-    history_table.merge_window(spark, window, hist_path, quarantine_path, window_id="w1")
+    history_table.merge_window(window, hist_path, quarantine_path, window_id="w1")
     return history_table.read_history(spark, hist_path).select(*HISTORY_COLUMNS)
 
 

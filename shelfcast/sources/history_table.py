@@ -1,8 +1,8 @@
-"""The clean sales history as a Parquet table partitioned by month, updated in place.
+"""The clean sales history as a Parquet table that grows by windows of deliveries.
 
-Merging a window of new deliveries rewrites only the month partitions the window touches
-(dynamic partition overwrite); the merged rows are checkpointed first, so the job never
-reads the files it is replacing.
+Each merge adds the window's own rows, resolved to one per key, as partitions of their own and touches
+nothing that is stored; reading resolves each key over all windows. So a late row costs one row, and a merge that is
+cut short leaves the table as it was and can be repeated. A full load starts the table anew.
 """
 
 from __future__ import annotations
@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.ingest import HISTORY_COLUMNS, ingest_sales, invalid_rows, merge_into_history, valid_rows
-from shelfcast.session import ensure_checkpoint_dir
+from shelfcast.operators.ingest import HISTORY_COLUMNS, ingest_sales, invalid_rows, latest_delivery
 from shelfcast.sources.tables import DAILY_SALES
 
 PARTITION_COLUMN = "sales_month"
+WINDOW_COLUMN = "delivery_window"
 _HISTORY_SCHEMA = ", ".join(
     f"{f.name} {f.dataType.simpleString()}" for f in DAILY_SALES.fields if f.name in HISTORY_COLUMNS)
 
@@ -23,10 +23,12 @@ def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, F.date_format(F.trunc("date", "month"), "yyyy-MM"))
 
 
-def write_history(history: DataFrame, path: str) -> None:
-    """Replace the table with ``history`` (a rerun on the same input writes the same table)."""
-    (_with_month(history.select(*HISTORY_COLUMNS)).sortWithinPartitions(PARTITION_COLUMN, "sku_id", "store_id", "date")
-     .write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path))
+def write_history(history: DataFrame, path: str, window_id: str | None = None) -> None:
+    """Replace the table with ``history``, or only one window's rows; a rerun on the same input writes the same table."""
+    rows = _with_month(history.select(*HISTORY_COLUMNS)).withColumn(WINDOW_COLUMN, F.lit(window_id or "initial"))
+    (rows.sortWithinPartitions(PARTITION_COLUMN, "sku_id", "store_id", "date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic" if window_id else "static")
+     .partitionBy(WINDOW_COLUMN, PARTITION_COLUMN).parquet(path))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -44,12 +46,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """The history table; an empty table when the folder does not exist yet."""
-    schema = _HISTORY_SCHEMA + f", {PARTITION_COLUMN} string"
+def read_history(spark: SparkSession, path: str, months: list[str] | None = None) -> DataFrame:
+    """The history (of some months), one row per key; an empty table when the folder does not exist yet."""
+    schema = _HISTORY_SCHEMA + f", {WINDOW_COLUMN} string, {PARTITION_COLUMN} string"
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+        return spark.createDataFrame([], schema).select(*HISTORY_COLUMNS)
+    stored = spark.read.schema(schema).parquet(path)
+    if months is not None:
+        stored = stored.where(F.col(PARTITION_COLUMN).isin(months))
+    return latest_delivery(stored).select(*HISTORY_COLUMNS)
 
 
 def load_sales(raw: DataFrame, history_path: str, quarantine_path: str) -> None:
@@ -58,20 +63,11 @@ def load_sales(raw: DataFrame, history_path: str, quarantine_path: str) -> None:
     invalid_rows(raw).write.mode("overwrite").parquet(quarantine_path)
 
 
-def merge_window(spark: SparkSession, new_raw: DataFrame, history_path: str, quarantine_path: str,
-                 window_id: str) -> None:
+def merge_window(new_raw: DataFrame, history_path: str, quarantine_path: str, window_id: str) -> None:
     """Upsert a window of raw deliveries into the history table by key.
 
-    Invalid rows of the window go to ``quarantine_path/window=<window_id>`` (replaced on a
-    rerun). A rerun of the same window leaves the table unchanged: its rows tie with the
-    stored loaded_at and the maxima are taken again.
+    Invalid rows of the window go to ``quarantine_path/window=<window_id>``. A rerun of the same window replaces
+    the window's own rows, and leaves the table as it is.
     """
-    ensure_checkpoint_dir(spark)
-    (invalid_rows(new_raw).write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/window={window_id}"))
-    touched = [r[0] for r in _with_month(valid_rows(new_raw)).select(PARTITION_COLUMN).distinct().collect()]
-    if not touched:
-        return
-    current = read_history(spark, history_path).where(F.col(PARTITION_COLUMN).isin(touched))
-    merged = merge_into_history(current.drop(PARTITION_COLUMN), new_raw).checkpoint()
-    (_with_month(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION_COLUMN).parquet(history_path))
+    invalid_rows(new_raw).write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/window={window_id}")
+    write_history(ingest_sales(new_raw), history_path, window_id)

@@ -6,12 +6,10 @@ and a batch that was cut short is replayed with the same id and the same rows.
 
 * ``late_rows_alert`` appends late rows to a Parquet sink; the file sink's commit log
   makes each batch's output appear exactly once, even across restarts.
-* ``upsert_history`` merges every batch into the month-partitioned history table
-  (``sources.history_table``) and quarantines its invalid rows under the batch id. The merge
-  takes maxima, so replaying a batch leaves the table as it was.
-* ``store_daily_totals`` does the same merge into its own history table, then recomputes the
-  totals of the (store, date) pairs the batch touched and rewrites just those months of the
-  totals table.
+* ``upsert_history`` adds every batch to the history table (``sources.history_table``) and quarantines its
+  invalid rows, both under the batch id, so replaying a batch replaces only what the batch itself wrote.
+* ``store_daily_totals`` does the same with a history table of its own, then stores the new totals of the
+  (store, date) pairs that the batch touched, again under the batch id; the latest batch counts.
 """
 
 from __future__ import annotations
@@ -22,12 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.columns import norm_key, utc_date
 from shelfcast.operators.ingest import valid_rows
-from shelfcast.session import ensure_checkpoint_dir
 from shelfcast.sources import history_table
 from shelfcast.sources.tables import DAILY_SALES
 
 LATE_AFTER_DAYS = 7
-TOTALS_SCHEMA = "store_id string, date date, units bigint, skus bigint, totals_month string"
+TOTALS_SCHEMA = "store_id string, date date, units bigint, skus bigint, batch bigint"
 
 
 def stream_parquet(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -69,19 +66,20 @@ def upsert_history(feed: DataFrame, history_path: str, quarantine_path: str, che
                    available_now: bool = True) -> StreamingQuery:
     """Keep the clean history table current as batches of the feed arrive."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        history_table.merge_window(batch.sparkSession, batch, history_path, quarantine_path, f"batch-{batch_id}")
+        batch.persist()
+        history_table.merge_window(batch, history_path, quarantine_path, f"batch-{batch_id}")
+        batch.unpersist()
 
     writer = feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _months(col: str = "date"):
-    return F.date_format(F.trunc(col, "month"), "yyyy-MM")
-
-
 def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    return spark.read.schema(TOTALS_SCHEMA).parquet(totals_path).drop("totals_month")
+    """The current totals of each (store, date)."""
+    stored = spark.read.schema(TOTALS_SCHEMA).parquet(totals_path)
+    latest = stored.groupBy("store_id", "date").agg(F.max(F.struct("batch", "units", "skus")).alias("last"))
+    return latest.select("store_id", "date", "last.units", "last.skus")
 
 
 def store_daily_totals(feed: DataFrame, history_path: str, totals_path: str, quarantine_path: str, checkpoint: str,
@@ -89,27 +87,14 @@ def store_daily_totals(feed: DataFrame, history_path: str, totals_path: str, qua
     """Running units and distinct SKUs per (store, date), corrected when later deliveries arrive."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ensure_checkpoint_dir(spark)
-        batch = batch.persist()
-        history_table.merge_window(spark, batch, history_path, quarantine_path, f"batch-{batch_id}")
-        touched_rows = valid_rows(batch).select("store_id", "date").distinct()
-        months = [r[0] for r in touched_rows.select(_months().alias("m")).distinct().collect()]
+        batch.persist()
+        history_table.merge_window(batch, history_path, quarantine_path, f"batch-{batch_id}")
+        touched = valid_rows(batch).select("store_id", "date").distinct()
+        months = [r[0] for r in touched.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
+        fresh = (history_table.read_history(spark, history_path, months).join(touched, ["store_id", "date"], "left_semi")
+                 .groupBy("store_id", "date").agg(F.sum("units_sold").alias("units"), F.countDistinct("sku_id").alias("skus")))
+        fresh.write.mode("overwrite").parquet(f"{totals_path.rstrip('/')}/batch={batch_id}")
         batch.unpersist()
-        if not months:
-            return
-        hist = history_table.read_history(spark, history_path).where(
-            F.col(history_table.PARTITION_COLUMN).isin(months))
-        fresh = (hist.join(touched_rows, ["store_id", "date"], "left_semi")
-                 .groupBy("store_id", "date").agg(F.sum("units_sold").alias("units"),
-                                                  F.countDistinct("sku_id").alias("skus")))
-        if history_table.path_exists(spark, totals_path):
-            kept = read_totals(spark, totals_path).where(_months().isin(months)).join(
-                touched_rows, ["store_id", "date"], "left_anti")
-        else:
-            kept = fresh.limit(0)
-        months_rows = kept.unionByName(fresh).checkpoint()
-        (months_rows.withColumn("totals_month", _months()).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("totals_month").parquet(totals_path))
 
     writer = feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

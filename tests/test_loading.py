@@ -77,9 +77,9 @@ def test_window_merges_equal_one_load(spark, data_dir, scratch):
     history_table.load_sales(raw.where(ts <= F.lit(cuts[0]).cast("timestamp")), f"{root}/h", f"{root}/q0")
     for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
         window = raw.where((ts > F.lit(a).cast("timestamp")) & (ts <= F.lit(b).cast("timestamp")))
-        history_table.merge_window(spark, window, f"{root}/h", f"{root}/q", f"w{i}")
+        history_table.merge_window(window, f"{root}/h", f"{root}/q", f"w{i}")
         if i == 1:  # a rerun of the same window changes nothing
-            history_table.merge_window(spark, window, f"{root}/h", f"{root}/q", f"w{i}")
+            history_table.merge_window(window, f"{root}/h", f"{root}/q", f"w{i}")
     merged = history_table.read_history(spark, f"{root}/h").select(*HISTORY_COLUMNS).collect()
     assert_same_rows(merged, ingest_sales(raw).collect())
 

@@ -28,19 +28,3 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = _plan(sales.late_arrival_report(spark, f"{data_dir}/odd"))
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line or "Scan parquet" in line][0]
     assert "units_sold" not in scan and "store_id" in scan and "loaded_at" in scan
-
-
-def test_dimension_broadcast_is_size_checked(spark):
-    from shelfcast.functions.sizing import broadcast_if_small
-    small = spark.range(5).withColumnRenamed("id", "k")
-    big = spark.range(50).withColumnRenamed("id", "k")
-    facts = spark.range(1000).selectExpr("id % 50 as k", "id as v")
-    with_small = _plan(facts.join(broadcast_if_small(small, max_rows=10), "k"))
-    assert "BroadcastHashJoin" in with_small
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        beyond = facts.join(broadcast_if_small(big, max_rows=10), "k")
-        assert "BroadcastHashJoin" not in _plan(beyond)
-        assert beyond.count() == 1000
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
