@@ -158,7 +158,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         first, chunk, copies, size, running = {}, -1, 0, 0, hashlib.sha1()
         for batch in batches:
             done = []
-            for row in (dict(zip(batch.schema.names, map(pa.Scalar.as_py, values))) for values in zip(*batch.columns)):
+            for row in (dict(zip(batch.schema.names, (value.as_py() for value in values))) for values in zip(*batch.columns)):
                 if row["chunk"] == 0 and row["record_id"] != first.get("record_id"):
                     first, chunk, copies, size, running = row, -1, 0, 0, hashlib.sha1()
                 copies += row["chunk"] == 0
