@@ -6,8 +6,8 @@ Small and large sets are joined in different ways, as cost decides (``small_limi
   are linked by that alone, so each subset ties its sets to the smallest of them and no pair is looked at.
 * A large set is dealt by hash to slices so many that a linked partner agrees with it on whole slices. Each slice has
   an inverted list of the sets that hold just this slice. Lists with more than one set are scanned with sketches that
-  bound how far two sets differ; what may be linked is joined along a tree, and the tree's edges are
-  checked on the texts. Where an edge fails, all pairs of its list that are still apart are checked.
+  bound how far two sets differ. What is close is joined along a tree, what is near the limit pair by pair, and
+  all of these are checked on the texts. Where a tree's edge fails, all pairs of its list that are still apart are checked.
 
 Equal sets count as one from the start, and links are kept as trees, so a group of copies never becomes pairs.
 A link between large sets is missed only if they agree on none of SLICES slices, which happens to one in 10^11.
@@ -15,7 +15,7 @@ A link between large sets is missed only if they agree on none of SLICES slices,
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import combinations
 from math import comb
@@ -147,27 +147,33 @@ def sketches(of: np.ndarray, hashes: np.ndarray, size: np.ndarray) -> list[bytes
 
 
 def build_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Rows of SETS, one for each row of ``texts`` (row, text). Equal sets have equal set_id."""
+    """Rows of SETS, one for each row of ``texts`` (row, text). Equal sets have equal set_id.
+
+    Of the equal sets that one task meets, only the first comes with subsets, slices and sketch.
+    """
     limit, least = small_limit(percent), int(class_starts(percent)[0])
     pair = pa.struct([("key", pa.int64()), ("most", pa.int32())])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in slices(batches, "text"):
             of, hashes = shingles(_bodies(batch.column("text")), width)
             size = np.bincount(of, minlength=len(batch))
             sums = np.zeros(len(batch), U)
             np.add.at(sums, of, hashes)
             first = np.cumsum(size) - size
-            subsets = [subset_keys(hashes[f:f + n], percent) if 0 < n <= limit else [] for f, n in zip(first.tolist(), size.tolist())]
-            large = size >= least
+            set_id = mix(sums + size.astype(U)).view(np.int64)
+            new = np.array([x not in seen and not seen.add(x) for x in set_id.tolist()], bool)
+            subsets = [subset_keys(hashes[f:f + n], percent) if 0 < n <= limit else [] for f, n in zip(first.tolist(), (size * new).tolist())]
+            large = (size >= least) & new
             mine = large[of]
             owner, keys = slice_keys(of[mine], hashes[mine], np.where(large, size, 0), percent)
             order = np.argsort(owner, kind="stable")
             ends = np.append(0, np.cumsum(np.bincount(owner, minlength=len(batch)))).astype(np.int32)
             yield pa.record_batch([
-                batch.column("row"), pa.array(size, pa.int32()), pa.array(mix(sums + size.astype(U)).view(np.int64)),
+                batch.column("row"), pa.array(size, pa.int32()), pa.array(set_id),
                 pa.array(subsets, pa.list_(pair)), pa.ListArray.from_arrays(ends, keys[order].view(np.int64)),
-                pa.array(sketches(of[mine], hashes[mine], np.where(large, size, 0)), pa.binary()),
+                pa.array(sketches(of[mine], hashes[mine], np.where(large, size, 0)), pa.binary(), mask=~large),
             ], ["row", "n", "set_id", "subsets", "slices", "sketch"])
 
     return texts.mapInArrow(build, SETS)
@@ -187,7 +193,7 @@ def small_links(sets: DataFrame) -> DataFrame:
 
 def inverted_lists(sets: DataFrame) -> DataFrame:
     """Rows (key, set_id) of all slices that at least two different sets hold."""
-    held = sets.select("set_id", F.explode("slices").alias("key"))
+    held = sets.select("set_id", F.explode("slices").alias("key")).repartition("key")  # one shuffle for both uses
     shared = held.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high")
     return stored(held.join(shared.select("key"), "key").distinct(), "jaccard-lists")
 
@@ -204,19 +210,11 @@ def _equal_width(rows: list[bytes]) -> np.ndarray:
     return np.stack(folded)
 
 
-def close_pairs(size: np.ndarray, sketch: np.ndarray, group: np.ndarray | None, percent: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Pairs of one list that may be linked: all between different groups or, without groups, a tree that joins them."""
-    def close(i: int, others: np.ndarray) -> np.ndarray:
-        return np.bitwise_count(sketch[others] ^ sketch[i]).sum(axis=1, dtype=np.int64) <= most_different(size[i] + size[others], percent)
-
-    left = np.arange(len(size))
-    if group is not None:
-        for i in left:
-            others = left[i + 1:][group[i + 1:] != group[i]]
-            yield i, others[close(i, others)]
-        return
+def _tree(n: int, close: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """Edges that join all of 0 to n - 1 that ``close`` joins directly or through others."""
+    left = np.arange(n)
     while len(left) > 1:
-        reached, left = [left[0]], left[1:]
+        reached, left = [int(left[0])], left[1:]
         while reached and len(left):
             i = reached.pop()
             near = close(i, left)
@@ -225,8 +223,35 @@ def close_pairs(size: np.ndarray, sketch: np.ndarray, group: np.ndarray | None,
             left = left[~near]
 
 
+def close_pairs(size: np.ndarray, sketch: np.ndarray, group: np.ndarray | None, percent: int) -> Iterator[tuple[int, np.ndarray, bool]]:
+    """Pairs of one list that may be linked, and whether they belong to a tree that stands for more pairs.
+
+    With groups, these are all pairs between different groups. Without, far closer ones than a link needs make trees,
+    and between the trees come all pairs, or again a tree if those are many.
+    """
+    def within(quarters: int) -> Callable[[int, np.ndarray], np.ndarray]:
+        return lambda i, others: (4 * np.bitwise_count(sketch[others] ^ sketch[i]).sum(axis=1, dtype=np.int64)
+                                  <= quarters * most_different(size[i] + size[others], percent))
+
+    one_by_one = group is not None
+    if not one_by_one:
+        group = np.arange(len(size))
+        for i, near in _tree(len(size), within(3)):
+            group[near] = group[i]
+            yield i, near, True
+    apart, limit = [], within(4)
+    for i in range(len(size) - 1):
+        others = i + 1 + np.flatnonzero(group[i + 1:] != group[i])
+        if len(others):
+            apart.append((i, others[limit(i, others)], False))
+    if one_by_one or sum(len(others) for _, others, _ in apart) <= 4 * len(size):
+        yield from apart
+    else:
+        yield from ((i, near, True) for i, near in _tree(len(size), limit))
+
+
 def scan_lists(lists: DataFrame, sets: DataFrame, percent: int, groups: DataFrame | None = None) -> DataFrame:
-    """Pairs a < b of sets that may be linked, with the keys of the lists that say so.
+    """Pairs a < b of sets that may be linked, with the keys of the lists in which they stand for more pairs.
 
     A list is scanned in blocks, each against each, so no task holds a long one whole.
     """
@@ -247,13 +272,15 @@ def scan_lists(lists: DataFrame, sets: DataFrame, percent: int, groups: DataFram
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _runs(batches, "unit"):
             size, ids, group = (run.column(c).to_numpy() for c in ("n", "set_id", "group"))
-            a, b = [], []
-            for i, others in close_pairs(size.astype(np.int64), _equal_width(run.column("sketch").to_pylist()), group if grouped else None, percent):
+            a, b, tree = [ids[:0]], [ids[:0]], [np.empty(0, bool)]
+            for i, others, of_tree in close_pairs(size.astype(np.int64), _equal_width(run.column("sketch").to_pylist()), group if grouped else None, percent):
                 a.append(np.full(len(others), ids[i]))
                 b.append(ids[others])
-            a, b = np.concatenate([*a, ids[:0]]), np.concatenate([*b, ids[:0]])
+                tree.append(np.full(len(others), of_tree))
+            a, b = np.concatenate(a), np.concatenate(b)
             if len(a):
-                yield pa.record_batch([np.minimum(a, b), np.maximum(a, b), np.full(len(a), run.column("key")[0].as_py())], ["a", "b", "key"])
+                keys = pa.array(np.full(len(a), run.column("key")[0].as_py()), mask=~np.concatenate(tree))
+                yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), keys], ["a", "b", "key"])
 
     return rows.mapInArrow(scan, "a long, b long, key long").groupBy("a", "b").agg(F.collect_set("key").alias("keys"))
 
@@ -320,7 +347,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     rows = docs.select(F.col(f"`{id_col}`").alias("row"), F.col(f"`{text_col}`").alias("text"))
     sets = stored(build_sets(rows, width, percent), "jaccard-sets")
     lists = inverted_lists(sets)
-    described = stored(sets.select("set_id", "n", "sketch").join(lists.select("set_id").distinct(), "set_id", "left_semi")
+    described = stored(sets.select("set_id", "n", "sketch").where("sketch is not null").join(lists.select("set_id").distinct(), "set_id", "left_semi")
                        .dropDuplicates(["set_id"]), "jaccard-sketches")
     bodies = set_texts(rows, described.select("set_id"), width)
     checked = stored(check_pairs(scan_lists(lists, described, percent), bodies, width, percent), "jaccard-checked")
