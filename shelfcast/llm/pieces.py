@@ -21,8 +21,10 @@ from sentencepiece import sentencepiece_model_pb2
 from shelfcast.llm.tables import slices
 
 SPACE = "▁"
-#: Bytes of text that look up their units together.
-BLOCK_BYTES = 48_000_000
+#: Bytes of text that look up their units together, and of text whose units are encoded in one task, about.
+BLOCK_BYTES, TASK_BYTES = 48_000_000, 8_000_000
+#: Bits of a piece's id and of its rank in an edge, which is one number: start, length, rank, id.
+BITS = 18
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ def read_model(path: str) -> PieceModel:
     pieces = [p.piece for p in proto.pieces]
     plain, spec = [p.piece for p in proto.pieces if p.type == 1], proto.normalizer_spec
     if (proto.trainer_spec.model_type != 2 or not proto.trainer_spec.byte_fallback or spec.precompiled_charsmap
-            or spec.remove_extra_whitespaces or not spec.add_dummy_prefix or any(SPACE in p.lstrip(SPACE) for p in plain)):
+            or spec.remove_extra_whitespaces or not spec.add_dummy_prefix or len(pieces) >= 1 << BITS or max(map(len, plain)) > 31 or any(SPACE in p.lstrip(SPACE) for p in plain)):
         raise ValueError("only BPE models with byte fallback, a leading space and pieces within words are supported")
     alone = "".join(c for c in "\t\n\r" if not any(c in p for p in plain if len(p) > 1))
     return PieceModel(pieces, [p.score for p in proto.pieces], [p.type for p in proto.pieces],
@@ -55,22 +57,26 @@ def read_model(path: str) -> PieceModel:
 def encode_units(units: DataFrame, model: PieceModel) -> DataFrame:
     """The piece ids of each row of ``units`` (unit, all different)."""
     spark: SparkSession = units.sparkSession
-    plain = [(p, i, s) for i, (p, s, kind) in enumerate(zip(model.pieces, model.scores, model.kinds)) if kind == 1]
-    table = F.broadcast(spark.createDataFrame(plain, "piece string, id int, score double"))  # as large as the vocabulary
-    longest = max(len(p) for p, _, _ in plain)
+    rank = {score: i for i, score in enumerate(sorted(set(model.scores), reverse=True))}
+    plain = [(p, (rank[s] << BITS) + i) for i, (p, s, kind) in enumerate(zip(model.pieces, model.scores, model.kinds)) if kind == 1]
+    table = F.broadcast(spark.createDataFrame(plain, "piece string, ranked long"))  # as large as the vocabulary
+    longest, none = max(len(p) for p, _ in plain), (1 << BITS) - 1
     spans = F.expr(f"""flatten(transform(sequence(1, length(unit)), s ->
         transform(sequence(1, least({longest}, length(unit) - s + 1)), l -> named_struct('s', s, 'l', l))))""")
     edges = (units.select("unit", F.explode(spans).alias("at")).withColumn("piece", F.expr("substr(unit, at.s, at.l)"))
-             .join(table, "piece", "left").where("id is not null or at.l = 1")
-             .groupBy("unit").agg(F.collect_list(F.struct("at.s", "at.l", "id", "score")).alias("edges")))
+             .join(table, "piece", "left").where("ranked is not null or at.l = 1")
+             .select("unit", F.expr(f"shiftleft(at.s * 32L + at.l, {2 * BITS}) + coalesce(ranked, {none}L)").alias("edge"))
+             .groupBy("unit").agg(F.collect_list("edge").alias("edges"))
+             .withColumn("edges", F.expr(f"""transform(edges, e -> named_struct('s', cast(shiftright(e, {2 * BITS + 5}) as int),
+                 'l', cast(shiftright(e, {2 * BITS}) & 31 as int), 'rank', shiftright(e, {BITS}) & {none}, 'id', cast(e & {none} as int)))""")))
     # Cuts lie before letters. Each step takes out the one inside the best edge that spans two neighbours, the first of equals.
     cuts = F.expr("""aggregate(sequence(1, length(unit)), sequence(1, length(unit) + 1), (cuts, step) -> transform(array(
         array_max(transform(filter(edges, e -> e.l > 1 and array_position(cuts, e.s) > 0
                                           and array_position(cuts, e.s + e.l) = array_position(cuts, e.s) + 2),
-                            e -> named_struct('score', e.score, 'before', -e.s, 'l', e.l)))),
+                            e -> named_struct('score', -e.rank, 'before', -e.s, 'l', e.l)))),
         best -> filter(cuts, c -> best is null or c <= -best.before or c >= best.l - best.before))[0])""")
     ids = F.expr(f"""flatten(transform(slice(cuts, 1, size(cuts) - 1), (s, i) -> transform(
-        filter(edges, e -> e.s = s and e.l = cuts[i + 1] - s), e -> if(e.id is not null, array(e.id),
+        filter(edges, e -> e.s = s and e.l = cuts[i + 1] - s), e -> if(e.id < {none}, array(e.id),
             transform(sequence(1, octet_length(substr(unit, s, 1))),
                       b -> {model.first_byte} + cast(conv(substr(hex(encode(substr(unit, s, 1), 'UTF-8')), 2 * b - 1, 2), 16, 10) as int))))[0]))""")
     return edges.withColumn("cuts", cuts).select("unit", ids.alias("ids"))
@@ -95,7 +101,7 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
         block = docs.column("block")[0].as_py()
         return pa.table([pa.array([block] * len(found), pa.int64()), pa.array(sorted(found), pa.string())], ["block", "unit"])
 
-    asked = keyed.groupBy("block").applyInArrow(distinct_units, "block long, unit string").repartition("unit")
+    asked = keyed.groupBy("block").applyInArrow(distinct_units, "block long, unit string").repartition(total // TASK_BYTES + 1, "unit")
     known = asked.join(encode_units(asked.select("unit").distinct(), model), "unit")
 
     def look_up(docs: pa.Table, units: pa.Table) -> pa.Table:
