@@ -69,14 +69,16 @@ def test_one_document_of_each_group_stays(spark):
     assert left.columns == documents(spark, []).columns and sorted(kept) == sorted(set(groups.values()))
 
 
-def test_pieces_are_those_of_the_library(spark):
+@pytest.mark.parametrize("long_unit", [0, pieces.LONG_UNIT])
+def test_pieces_are_those_of_the_library(spark, long_unit):
     path = tokenizer_path("piece_bpe_32k.model")
     library, model = sentencepiece.SentencePieceProcessor(model_file=path), pieces.read_model(path)
-    texts = [(0, None), (1, ""), (2, " "), (3, "  two  spaces "), (4, "tab\tline\n\n end"), (5, "½ 梦 🙂   ½"), (6, "internationalization hello" * 9),
+    texts = [(0, None), (1, ""), (2, " "), (3, "  two  spaces "), (4, "tab\tline\n\n end"), (5, "½ 梦 🙂   ½"), (6, "internationalization hello" * 9), (8, "x" * 5000), (9, "梦想成真今天天气很好" * 300),
+             (10, "".join(random.Random(4).choices("abcdeinorst", k=3000))), (11, "▁ a▁b"),
              (7, "Hello world"), (7, "Hello world")]
-    ids = pieces.encode(documents(spark, texts), model)
+    ids = pieces.encode(documents(spark, texts), model, long_unit=long_unit)
     found = ids.select("doc_id", "ids", pieces.decode(F.col("ids"), model).alias("text")).collect()
-    assert sorted(((r.doc_id, r.ids, r.text) for r in found), key=str) == sorted(((i, None if t is None else library.encode(t), t) for i, t in texts), key=str)
+    assert sorted(((r.doc_id, r.ids, r.text) for r in found), key=str) == sorted(((i, None if t is None else library.encode(t), t and t.replace("▁", " ")) for i, t in texts), key=str)
 
 
 def test_repeats_match_a_search_of_all_passages(spark):
