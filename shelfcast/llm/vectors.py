@@ -20,7 +20,9 @@ from shelfcast.llm.tables import stored
 
 BLOCK_ROWS = 2048
 QUERY_ROWS = 512
-BLOCKS = "dims int, block long, uids binary, ids binary, exact binary, cells binary, low binary, step binary"
+#: Blocks that meet the queries under one join key; each key gets a copy of the queries.
+JOINED_BLOCKS = 8
+BLOCKS = "dims int, part long, uids binary, ids binary, exact binary, cells binary, low binary, step binary"
 GROUPS = "dims int, q_uids binary, q_ids binary, floors binary, queries binary"
 BEST = "query_uid long, query_id long, uid long, vec_id long, score double"
 
@@ -44,7 +46,7 @@ def build_blocks(rows: DataFrame) -> DataFrame:
         low = exact.min(axis=0)
         step = np.maximum(1.0, np.ceil((exact.max(axis=0) - low + 1) / 256))
         cells = np.minimum(255, (exact - low) // step).astype(np.uint8)
-        return pd.DataFrame({"dims": [key[0]], "block": [key[1]], "uids": [block["uid"].to_numpy(np.int64).tobytes()],
+        return pd.DataFrame({"dims": [key[0]], "part": [key[1] // JOINED_BLOCKS], "uids": [block["uid"].to_numpy(np.int64).tobytes()],
                              "ids": [block["vec_id"].to_numpy(np.int64).tobytes()], "exact": [exact.tobytes()],
                              "cells": [cells.tobytes()], "low": [low.tobytes()], "step": [step.tobytes()]})
 
@@ -70,6 +72,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
     """
     rows = stored(usable(vectors, id_col, vector_col, scale), "vectors-usable")
     blocks = stored(build_blocks(rows), "vectors-blocks")
+    parts = blocks.select("dims", "part").distinct()  # all vectors may have one length, which alone is no key to share work by
     queries = rows.where(is_query)
     n_groups = queries.count() // QUERY_ROWS + 1
 
@@ -99,11 +102,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
                 yield _best_of_block(row, k)
 
     first = grouped(queries.withColumn("floor", F.lit(float("-inf"))), "vectors-queries")
-    cells = blocks.select("dims", "uids", "cells", "low", "step")
-    floors = (cells.join(first.select("dims", "q_uids", "queries"), "dims").mapInPandas(scan_cells, "uid long, floor double")
+    cells = blocks.select("dims", "part", "uids", "cells", "low", "step")
+    floors = (cells.join(first.select("dims", "q_uids", "queries").join(parts, "dims"), ["dims", "part"]).mapInPandas(scan_cells, "uid long, floor double")
               .groupBy("uid").agg(F.max("floor").alias("floor")))
     second = grouped(queries.join(floors, "uid", "left").fillna(float("-inf"), "floor"), "vectors-floors")
-    best = blocks.join(second, "dims").mapInPandas(read_exact, BEST)
+    best = blocks.join(second.join(parts, "dims"), ["dims", "part"]).mapInPandas(read_exact, BEST)
     order = Window.partitionBy("query_uid").orderBy(F.desc("score"), "vec_id", "uid")
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score")))
