@@ -1,10 +1,12 @@
 """Packing by lexical retrieval: training sequences filled with texts that are about the same things.
 
 Every document becomes token ids and an end mark. Whole windows of a long document are sequences of their
-own; what is left over is a piece that needs company. Pieces are dealt to shards of bounded size, each with
-an inverted BM25 index whose term statistics come from all pieces. A seed piece asks the index for the best
-unused neighbours, which fill its window one after another; the last is cut where the window ends, and its
-rest seeds the next. So only the last sequence of a shard has room left.
+own; what is left over is a piece that needs company. All pieces are sorted by a weighted min-hash of their
+terms, so that two of them lie side by side with a chance that grows with what they share, however large the
+corpus is. Runs of neighbours are shards of bounded size, each with an inverted BM25 index whose term statistics
+come from all pieces. A seed piece asks the index for the best unused neighbours, which fill its window one after
+another; the last is cut where the window ends, and its rest seeds the next. So only the last sequence of a shard
+has room left.
 """
 
 from __future__ import annotations
@@ -15,18 +17,21 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from shelfcast.llm.fingerprints import mix
 from shelfcast.llm.tables import slices, stored
 
 WINDOW = 2048
 END = 1
+#: Least pieces of a shard, unless there are fewer; the most are twice as many.
 SHARD_PIECES = 1024
+KEY_TERMS = 8
 K1, B = 1.2, 0.75
 MEMO_WORDS = 500_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, tail binary"
@@ -117,6 +122,42 @@ def _document_frequencies(tails: DataFrame) -> DataFrame:
     return tails.select("tail").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
+def _term_ranks(frequencies: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """A random order of all terms in which rare ones tend to come first, and those of a single piece last.
+
+    The first term of a piece is then a min-hash weighted by idf: two pieces have the same one with a chance of the
+    weight that they share.
+    """
+    draw = (mix(np.arange(1, len(idf) + 1, dtype=np.uint64)) >> np.uint64(11)) + 0.5
+    turn = np.where(frequencies > 1, -np.log(draw / 2.0 ** 53) / np.maximum(idf, 1e-9), np.inf)
+    ranks = np.empty(len(idf), ">u4")
+    ranks[np.argsort(turn, kind="stable")] = np.arange(len(idf))
+    return ranks
+
+
+def _with_key(tails: DataFrame, ranks: np.ndarray) -> DataFrame:
+    """Adds ``key``, by which related pieces sort together: the ranks of a piece's first terms."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [np.unique(ranks[np.frombuffer(tail.as_py(), "<u4")])[:KEY_TERMS].astype(">u4").tobytes() for tail in batch.column("tail")]
+            yield pa.record_batch([*batch.columns, pa.array(keys, pa.binary())], [*batch.schema.names, "key"])
+
+    return tails.mapInArrow(add, f"{PIECES}, uid long, key binary")
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows in runs of SHARD_PIECES; the last run also takes what would be a shorter one."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        while sum(b.num_rows for b in held) >= 2 * SHARD_PIECES:
+            table = pa.Table.from_batches(held)
+            yield table.slice(0, SHARD_PIECES)
+            held = table.slice(SHARD_PIECES).to_batches()
+    if any(b.num_rows for b in held):
+        yield pa.Table.from_batches(held)
+
+
 class Index:
     """An inverted BM25 index of one shard's pieces."""
 
@@ -170,21 +211,25 @@ def pack(docs: DataFrame, tokenizer_json: str, window: int = WINDOW) -> DataFram
     tails = cut.where("tail is not null")
     total = tails.agg(F.count("*").alias("n"), F.avg("length").alias("mean")).first()
     frequencies = _document_frequencies(tails).toPandas()  # at most the vocabulary's size
-    idf = np.zeros(int(frequencies["id"].max()) + 1 if len(frequencies) else 1, np.float32)
-    idf[frequencies["id"]] = np.log1p((total["n"] - frequencies["n"] + 0.5) / (frequencies["n"] + 0.5))
-    shard = F.pmod(F.xxhash64("uid"), F.lit(total["n"] // SHARD_PIECES + 1))
-
-    def fill(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("uid", ignore_index=True)
-        pieces = [np.frombuffer(tail, "<u4") for tail in rows["tail"]]
-        found = pd.DataFrame(fill_windows(pieces, Index(pieces, idf, total["mean"]), window), columns=["piece", "from", "length", "number", "offset"])
-        of = rows.iloc[found["piece"]].reset_index(drop=True)
-        crc = [zlib.crc32(pieces[p][s:s + n].tobytes()) for p, s, n in zip(found["piece"], found["from"], found["length"])]
-        return pd.DataFrame({"doc_id": of["doc_id"], "start": of["start"] + found["from"], "length": found["length"], "ids_crc32": crc,
-                             "doc_tokens": of["doc_tokens"], "sequence_id": 2 * (key[0] * SHARD_PIECES + found["number"]) + 1,
-                             "offset": found["offset"]})
-
-    packed = tails.withColumn("shard", shard).groupBy("shard").applyInPandas(fill, PACKED)
+    held = np.zeros(int(frequencies["id"].max()) + 1 if len(frequencies) else 1, np.int64)
+    held[frequencies["id"]] = frequencies["n"]
+    idf = np.log1p((total["n"] - held + 0.5) / (held + 0.5)).astype(np.float32)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 33
+        for rows in _shards(batches):
+            pieces = [np.frombuffer(tail, "<u4") for tail in rows.column("tail").to_pylist()]
+            piece, start, length, window_number, offset = np.array(list(fill_windows(pieces, Index(pieces, idf, total["mean"]), window))).T
+            crc = [zlib.crc32(pieces[p][s:s + n].tobytes()) for p, s, n in zip(piece, start, length)]
+            doc_id, first, doc_tokens = (rows.column(c).take(pa.array(piece)).combine_chunks() for c in ("doc_id", "start", "doc_tokens"))
+            yield pa.record_batch([doc_id, pa.array(first.to_numpy() + start), pa.array(length), pa.array(crc, pa.int64()), doc_tokens,
+                                   pa.array(2 * (number + window_number) + 1), pa.array(offset)],
+                                  ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+            number += int(window_number[-1]) + 1
+
+    tasks = min(total["n"] // SHARD_PIECES + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    packed = (_with_key(tails, _term_ranks(held, idf)).repartitionByRange(tasks, "key", "uid").sortWithinPartitions("key", "uid")
+              .mapInArrow(fill, PACKED))
     whole = cut.where("tail is null").select("doc_id", "start", "length", "ids_crc32", "doc_tokens",
                                              (2 * F.col("uid")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     return whole.unionByName(packed)

@@ -115,6 +115,19 @@ def test_packed_pieces_are_the_tokens_of_the_texts(spark):
     assert max(sequences.values()) <= 2048 and sum(n < 2048 for n in sequences.values()) <= 1
 
 
+def test_related_texts_share_windows_in_a_corpus_of_many_shards(spark):
+    draw, topics = random.Random(8), 2000
+    texts = [" ".join(words) for words in (prose(draw, 12) for _ in range(topics)) for _ in range(4)]
+    order = draw.sample(range(len(texts)), len(texts))
+    docs = documents(spark, [(i, texts[i]) for i in order])
+    windows = {}
+    for row in packing.pack(docs, tokenizer_path(), window=128).collect():
+        windows.setdefault(row.sequence_id, set()).add(row.doc_id // 4)
+        windows.setdefault(("of", row.doc_id // 4), set()).add(row.sequence_id)
+    spread = [len(found) for key, found in windows.items() if isinstance(key, tuple)]
+    assert len(spread) == topics and sum(spread) / topics < 3
+
+
 def test_measures_of_rules(spark):
     again = "a b c d e f g h "
     texts = [(0, None), (1, ""), (2, again * 2 + "end"), (3, "one # two\none # two\n\n" + "w " * 7), (4, again + "x"), (5, again[:-2] + " i " + again)]
