@@ -32,9 +32,11 @@ GRAM = 32
 SLICE = 1_500_000
 #: Bytes of text whose representatives, or whose documents, meet in one group.
 GROUP_BYTES = 4_000_000
-#: Of a document: its id and a checksum that tells rows of the same id apart. Positions are byte offsets.
-RANGES = {"doc": np.int64, "tie": np.int64, "at": np.int64, "first": np.int64, "last": np.int64}
+#: Of a document: its id and a checksum that tells rows of the same id apart; of its passages, the byte offsets
+#: at which the first and the last start.
+RANGES = {"doc": np.int64, "tie": np.uint32, "first": np.uint32, "last": np.uint32}
 NAMED = {"gram": np.uint64, "name": np.uint64} | RANGES
+PASSAGES = {"name": np.uint64, "doc": np.int64, "tie": np.uint32, "first": np.uint32}
 
 
 def _window_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -47,12 +49,12 @@ def _window_min(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def representatives(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """For each representative: its text's index, gram name, full name, place, and its first and last passage's start."""
+    """For each representative: its text's index, gram name, full name, and its first and last passage's start."""
     flat = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(t) for t in texts])
     ends = np.cumsum(sizes)
     if len(flat) < length:
-        return (np.empty(0, np.int64), np.empty(0, U), np.empty(0, U), *[np.empty(0, np.int64)] * 3)
+        return (np.empty(0, np.int64), np.empty(0, U), np.empty(0, U), *[np.empty(0, np.int64)] * 2)
     names = Names(flat)
     starts = np.arange(len(flat) - GRAM + 1)
     grams = names.of(starts, starts + GRAM)
@@ -66,20 +68,21 @@ def representatives(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     text = np.searchsorted(ends, first, side="right")
     name = mix(names.of(first, last + length) + (at - first).astype(U) * U(257) + (last - first).astype(U))
     begin = (ends - sizes)[text]
-    return text, grams[at], name, at - begin, first - begin, last - begin
+    return text, grams[at], name, first - begin, last - begin
 
 
-def _packed(group: np.ndarray, columns: dict[str, np.ndarray], extra: dict | None = None) -> Iterator[dict]:
+def _packed(group: np.ndarray, columns: dict[str, np.ndarray], types: dict[str, type], **extra: bool) -> Iterator[dict]:
     """One row for each group, its columns as bytes."""
     order = np.argsort(group, kind="stable")
     cuts = np.flatnonzero(np.append(True, np.diff(group[order]) != 0)) if len(order) else []
     for start, end in zip(cuts, [*cuts[1:], len(order)]):
         rows = order[start:end]
-        yield {"group": int(group[rows[0]])} | (extra or {}) | {n: c[rows].tobytes() for n, c in columns.items()}
+        yield {"group": int(group[rows[0]])} | extra | {n: columns[n][rows].astype(t).tobytes() for n, t in types.items()}
 
 
 def _unpacked(table: pa.Table, types: dict[str, type]) -> dict[str, np.ndarray]:
-    return {n: np.frombuffer(b"".join(table.column(n).to_pylist()), t) for n, t in types.items()}
+    columns = {n: np.frombuffer(b"".join(table.column(n).to_pylist()), t) for n, t in types.items()}
+    return {n: c.astype(np.int64) if c.dtype == np.uint32 else c for n, c in columns.items()}
 
 
 def _batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
@@ -96,89 +99,96 @@ def _group_of(doc: np.ndarray, tie: np.ndarray, groups: int) -> np.ndarray:
 
 
 def _later(columns: dict[str, np.ndarray], keys: list[str]) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """The rows sorted by keys, then by place in the corpus; and whether an earlier row has equal keys."""
-    order = np.lexsort([columns[c] for c in ("at", "tie", "doc", *reversed(keys))])
-    columns = {n: c[order] for n, c in columns.items()}
-    same = np.ones(max(0, len(order) - 1), bool)
-    for key in keys:
-        same &= columns[key][1:] == columns[key][:-1]
-    return columns, np.append(np.zeros(min(1, len(order)), bool), same)
+    """The rows sorted by keys, then by place in the corpus, each place once; and whether an earlier row has equal keys."""
+    def as_before(names: list[str]) -> np.ndarray:
+        same = np.ones(max(0, len(columns["doc"]) - 1), bool)
+        for name in names:
+            same &= columns[name][1:] == columns[name][:-1]
+        return np.append(np.zeros(min(1, len(columns["doc"])), bool), same)
 
+    columns = _take(columns, np.lexsort([columns[c] for c in ("first", "tie", "doc", *reversed(keys))]))
+    columns = _take(columns, ~as_before([*keys, "doc", "tie", "first"]))
+    return columns, as_before(keys)
 
-def _take(columns: dict[str, np.ndarray], rows: np.ndarray, names=RANGES) -> dict[str, np.ndarray]:
-    return {n: columns[n][rows] for n in names}
+
+def _take(columns: dict[str, np.ndarray], rows: np.ndarray) -> dict[str, np.ndarray]:
+    return {n: c[rows] for n, c in columns.items()}
+
+
+def _runs(passages: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Ranges of the passages, those that start at neighbouring bytes in one."""
+    part = _take(passages, np.lexsort([passages[c] for c in ("first", "tie", "doc")]))
+    joined = (np.diff(part["first"]) == 1) & (np.diff(part["doc"]) == 0) & (np.diff(part["tie"]) == 0)
+    new = np.flatnonzero(np.append(True, ~joined)[:len(part["first"])])
+    last = part["first"][np.append(new[1:], len(part["first"])) - 1] if len(new) else part["first"]
+    return _take(part, new) | {"last": last}
 
 
 def find_repeats(texts: DataFrame, groups: int, length: int = LENGTH) -> DataFrame:
     """Ranges of passage starts that repeat earlier text, packed by document group (columns group and RANGES).
 
-    ``texts`` has doc (long), tie (long), group (of the document) and body (compressed bytes).
+    ``texts`` has doc (long), tie (long), group (of the document) and body (compressed bytes). However common a
+    string or a passage is, a group gets at most one row of it from each task's slice. What a slice can tell by
+    itself goes to the document's group (``settled``) and is only passed on.
     """
-    named_sql, named = _schema(NAMED, "known")
+    named_sql, named = _schema(NAMED, "settled", "open")
     ranges_sql, ranges = _schema(RANGES, "open")
-    passages_sql, passages = _schema({"gram": np.uint64, "names": np.uint64} | RANGES)
+    passages_sql, passages = _schema(PASSAGES | RANGES, "settled")
+
+    def to_documents(part: dict[str, np.ndarray], **flags: bool) -> Iterator[dict]:
+        return _packed(_group_of(part["doc"], part["tie"], groups), part, RANGES, **flags)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "body", SLICE // 3):
             bodies = [_expand(b) for b in batch.column("body").to_pylist()]
-            text, gram, name, at, first, last = representatives(bodies, length)
+            text, gram, name, first, last = representatives(bodies, length)
             doc, tie = (batch.column(c).to_numpy()[text] for c in ("doc", "tie"))
-            columns, later = _later({"gram": gram, "name": name, "doc": doc, "tie": tie, "at": at, "first": first, "last": last}, ["gram", "name"])
-            group = (columns["gram"] % U(groups)).astype(np.int64)
-            rows = []  # what repeats within this slice is known already, so a common passage sends one row a slice
-            for known in (False, True):
-                chosen = np.flatnonzero(later == known)
-                rows += _packed(group[chosen], _take(columns, chosen, NAMED), {"known": known})
+            columns, later = _later({"gram": gram, "name": name, "doc": doc, "tie": tie, "first": first, "last": last}, ["gram", "name"])
+            rows = list(to_documents(_take(columns, later), settled=True, open=False))
+            columns = _take(columns, ~later)
+            same = columns["gram"][1:] == columns["gram"][:-1]
+            others = np.append(False, same)[:len(columns["gram"])]
+            shared = others | np.append(same, False)[:len(others)]
+            # One name stands for its string; others of that string are known to share it and meet only their equals.
+            group = (np.where(others, mix(columns["gram"] ^ columns["name"]), columns["gram"]) % U(groups)).astype(np.int64)
+            for is_open in (False, True):
+                rows += _packed(group[shared == is_open], _take(columns, shared == is_open), NAMED, settled=False, open=is_open)
             yield _batch(rows, named)
 
     def settle(table: pa.Table) -> pa.Table:
-        known = table.column("known").to_numpy()
-        found = _unpacked(table.filter(pa.array(known)), NAMED)
-        columns, later = _later(_unpacked(table.filter(pa.array(~known)), NAMED), ["gram", "name"])
-        firsts = {n: c[~later] for n, c in columns.items()}
-        new = np.append(True, firsts["gram"][1:] != firsts["gram"][:-1])[:len(firsts["gram"])]
-        run = np.cumsum(new) - 1
-        shared = np.flatnonzero(np.bincount(run, minlength=1)[run] > 1) if len(run) else run
-        rows = []
-        for is_open, part in ((False, found), (False, _take(columns, later)), (True, _take(firsts, shared))):
-            rows += _packed(_group_of(part["doc"], part["tie"], groups), _take(part, slice(None)), {"open": is_open})
-        return pa.Table.from_pylist(rows, ranges)
+        settled, is_open = (table.column(c).to_numpy() for c in ("settled", "open"))
+        parts = [_unpacked(table.filter(pa.array(~settled & (is_open == flag))), NAMED) for flag in (False, True)]
+        whole = {n: np.concatenate([p[n] for p in parts]) for n in NAMED} | {"shared": np.repeat([False, True], [len(p["gram"]) for p in parts])}
+        columns, later = _later(whole, ["gram", "name"])
+        run = np.cumsum(np.append(True, columns["gram"][1:] != columns["gram"][:-1])[:len(later)]) - 1
+        shared = (np.bincount(run, ~later) > 1) | (np.bincount(run, columns["shared"]) > 0)
+        rows = [*to_documents(_take(columns, later), open=False), *to_documents(_take(columns, ~later & shared[run]), open=True)]
+        return pa.concat_tables([table.filter(pa.array(settled)).select(ranges.names).cast(ranges), pa.Table.from_pylist(rows, ranges)])
 
     def name_passages(docs: pa.Table, wanted: pa.Table) -> pa.Table:
-        columns, rows = _unpacked(wanted, RANGES), []
+        columns, found = _unpacked(wanted, RANGES), []
         by_doc = _by_document(columns)
         for doc, tie, body in zip(*(docs.column(c).to_pylist() for c in ("doc", "tie", "body"))):
-            here = by_doc.get((doc, tie))
+            here = by_doc.pop((doc, tie), None)  # a row given twice is one document
             if here is None:
                 continue
-            names = Names(np.frombuffer(_expand(body), np.uint8))
-            part = _take(columns, here)
-            count = part["last"] - part["first"] + 1
-            starts = np.repeat(part["first"] - np.append(0, np.cumsum(count)[:-1]), count) + np.arange(count.sum())
-            rows.append(part | {"gram": names.of(part["at"], part["at"] + GRAM), "names": names.of(starts, starts + length)})
-        if not rows:
+            first, count = columns["first"][here], columns["last"][here] - columns["first"][here] + 1
+            starts = np.unique(np.repeat(first - np.append(0, np.cumsum(count)[:-1]), count) + np.arange(count.sum()))
+            names = Names(np.frombuffer(_expand(body), np.uint8)).of(starts, starts + length)
+            found.append({"name": names, "doc": np.full(len(starts), doc), "tie": np.full(len(starts), tie), "first": starts})
+        if not found:
             return passages.empty_table()
-        whole = {n: np.concatenate([r[n] for r in rows]) for n in rows[0]}
-        group, count = (whole["gram"] % U(groups)).astype(np.int64), whole["last"] - whole["first"] + 1
-        names, of_passage = whole.pop("names"), np.repeat(group, count)
-        packed = list(_packed(group, whole))
-        for row, more in zip(packed, _packed(of_passage, {"names": names})):
-            row["names"] = more["names"]
-        return pa.Table.from_pylist(packed, passages)
+        named_here, later = _later({n: np.concatenate([f[n] for f in found]) for n in PASSAGES}, ["name"])
+        firsts = _take(named_here, ~later)
+        rows = [*to_documents(_runs(_take(named_here, later)), settled=True),
+                *_packed((firsts["name"] % U(groups)).astype(np.int64), firsts, PASSAGES, settled=False)]
+        return pa.Table.from_pylist(rows, passages)
 
     def settle_passages(table: pa.Table) -> pa.Table:
-        whole = _unpacked(table, {"gram": np.uint64, "names": np.uint64} | RANGES)
-        count = whole["last"] - whole["first"] + 1
-        starts = np.repeat(whole["first"] - np.append(0, np.cumsum(count)[:-1]), count) + np.arange(count.sum())
-        columns, later = _later({"name": whole["names"], "doc": np.repeat(whole["doc"], count), "tie": np.repeat(whole["tie"], count), "at": starts}, ["name"])
-        part = {n: columns[n][later] for n in ("doc", "tie", "at")}
-        order = np.lexsort([part["at"], part["tie"], part["doc"]])
-        part = {n: c[order] for n, c in part.items()}
-        joined = (np.diff(part["at"]) == 1) & (np.diff(part["doc"]) == 0) & (np.diff(part["tie"]) == 0)
-        new = np.flatnonzero(np.append(True, ~joined)[:len(order)])
-        last = part["at"][np.append(new[1:], len(order)) - 1] if len(new) else part["at"]
-        part = {n: c[new] for n, c in part.items()} | {"first": part["at"][new], "last": last}
-        return pa.Table.from_pylist(list(_packed(_group_of(part["doc"], part["tie"], groups), _take(part, slice(None)), {"open": False})), ranges)
+        settled = table.column("settled").to_numpy()
+        columns, later = _later(_unpacked(table.filter(pa.array(~settled)), PASSAGES), ["name"])
+        known = table.filter(pa.array(settled)).select(["group", *RANGES]).to_pylist()
+        return pa.Table.from_pylist([r | {"open": False} for r in [*known, *to_documents(_runs(_take(columns, later)))]], ranges)
 
     settled = stored(texts.mapInArrow(sample, named_sql).groupBy("group").applyInArrow(settle, ranges_sql), "repeats-settled")
     named_passages = (texts.groupBy("group").cogroup(settled.where("open").groupBy("group"))

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import pathlib
 import random
+import tempfile
+import uuid
 import zlib
 
 import numpy as np
@@ -96,8 +99,30 @@ def test_repeats_match_a_search_of_all_passages(spark):
             seen.add(passage)
         kept = bytes(b for b, g in zip(body, gone) if not g)
         want.append((i, len(body), int(gone.sum()), int((np.diff(np.append(0, gone.astype(int))) == 1).sum()), hashlib.sha256(kept).hexdigest()))
-    found = repeats.remove_repeats(documents(spark, texts)).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()
-    assert sorted(map(tuple, found)) == want
+    found = repeats.remove_repeats(documents(spark, [*texts, texts[0]])).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()
+    assert sorted(map(tuple, found)) == [want[0], *want]
+
+
+def test_a_common_line_does_not_gather_in_one_group(spark, scratch, monkeypatch):
+    draw, sizes, unpacked = random.Random(6), tempfile.mkdtemp(dir=scratch), repeats._unpacked
+    line = "".join(draw.choices("abcdefgh ", k=90))
+    texts = [(i, "".join(draw.choices("abcdefgh ", k=60)) + line + "".join(draw.choices("abcdefgh ", k=60))) for i in range(3000)]
+
+    def measured(table, types):
+        columns = unpacked(table, types)
+        with open(f"{sizes}/{uuid.uuid4().hex}", "w") as file:
+            file.write(f"{' '.join(types)},{max(map(len, columns.values()))}")
+        return columns
+
+    monkeypatch.setattr(repeats, "_unpacked", measured)
+    monkeypatch.setattr(repeats, "GROUP_BYTES", 30_000)
+    monkeypatch.setattr(repeats, "SLICE", 30_000)
+    assert repeats.remove_repeats(documents(spark, texts)).count() == len(texts)
+    found = {}
+    for path in pathlib.Path(sizes).iterdir():
+        types, size = path.read_text().split(",")
+        found.setdefault(types, []).append(int(size))
+    assert found and all(max(n) < sum(n) / 5 for n in found.values())
 
 
 def test_packed_pieces_are_the_tokens_of_the_texts(spark):
