@@ -1,9 +1,7 @@
-"""Removal of long passages that were already seen, by prefix doubling over sampled positions.
+"""Removal of long passages that were already seen, by fingerprints at positions that content selects.
 
-Prefix doubling names every position by the rank of the text that starts there, doubles the length that a name
-stands for, and drops positions as their names become unique. Done on each byte of a corpus, the first step
-alone would move many times the corpus. Here positions that content itself selects stand for the rest: of all
-passages of ``length`` bytes, each is represented by the least hash among the GRAM-byte strings in it, so equal
+Sorting the text at each byte of a corpus would move many times the corpus. Here a few positions stand for the
+rest: each passage of ``length`` bytes is represented by the least hash among the GRAM-byte strings in it, so equal
 passages have equal representatives at equal places. Names are 64-bit fingerprints, which need no global sort.
 
 1. Representatives are sorted by the name of their GRAM bytes. Those with a unique name are done: no passage that
