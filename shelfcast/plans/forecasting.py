@@ -18,6 +18,8 @@ from shelfcast.operators.requests import label_requests
 from shelfcast.plans import common
 from shelfcast.plans.reports import CLEAN_CATALOG_CTE
 from shelfcast.plans.sales import CLEAN_SALES_CTE, DENSE_PANEL_CTE
+from shelfcast.session import work_dir
+from shelfcast.sources import sales_csv
 from shelfcast.sources.tables import read_table
 
 AS_OF = "2026-01-01"
@@ -384,5 +386,8 @@ def dashboard_kpis(spark: SparkSession, tables_dir: str, horizon: int = 30) -> D
 
 
 def export_forecast_csv(spark: SparkSession, tables_dir: str, horizon: int = 30) -> DataFrame:
-    """The dashboard's forecast export: each current model's next days, rounded to one decimal."""
-    return fc.forecast_detail(fc.decompose(common.current_models(spark, tables_dir), horizon=horizon))
+    """Write the dashboard's forecast export as CSV (each current model's next days, to one decimal) and read it back."""
+    detail = fc.forecast_detail(fc.decompose(common.current_models(spark, tables_dir), horizon=horizon))
+    path = work_dir(spark, "export_forecast_csv")
+    sales_csv.write_forecast_csv(detail, path)
+    return sales_csv.read_forecast_csv(spark, path, detail.schema)

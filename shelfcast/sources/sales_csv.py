@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CSV_COLUMNS = ["date", "sku_id", "store_id", "category", "units_sold", "is_promotion", "is_holiday", "unit_price"]
 CSV_SCHEMA = ("date DATE, sku_id STRING, store_id STRING, category STRING, units_sold BIGINT, is_promotion INT, "
@@ -27,3 +28,9 @@ def write_forecast_csv(detail: DataFrame, path: str) -> None:
     keys = ["sku_id", "store_id"]
     (detail.repartition(*keys).sortWithinPartitions(*keys, "Date")
      .write.mode("overwrite").option("header", True).csv(path))
+
+
+def read_forecast_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read the export back with the schema of what was written; a malformed row fails the read."""
+    return (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
+            .option("enforceSchema", False).csv(path))

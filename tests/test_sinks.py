@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from shelfcast.operators.forecast import write_forecasts
+from shelfcast.operators.forecast import decompose, forecast_detail, write_forecasts
 from shelfcast.operators.ingest import ingest_sales, invalid_rows
 from shelfcast.operators.models import write_models
 from shelfcast.operators.panel import write_panel
@@ -52,3 +52,12 @@ def test_request_side_table(spark, data_dir, scratch):
     write_request_batch(raw, f"{root}/accepted", f"{root}/rejected")
     assert_same_rows(spark.read.parquet(f"{root}/accepted").collect(), normalize_requests(raw).collect())
     assert_same_rows(spark.read.parquet(f"{root}/rejected").collect(), rejected_requests(raw).collect())
+
+
+def test_forecast_export_is_a_csv_of_the_whole_horizon(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    found = forecasting.export_forecast_csv(spark, tables, horizon=20)
+    files = found.inputFiles()
+    assert files and all(name.endswith(".csv") for name in files)
+    want = forecast_detail(decompose(common.current_models(spark, tables), horizon=20))
+    assert found.dtypes == want.dtypes and sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
