@@ -8,8 +8,8 @@ no cutoff table is joined; the series' first and last day come from one window o
 series that shares the panel's partitioning. The per-fold normal-equation sums are then
 a grouped sum on keys that the series partitioning already satisfies, and specs are
 crossed in after the sums, so tuning all specs costs one pass over the panel plus one
-small solve per (series, fold, spec). Scoring joins the small fold-model table back to
-the scored days of the panel on the series keys.
+small solve per (series, fold, spec). Scoring tags each recent panel day with the folds that score
+it and joins the fold models on series and fold, so no day meets a model that does not score it.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import SERIES_KEYS, to_units
+from shelfcast.sources.tables import stored
 from shelfcast.operators.models import add_prediction, fit_from_sums, normal_equation_sums, spec_modes
 
 BACKTEST_HORIZON = 28
@@ -67,15 +68,27 @@ def backtest_models(panel: DataFrame, spec_grid: DataFrame, horizon: int = BACKT
     return fitted.join(modes, "spec_id")
 
 
-def scored_days(panel: DataFrame, fold_models: DataFrame, horizon: int = BACKTEST_HORIZON) -> DataFrame:
+def fold_scored_rows(panel: DataFrame, horizon: int = BACKTEST_HORIZON, step: int = BACKTEST_STEP,
+                     n_folds: int = BACKTEST_FOLDS) -> DataFrame:
+    """Panel rows (all columns) tagged with each fold that scores them: ``fold`` and ``step``, the days after its cutoff.
+
+    Only the last weeks of a series are scored, so the rows that meet the fold models are few.
+    """
+    age = F.datediff(F.max("date").over(Window.partitionBy(*SERIES_KEYS)), F.col("date"))
+    recent = panel.withColumn("age", age).where(F.col("age") < horizon + step * (n_folds - 1))
+    first = F.greatest(F.lit(0), (F.floor((F.col("age") - horizon) / step) + 1).cast("int"))
+    last = F.least(F.lit(n_folds - 1), F.floor(F.col("age") / step).cast("int"))
+    folds = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+    tagged = recent.select("*", F.explode(folds).alias("fold"))
+    return tagged.withColumn("step", horizon + step * F.col("fold") - F.col("age")).drop("age")
+
+
+def scored_days(panel: DataFrame, fold_models: DataFrame, horizon: int = BACKTEST_HORIZON, step: int = BACKTEST_STEP,
+                n_folds: int = BACKTEST_FOLDS) -> DataFrame:
     """The panel days after each fold's cutoff with the fold model's yhat and bounds."""
     m = fold_models.select(*SERIES_KEYS, "spec_id", "fold", "cutoff", "train_start", "train_end", "coef", "sigma",
                            "multiplicative")
-    days = panel.select(*SERIES_KEYS, "date", "units_sold", "is_promotion", "is_holiday")
-    j = days.join(m, SERIES_KEYS).where(
-        (F.col("date") > F.col("cutoff")) & (F.col("date") <= F.date_add(F.col("cutoff"), horizon)))
-    j = add_prediction(j)
-    return j.withColumn("step", F.datediff("date", "cutoff"))
+    return add_prediction(fold_scored_rows(panel, horizon, step, n_folds).join(m, SERIES_KEYS + ["fold"]))
 
 
 def score_folds(scored: DataFrame) -> DataFrame:
@@ -89,7 +102,7 @@ def score_folds(scored: DataFrame) -> DataFrame:
 def rolling_backtest(panel: DataFrame, spec_grid: DataFrame, horizon: int = BACKTEST_HORIZON,
                      step: int = BACKTEST_STEP, n_folds: int = BACKTEST_FOLDS) -> DataFrame:
     models = backtest_models(panel, spec_grid, horizon, step, n_folds)
-    out = score_folds(scored_days(panel, models, horizon))
+    out = score_folds(scored_days(panel, models, horizon, step, n_folds))
     return out.select(*SERIES_KEYS, "spec_id", "fold", "cutoff", "days", "skipped_days", "mape", "coverage")
 
 
@@ -152,7 +165,7 @@ def hybrid_backtest(panel: DataFrame, spec_grid: DataFrame, spec_id: int = 1, ho
                     step: int = BACKTEST_STEP, n_folds: int = BACKTEST_FOLDS) -> DataFrame:
     """Base fold model versus base plus AR(1) residual correction, per series and fold."""
     specs = spec_grid.where(F.col("spec_id") == spec_id)
-    models = backtest_models(panel, specs, horizon, step, n_folds)
+    models = stored(backtest_models(panel, specs, horizon, step, n_folds), "hybrid_backtest")
     group = SERIES_KEYS + ["fold"]
     m = models.select(*group, "cutoff", "train_start", "train_end", "coef", "sigma", "multiplicative")
     days = panel.select(*SERIES_KEYS, "date", "units_sold", "is_promotion", "is_holiday")
@@ -160,7 +173,7 @@ def hybrid_backtest(panel: DataFrame, spec_grid: DataFrame, spec_id: int = 1, ho
         (F.col("date") >= F.col("train_start")) & (F.col("date") <= F.col("cutoff"))))
     train = train.withColumn("residual", F.col("units_sold") - F.col("yhat"))
     ar = ar1_from_residuals(train, group, "cutoff")
-    scored = scored_days(panel, models, horizon).join(ar, group)
+    scored = scored_days(panel, models, horizon, step, n_folds).join(ar, group)
     hyb = hybrid_correction(F.col("yhat"), F.col("phi"), F.col("last_residual"), F.col("step"))
     u = F.col("units_sold")
     g = scored.groupBy(*group, "phi").agg(F.count(F.lit(1)).alias("days"),

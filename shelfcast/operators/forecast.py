@@ -82,6 +82,12 @@ def forecast_batch(requests: DataFrame, models: DataFrame, metrics: DataFrame, a
     ``models`` are resolved models with a ``multiplicative`` flag; ``metrics`` has
     series_key and mape.
     """
+    return forecast_values(requests, models, metrics, as_of, noise_sd, seed).select(*FORECAST_COLUMNS)
+
+
+def forecast_values(requests: DataFrame, models: DataFrame, metrics: DataFrame, as_of: str = DEFAULT_AS_OF,
+                    noise_sd: float = 5.0, seed: int = FALLBACK_SEED) -> DataFrame:
+    """As ``forecast_batch``, with the model's own value ``yhat`` (null for the fallback curve)."""
     rows = _attach(requests, models, metrics).select("*", _steps())
     model_date = F.date_add(F.col("train_end"), F.col("step"))
     fb_date = F.date_add(F.lit(as_of).cast("date"), F.col("step"))
@@ -92,7 +98,7 @@ def forecast_batch(requests: DataFrame, models: DataFrame, metrics: DataFrame, a
     fb_point, fb_lower, fb_upper = fallback_values(F.col("step"), noise)
     has = F.col("has_model")
     return rows.select(
-        *REQUEST_KEYS, "step", "date",
+        *REQUEST_KEYS, "step", "date", F.when(has, F.col("yhat")).alias("yhat"),
         F.when(has, to_units("yhat")).otherwise(fb_point).alias("predicted_units"),
         F.when(has, to_units("yhat_lower")).otherwise(fb_lower).alias("lower_ci"),
         F.when(has, to_units("yhat_upper")).otherwise(fb_upper).alias("upper_ci"),

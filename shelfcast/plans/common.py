@@ -7,13 +7,13 @@ down to the Parquet scans of whichever job uses it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operators.ingest import ingest_sales
 from shelfcast.operators.models import latest_usable_models, with_mode
 from shelfcast.operators.panel import dense_panel
 from shelfcast.operators.requests import latest_metrics, normalize_requests
-from shelfcast.session import ensure_checkpoint_dir
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import read_table, stored
 
 
 def raw_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,19 +29,22 @@ def panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The panel materialised once in the shared checkpoint folder, for jobs that read it twice.
+    """The panel written once to the shared checkpoint folder, for jobs that read it twice.
 
-    The checkpoint keeps the panel's series partitioning, so later per-series windows and
-    aggregates still need no shuffle, and the loading shuffles are not run a second time.
+    The loading shuffles are not run a second time, and each use reads only the columns it needs.
     """
-    ensure_checkpoint_dir(spark)
-    return panel(spark, tables_dir).checkpoint(eager=True)
+    return stored(panel(spark, tables_dir), "panel")
 
 
 def spec_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "spec_grid")
 
 
+def spec(spark: SparkSession, tables_dir: str, spec_id: int) -> DataFrame:
+    """The grid's row of one specification."""
+    return spec_grid(spark, tables_dir).where(F.col("spec_id") == spec_id)
+
+
 def registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "model_versions")
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shelfcast.session import work_dir
+
 S, L, I, D, DT, TS = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.DateType(), T.TimestampType()
 
 
@@ -77,3 +79,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table as Parquet and validate it against its declared schema."""
     df = spark.read.parquet(table_path(tables_dir, name))
     return validate_schema(df, SCHEMAS[name], name)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a new folder in the shared checkpoint folder, and read from there.
+
+    For results that a job uses more than once: they are computed once, survive lost executors, and
+    have a known size when Spark chooses how to join them.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
