@@ -178,7 +178,11 @@ def round1(x):
 
 
 def write_forecasts(forecasts: DataFrame, path: str) -> None:
-    """Store forecasts partitioned by forecast date (replacing the target's content)."""
-    (forecasts.sortWithinPartitions("date", *REQUEST_KEYS, "step")
+    """Store forecasts partitioned by forecast date (replacing the target's content).
+
+    Neighbouring dates share a task, and a large date is cut into several, so each date has few files.
+    """
+    tasks = int(forecasts.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a fixed number stays parallel for few rows
+    (forecasts.repartitionByRange(tasks, "date", *REQUEST_KEYS).sortWithinPartitions("date", *REQUEST_KEYS, "step")
      .write.mode("overwrite").partitionBy("date").parquet(path))
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import SERIES_KEYS, holiday_flag, keyed_normal, keyed_uniform, weekday0
@@ -56,6 +56,14 @@ def build_catalog(spark: SparkSession, n_skus: int = 1200, n_stores: int = 12, s
     return skus, stores
 
 
+def with_base_demand(products: DataFrame, seed: int = 42) -> DataFrame:
+    """The SKU dimension of existing products (sku_id, category): a drawn category where none is known, and a base demand."""
+    cats = F.array(*[F.lit(c) for c in CATEGORIES])
+    drawn = F.element_at(cats, (F.floor(keyed_uniform(seed, "category", "sku_id") * len(CATEGORIES)) + 1).cast("int"))
+    return products.select("sku_id", F.coalesce("category", drawn).alias("category"),
+                           _uniform(seed, "base_demand", *BASE_DEMAND_RANGE, "sku_id").alias("base_demand"))
+
+
 def pick_per_group(df: DataFrame, group: str, item: str, n: int, seed: int, purpose: str) -> DataFrame:
     """Exactly n distinct items per group (all if fewer), by a keyed draw per (group, item)."""
     draw = keyed_uniform(seed, purpose, group, item)
@@ -63,13 +71,30 @@ def pick_per_group(df: DataFrame, group: str, item: str, n: int, seed: int, purp
     return df.withColumn("pick_rank", F.row_number().over(w)).where(F.col("pick_rank") <= n)
 
 
+def distinct_places(of: Column, n: int, seed: int, purpose: str, *keys: str) -> Column:
+    """``n`` different numbers from 0 to ``of`` - 1 (all if fewer), ascending, drawn by the keys.
+
+    Each number is drawn among those left and moved past the ones already taken, so nothing is drawn twice and no
+    list of all numbers is needed.
+    """
+    def draw(taken: Column, turn: Column) -> Column:
+        among_left = F.floor(keyed_uniform(seed, purpose, *keys, turn) * (of - turn)).cast("int")
+        place = F.aggregate(taken, among_left, lambda p, t: F.when(p >= t, p + 1).otherwise(p))
+        return F.array_sort(F.concat(taken, F.array(place)))
+
+    turns = F.filter(F.sequence(F.lit(0), F.lit(n - 1)), lambda turn: turn < of)
+    return F.aggregate(turns, F.array().cast("array<int>"), draw)
+
+
 def assign_series(skus: DataFrame, stores: DataFrame, stores_per_sku: int = 3, seed: int = 42) -> DataFrame:
     """Each SKU sold at ``stores_per_sku`` stores drawn anew per SKU, with a per-pair store factor.
 
-    The store dimension is the small fixed list of stores, so it is broadcast into the pairing.
+    Only the chosen pairs are made. The list of a chain's stores is one small row that every SKU sees.
     """
-    pairs = skus.crossJoin(F.broadcast(stores.select("store_id")))
-    chosen = pick_per_group(pairs, "sku_id", "store_id", stores_per_sku, seed, "store_pick").drop("pick_rank")
+    listed = stores.agg(F.array_sort(F.collect_set("store_id")).alias("_stores"))
+    places = distinct_places(F.size("_stores"), stores_per_sku, seed, "store_pick", "sku_id")
+    chosen = skus.crossJoin(listed).withColumn("_place", F.explode(places)).withColumn(
+        "store_id", F.element_at("_stores", F.col("_place") + 1)).drop("_stores", "_place")
     return chosen.withColumn("store_factor", _uniform(seed, "store_factor", *STORE_FACTOR_RANGE, "sku_id", "store_id"))
 
 

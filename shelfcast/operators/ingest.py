@@ -55,7 +55,9 @@ def valid_rows(raw: DataFrame) -> DataFrame:
 
 
 def invalid_rows(raw: DataFrame) -> DataFrame:
-    return normalize_sales(raw).where(F.col("reject_reason").isNotNull())
+    """The rows that the load rejects, as delivered, with ``reject_reason``."""
+    reason = reject_reason(norm_key("sku_id"), norm_key("store_id"), F.col("units_sold"))
+    return raw.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
 
 
 def _latest(col: str) -> Column:

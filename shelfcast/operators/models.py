@@ -22,18 +22,21 @@ from typing import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import shelfcast
 from shelfcast.functions.columns import SERIES_KEYS, strip_ws
-from shelfcast.functions.terms import (N_TERMS, Z90, dot, fitted_slots, from_scale, term_columns)
+from shelfcast.functions.terms import (HOLIDAY_SLOT, N_TERMS, PROMO_SLOT, Z90, dot, fitted_slots, from_scale, term_columns)
+from shelfcast.sources.history_table import path_exists
 
 # The solver runs in Python workers; ship this package's functions with the task so the
 # workers need not have the package on their path.
 cloudpickle.register_pickle_by_value(shelfcast)
 
+STORED_MODEL_SCHEMA = ("sku_id string, store_id string, spec_id int, train_start date, train_end date, n_obs bigint, "
+                       "coef array<double>, sigma double")
 MODEL_COLUMNS = ["model_id", "sku_id", "store_id", "spec_id", "version", "trained_on", "train_start",
                  "train_end", "n_obs", "coef", "sigma"]
 
@@ -224,7 +227,24 @@ def fit_models(panel: DataFrame, spec_grid: DataFrame, spec_id: int = 1, cutoff=
     return fitted.select(*SERIES_KEYS, "spec_id", "train_start", "train_end", "n_obs", "coef", "sigma")
 
 
-def write_models(models: DataFrame, path: str) -> None:
+def read_models(spark: SparkSession, path: str) -> DataFrame:
+    """The models that ``write_models`` stored; none if there is no such table yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], STORED_MODEL_SCHEMA)
+    return spark.read.schema(STORED_MODEL_SCHEMA).parquet(path).select(*SERIES_KEYS, "spec_id", "train_start", "train_end", "n_obs", "coef", "sigma")
+
+
+def write_models(models: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store fitted models as a table keyed by series and spec (partitioned by spec, sorted by series)."""
     (models.repartition("spec_id", *SERIES_KEYS).sortWithinPartitions("spec_id", *SERIES_KEYS)
-     .write.mode("overwrite").partitionBy("spec_id").parquet(path))
+     .write.mode(mode).partitionBy("spec_id").parquet(path))
+
+
+def fitted_lifts(sales: DataFrame, spec: DataFrame) -> DataFrame:
+    """Per series, its days and the factors that a multiplicative ``spec`` finds for promotion and holiday days.
+
+    ``sales`` has one row for each day of each series, as a generated table or a dense panel does.
+    """
+    models = fit_from_sums(normal_equation_sums(training_rows(sales), SERIES_KEYS), spec, SERIES_KEYS)
+    return models.select(*SERIES_KEYS, F.col("n_obs").alias("days"), F.exp(F.col("coef")[PROMO_SLOT]).alias("promo_lift"),
+                         F.exp(F.col("coef")[HOLIDAY_SLOT]).alias("holiday_lift"))

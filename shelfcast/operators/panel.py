@@ -68,9 +68,9 @@ def write_panel(panel: DataFrame, path: str, n_buckets: int = 64) -> None:
     """Store the panel partitioned by a hash bucket of the series key.
 
     Readers that look up one series prune to one bucket; per-series jobs read whole buckets.
-    The panel arrives hash-partitioned by series from its window, so each write task fills
-    its share of every bucket without another shuffle (no bucket is written by one task).
+    Neighbouring buckets share a task, and a large bucket is cut into several, so each bucket has few files.
     """
-    (panel.withColumn("series_bucket", series_bucket(n_buckets))
+    tasks = int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (panel.withColumn("series_bucket", series_bucket(n_buckets)).repartitionByRange(tasks, "series_bucket", *SERIES_KEYS)
      .sortWithinPartitions("series_bucket", *SERIES_KEYS, "date")
      .write.mode("overwrite").partitionBy("series_bucket").parquet(path))

@@ -17,6 +17,7 @@ from shelfcast.sources.tables import MODEL_VERSIONS
 from shelfcast.operators.models import (MODEL_COLUMNS, fit_from_sums, latest_usable_models, normal_equation_sums,
                                         training_rows)
 
+METRICS_SCHEMA = "series_key string, metrics_json string, recorded_at timestamp"
 DEFAULT_SPEC = 1
 RETRAIN_EVERY_DAYS = 7
 
@@ -111,10 +112,17 @@ def append_new_records(existing: DataFrame, records: DataFrame) -> DataFrame:
     return records.join(existing.select("series_key", "recorded_at"), ["series_key", "recorded_at"], "left_anti")
 
 
+def read_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
+    """The stored metrics records; none when the folder does not exist yet."""
+    if not path_exists(spark, metrics_path):
+        return spark.createDataFrame([], METRICS_SCHEMA)
+    return spark.read.schema(METRICS_SCHEMA).parquet(metrics_path)
+
+
 def publish_into(spark: SparkSession, backtest: DataFrame, metrics_path: str, run_at: str) -> None:
     """Append this run's records to the metrics table; a rerun with the same run_at adds nothing."""
     ensure_checkpoint_dir(spark)
-    existing = spark.read.schema("series_key string, metrics_json string, recorded_at timestamp").parquet(metrics_path)
+    existing = read_metrics(spark, metrics_path)
     new = append_new_records(existing, publish_records(backtest, run_at)).checkpoint()
     if not new.isEmpty():
         new.write.mode("append").parquet(metrics_path)

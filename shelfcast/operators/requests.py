@@ -6,7 +6,7 @@ ones with equal (sku_id, store_id, horizon_days) collapse into one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import is_blank, norm_key, series_key
@@ -29,13 +29,18 @@ def label_requests(raw: DataFrame, default_horizon: int = DEFAULT_HORIZON) -> Da
         F.coalesce(F.col("horizon_days"), F.lit(default_horizon)).cast("int").alias("horizon_days"),
         "requested_at",
     )
-    reason = (F.when(is_blank(F.col("sku_id")) | is_blank(F.col("store_id")), F.lit(REASON_MISSING_KEY))
-              .when(F.col("horizon_days") < 1, F.lit(REASON_BAD_HORIZON)))
-    return df.withColumn("reject_reason", reason)
+    return df.withColumn("reject_reason", reject_reason(F.col("sku_id"), F.col("store_id"), F.col("horizon_days")))
+
+
+def reject_reason(sku: Column, store: Column, horizon: Column) -> Column:
+    """First reason that applies to a request with trimmed ids, else null; a null horizon is the default and no reason."""
+    return F.when(is_blank(sku) | is_blank(store), F.lit(REASON_MISSING_KEY)).when(horizon < 1, F.lit(REASON_BAD_HORIZON))
 
 
 def rejected_requests(raw: DataFrame) -> DataFrame:
-    return label_requests(raw).where(F.col("reject_reason").isNotNull()).select("request_id", "reject_reason")
+    """The requests that are rejected, as delivered, with ``reject_reason``."""
+    reason = reject_reason(norm_key("sku_id"), norm_key("store_id"), F.col("horizon_days"))
+    return raw.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
 
 
 def normalize_requests(raw: DataFrame, default_horizon: int = DEFAULT_HORIZON) -> DataFrame:
@@ -67,6 +72,6 @@ def latest_metrics(fit_metrics: DataFrame) -> DataFrame:
 
 
 def write_request_batch(raw: DataFrame, accepted_path: str, rejected_path: str) -> None:
-    """Store a batch's accepted requests and, in a side table, its rejected request ids with reasons."""
+    """Store a batch's accepted requests and, in a side table, its rejected requests with reasons."""
     normalize_requests(raw).write.mode("overwrite").parquet(accepted_path)
     rejected_requests(raw).write.mode("overwrite").parquet(rejected_path)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import SERIES_KEYS, to_units
 from shelfcast.operators import evaluate as ev
 from shelfcast.operators.forecast import decompose
-from shelfcast.operators.models import fit_models as fit, usable_models, with_mode
+from shelfcast.operators.models import fit_models as fit, read_models, usable_models, with_mode, write_models
 from shelfcast.plans import common
 from shelfcast.plans.features import PANEL_PREFIX
 from shelfcast.plans.forecasting import fitted_values
+from shelfcast.session import work_dir
 
 SEASONAL_NAIVE_FORECAST_SQL = PANEL_PREFIX + """,
 ends AS (SELECT sku_id, store_id, max(date) AS cutoff FROM dense_panel GROUP BY ALL),
@@ -26,8 +27,10 @@ WHERE n = 7 AND offs = s.step - 7 * ceil(s.step / 7.0)"""
 
 
 def fit_models(spark: SparkSession, tables_dir: str, spec_id: int = 1, cutoff: str | None = None) -> DataFrame:
-    """One fitted model per series (spec 1, all panel days by default)."""
-    return fit(common.panel(spark, tables_dir), common.spec_grid(spark, tables_dir), spec_id=spec_id, cutoff=cutoff)
+    """One fitted model per series (spec 1, all panel days by default), written as a table and read back."""
+    path = f"{work_dir(spark, 'fit_models')}/models"
+    write_models(fit(common.panel(spark, tables_dir), common.spec_grid(spark, tables_dir), spec_id=spec_id, cutoff=cutoff), path)
+    return read_models(spark, path)
 
 
 def _backtest(spark: SparkSession, tables_dir: str, spec_ids: list[int] | None) -> DataFrame:

@@ -14,13 +14,13 @@ from shelfcast.operators.catalog import clean_catalog, with_category
 from shelfcast.operators.inventory import coefficient_drift, coverage_by_category, model_inventory as inventory
 from shelfcast.operators.inventory import staleness
 from shelfcast.operators.models import MODEL_COLUMNS, add_prediction, latest_usable_models
-from shelfcast.operators.requests import label_requests
+from shelfcast.operators.requests import label_requests, rejected_requests, write_request_batch
 from shelfcast.plans import common
 from shelfcast.plans.reports import CLEAN_CATALOG_CTE
 from shelfcast.plans.sales import CLEAN_SALES_CTE, DENSE_PANEL_CTE
 from shelfcast.session import work_dir
 from shelfcast.sources import sales_csv
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import read_table, stored
 
 AS_OF = "2026-01-01"
 
@@ -76,6 +76,14 @@ accepted_requests AS (
   GROUP BY sku_id, store_id, horizon_days
 )"""
 
+FORECAST_REQUEST_REJECTIONS_SQL = r"""
+WITH n AS (
+  SELECT *, regexp_replace(sku_id, '^\s+|\s+$', '', 'g') AS s, regexp_replace(store_id, '^\s+|\s+$', '', 'g') AS st FROM forecast_requests
+), r AS (
+  SELECT *, CASE WHEN s IS NULL OR s = '' OR st IS NULL OR st = '' THEN 'missing_key' WHEN horizon_days < 1 THEN 'bad_horizon' END AS reason FROM n
+)
+SELECT request_id, sku_id, store_id, horizon_days, requested_at, reason FROM r WHERE reason IS NOT NULL"""
+
 NORMALIZE_REQUESTS_SQL = f"WITH {REQUESTS_CTE}\nSELECT * FROM accepted_requests"
 
 MODEL_COEFFICIENT_DRIFT_SQL = f"""WITH {LATEST_MODELS_CTE},
@@ -270,8 +278,16 @@ def parse_fit_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted forecast requests, identical ones collapsed."""
-    return common.accepted_requests(spark, tables_dir)
+    """Accepted forecast requests, identical ones collapsed; these and the rejected ones are written side by side."""
+    root = work_dir(spark, "normalize_requests")
+    write_request_batch(read_table(spark, tables_dir, "forecast_requests"), f"{root}/accepted", f"{root}/rejected")
+    return spark.read.schema(common.accepted_requests(spark, tables_dir).schema).parquet(f"{root}/accepted")
+
+
+def forecast_request_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rejected forecast requests, as delivered, with the reason; written as a table and read back."""
+    rejected = rejected_requests(read_table(spark, tables_dir, "forecast_requests"))
+    return stored(rejected.withColumnRenamed("reject_reason", "reason"), "forecast_request_rejections")
 
 
 def fallback_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,14 +296,20 @@ def fallback_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every accepted request answered by its model or by the fallback."""
+    """Every accepted request answered by its model or by the fallback, written as a table by date and read back."""
+    path, answers = f"{work_dir(spark, 'forecast_batch')}/forecasts", _answers(spark, tables_dir)
+    fc.write_forecasts(answers, path)
+    return spark.read.schema(answers.schema).parquet(path).select(*answers.columns)
+
+
+def _answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.forecast_batch(common.accepted_requests(spark, tables_dir), common.current_models(spark, tables_dir),
                              common.metrics(spark, tables_dir), as_of=AS_OF)
 
 
 def forecast_response_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One response document per request."""
-    return fc.response_documents(forecast_batch(spark, tables_dir))
+    return fc.response_documents(_answers(spark, tables_dir))
 
 
 def decompose_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import norm_key, utc_date
-from shelfcast.operators.ingest import HISTORY_COLUMNS, quarantine_report
-from shelfcast.operators.panel import PANEL_COLUMNS
+from shelfcast.operators.ingest import invalid_rows, quarantine_report
+from shelfcast.operators.panel import PANEL_COLUMNS, write_panel
 from shelfcast.plans import common
+from shelfcast.session import work_dir
+from shelfcast.sources import history_table
+from shelfcast.sources.tables import stored
 
 # Clean history in SQL: normalise, drop invalid rows, keep the rows of the latest delivery
 # per key and take the largest value of each column among them.
@@ -95,6 +98,15 @@ dense_panel AS (
 
 DENSE_SALES_PANEL_SQL = f"WITH {CLEAN_SALES_CTE},\n{DENSE_PANEL_CTE}\nSELECT * FROM dense_panel"
 
+HISTORY_QUARANTINE_ROWS_SQL = r"""
+WITH n AS (
+  SELECT *, regexp_replace(sku_id, '^\s+|\s+$', '', 'g') AS s, regexp_replace(store_id, '^\s+|\s+$', '', 'g') AS st FROM daily_sales
+)
+SELECT date, sku_id, store_id, category, units_sold, is_promotion, is_holiday, unit_price, loaded_at,
+       CASE WHEN s IS NULL OR s = '' OR st IS NULL OR st = '' THEN 'missing_key'
+            WHEN units_sold IS NULL THEN 'missing_units' ELSE 'negative_units' END AS reason
+FROM n WHERE s IS NULL OR s = '' OR st IS NULL OR st = '' OR units_sold IS NULL OR units_sold < 0"""
+
 LATE_ARRIVAL_REPORT_SQL = r"""
 WITH n AS (
   SELECT upper(regexp_replace(store_id, '^\s+|\s+$', '', 'g')) AS store_id,
@@ -111,8 +123,19 @@ FROM b GROUP BY store_id, band"""
 
 
 def ingest_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean sales history: one row per SKU, store and day, latest delivery winning."""
-    return common.clean_history(spark, tables_dir).select(*HISTORY_COLUMNS)
+    """Clean sales history: one row per SKU, store and day, latest delivery winning.
+
+    The history and the rejected rows are written as tables side by side; the history is read back.
+    """
+    root = work_dir(spark, "ingest_daily_sales")
+    history_table.load_sales(common.raw_sales(spark, tables_dir), f"{root}/history", f"{root}/quarantine")
+    return history_table.read_load(spark, f"{root}/history")
+
+
+def history_quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw rows that the load rejects, as delivered, with the reason; written as a table and read back."""
+    rejected = invalid_rows(common.raw_sales(spark, tables_dir)).withColumnRenamed("reject_reason", "reason")
+    return stored(rejected, "history_quarantine")
 
 
 def sales_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,8 +144,11 @@ def sales_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dense_sales_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The gap-filled daily panel of every series."""
-    return common.panel(spark, tables_dir).select(*PANEL_COLUMNS)
+    """The gap-filled daily panel of every series, written as a table by buckets of series and read back."""
+    path = f"{work_dir(spark, 'dense_sales_panel')}/panel"
+    panel = common.panel(spark, tables_dir).select(*PANEL_COLUMNS)
+    write_panel(panel, path)
+    return spark.read.schema(panel.schema).parquet(path).select(*PANEL_COLUMNS)
 
 
 LATENESS_BANDS = (("0-1", 1), ("2-7", 7), ("8-30", 30))

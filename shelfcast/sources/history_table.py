@@ -57,6 +57,11 @@ def read_history(spark: SparkSession, path: str, months: list[str] | None = None
     return latest_delivery(stored).select(*HISTORY_COLUMNS)
 
 
+def read_load(spark: SparkSession, path: str) -> DataFrame:
+    """The history of a table that holds a single full load, whose rows need no resolving."""
+    return spark.read.schema(_HISTORY_SCHEMA + f", {WINDOW_COLUMN} string, {PARTITION_COLUMN} string").parquet(path).select(*HISTORY_COLUMNS)
+
+
 def load_sales(raw: DataFrame, history_path: str, quarantine_path: str) -> None:
     """Full load: clean history table plus the quarantined rows with their reason."""
     write_history(ingest_sales(raw), history_path)
