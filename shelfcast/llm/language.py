@@ -26,10 +26,11 @@ SAMPLE_PER_LANGUAGE = 1000
 CENTROIDS = 3
 #: Share of a language's training texts that lie beyond its reach.
 REJECTED_SHARE = 0.005
-#: Texts that are counted at a time.
+#: Texts and characters that are counted at a time.
 BLOCK_TEXTS = 128
+BLOCK_CHARS = 1_000_000
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+WORDLIKE = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,11 @@ class LanguageModel:
     reach: np.ndarray      # of each language, the cosine below which a text is rejected
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether any character is a letter; fractions and numbers in circles, say, are none."""
+    return text is not None and any(found.group().isalpha() for found in WORDLIKE.finditer(text))
+
+
 def ngram_counts(texts: list[str]) -> np.ndarray:
     """Counts of hashed 2- and 3-grams of bytes; runs of anything but letters count as one space."""
     raw = [b" " + text.lower().encode("utf-8", "replace") + b" " for text in texts]
@@ -81,15 +87,26 @@ def _cluster(vectors: np.ndarray, n: int, rounds: int = 12) -> np.ndarray:
 
 
 def _blocks(texts: list[str]) -> Iterator[np.ndarray]:
-    for start in range(0, len(texts), BLOCK_TEXTS):
-        yield ngram_counts(texts[start:start + BLOCK_TEXTS])
+    """The counts of the texts in turn, a matrix for each block of limited text; one very long text is counted in parts."""
+    start = held = 0
+    for i, text in enumerate(texts):
+        if i > start and (held + len(text) > BLOCK_CHARS or i - start == BLOCK_TEXTS):
+            yield ngram_counts(texts[start:i])
+            start, held = i, 0
+        held += len(text)
+        if len(text) > BLOCK_CHARS:
+            yield sum(ngram_counts([text[at:at + BLOCK_CHARS]]) for at in range(0, len(text), BLOCK_CHARS))
+            start, held = i + 1, 0
+    if start < len(texts):
+        yield ngram_counts(texts[start:])
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                   per_language: int = SAMPLE_PER_LANGUAGE, n_centroids: int = CENTROIDS) -> LanguageModel:
     """Learns from at most ``per_language`` different texts of each language, those with the least hash.
 
-    Rows without a letter or a language are left out. Raises ValueError if no row is left.
+    Rows without a letter or a language are left out; repeated texts of a language count once. If no row is left, the
+    model knows no language and calls every text ``und``.
     """
     usable = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("draw"))
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -115,7 +132,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
 
     found = counted.groupBy("lang").applyInPandas(presence, "n long, df binary").collect()
     if not found:
-        raise ValueError("no row has both a language and a letter")
+        return LanguageModel([], np.empty(0, int), np.empty((0, BUCKETS), np.float32), np.ones(BUCKETS, np.float32), np.empty(0))
     df = sum(np.frombuffer(row["df"], np.int64) for row in found)
     weights = np.log((1 + sum(row["n"] for row in found)) / (1 + df)).astype(np.float32) + 0.1
 
@@ -138,14 +155,16 @@ def identify(model: LanguageModel, text: Column) -> Column:
     """
     @F.pandas_udf("lang string, score double, rejected boolean")
     def nearest(texts: pd.Series) -> pd.DataFrame:
-        known = texts.map(lambda t: t is not None and LETTER.search(t) is not None).to_numpy(bool)
+        known = texts.map(has_letter).to_numpy(bool) & bool(model.languages)
         best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
         places = np.flatnonzero(known)
-        for start in range(0, len(places), BLOCK_TEXTS):
-            at = places[start:start + BLOCK_TEXTS]
-            cosines = _vectors(ngram_counts(texts.iloc[at].tolist()), model.weights) @ model.centroids.T
+        start = 0
+        for counts in _blocks(texts.iloc[places].tolist()):
+            at = places[start:start + len(counts)]
+            cosines = _vectors(counts, model.weights) @ model.centroids.T
             best[at], score[at] = model.owner[cosines.argmax(axis=1)], np.clip(cosines.max(axis=1), 0, 1)
-        return pd.DataFrame({"lang": np.where(known, np.array(model.languages, object)[best], UNKNOWN), "score": score,
-                             "rejected": ~known | (score < model.reach[best])})
+            start += len(counts)
+        return pd.DataFrame({"lang": np.where(known, np.array([*model.languages, UNKNOWN], object)[best], UNKNOWN), "score": score,
+                             "rejected": ~known | (score < np.append(model.reach, 0)[best])})
 
     return nearest(text)

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import os
-import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import (jaccard, language, manifest, mixing, packing, phrases, pieces, quality, repeats, rules, sharding,
+from shelfcast.llm import (jaccard, language, mixing, packing, phrases, pieces, quality, repeats, rules, sharding,
                            vectors, warc)
 from shelfcast.llm.tables import documents, stored
 from shelfcast.session import work_dir
@@ -103,15 +102,3 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     taken = mixing.mix(placed).groupBy("number", "at").agg(F.sum("words").alias("taken"), F.count("*").alias("parts"))
     return placed.join(taken, ["number", "at"], "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), F.coalesce("parts", F.lit(0)).alias("parts"), "source")
-
-
-def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A manifest of all documents by language, checked against a copy whose texts partly lost their capitals."""
-    docs, columns = documents(spark, tables_dir), ("doc_id", "source", "lang", "n_chars", "text")
-    changed = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 0
-    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    hashes = docs.select("doc_id", "lang", manifest.digest(*columns).alias("leaf"),
-                         F.when(changed, manifest.digest(*columns, replaced={"text": lower})).alias("changed"))
-    found = stored(hashes.select("doc_id", "lang", "leaf", F.coalesce("changed", "leaf").alias("found")), "manifest-hashes")
-    return manifest.prove(found, tree="lang", order="doc_id").select(
-        "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified", "lang")

@@ -153,8 +153,19 @@ def proofs(rows: list[tuple]) -> list[tuple]:
     return sorted(found)
 
 
+def proved(docs) -> list[tuple]:
+    """The manifest's proofs where every third text lost its capitals after the manifest was made."""
+    columns = ("doc_id", "source", "lang", "n_chars", "text")
+    lower = F.translate("text", "".join(map(chr, range(65, 91))), "".join(map(chr, range(97, 123))))
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    hashes = docs.select("doc_id", "lang", F.lit("taken").alias("root"), manifest.digest(*columns).alias("leaf"),
+                         manifest.digest(*columns, replaced={"text": F.when(changed, lower).otherwise(F.col("text"))}).alias("found"))
+    found = manifest.prove(hashes, tree="lang", order="doc_id")
+    return sorted(map(tuple, found.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified").collect()))
+
+
 @pytest.mark.parametrize("kind", ["corpus", "one language", "one row", "many languages"])
-def test_proofs_match_trees_built_by_hand(spark, scratch, kind):
+def test_proofs_match_trees_built_by_hand(spark, kind):
     rows = corpus(n=150)
     if kind == "one language":
         rows = [(*r[:2], "en", *r[3:]) for r in rows]
@@ -162,13 +173,21 @@ def test_proofs_match_trees_built_by_hand(spark, scratch, kind):
         rows = rows[:1]
     elif kind == "many languages":
         rows = [(*r[:2], f"l{i % 11}" if i < 100 else f"m{i}", *r[3:]) for i, r in enumerate(rows)]
-    tables = f"{scratch}/proofs-{kind.replace(' ', '-')}"
-    spark.createDataFrame(rows, DOCS).write.mode("overwrite").parquet(f"{tables}/documents.parquet")
-    assert sorted(tuple(r)[:7] for r in queries.document_proofs(spark, tables).collect()) == proofs(rows)
+    assert proved(spark.createDataFrame(rows, DOCS)) == proofs(rows)
 
 
 def test_empty_tables_of_documents(spark, scratch):
     tables = f"{scratch}/no-documents"
     spark.createDataFrame([], DOCS).write.mode("overwrite").parquet(f"{tables}/documents.parquet")
-    for query in (queries.document_collocations, queries.mixed_documents, queries.document_proofs):
+    for query in (queries.document_collocations, queries.mixed_documents, queries.document_languages):
         assert query(spark, tables).count() == 0
+    assert proved(spark.createDataFrame([], DOCS)) == []
+
+
+def test_languages_of_texts_without_letters(spark, scratch):
+    texts = ["the cat sat on the mat and then it slept"] * 5 + ["½ ² ①", "12 !", "", None, "É"]
+    tables = f"{scratch}/letters"
+    spark.createDataFrame([(i, t, "en" if i < 5 else None, None, 0, *["taken"] * 3) for i, t in enumerate(texts)], DOCS).write.parquet(f"{tables}/documents.parquet")
+    found = {r.doc_id: r for r in queries.document_languages(spark, tables).collect()}
+    assert [found[i].lang_pred for i in range(10)] == ["en"] * 5 + ["und"] * 4 + ["en"]
+    assert all(r.held_out == (zlib.crc32(str(i).encode()) % 3 == 1) and 0 <= r.score <= 1 for i, r in found.items())
