@@ -36,6 +36,8 @@ CLASS_GROWTH = 1.5
 SKETCH_BITS = 8192
 #: Sets of an inverted list that are compared at a time.
 LIST_BLOCK = 2000
+#: Bytes of text whose shingles are made at a time; each takes some 40 times its size in memory.
+SHINGLE_BYTES = 1_000_000
 #: Compressed bytes of text that are compared at a time.
 CHECK_BYTES = 1_000_000
 LOWER = np.arange(256, dtype=np.uint8)
@@ -156,7 +158,7 @@ def build_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SHINGLE_BYTES):
             of, hashes = shingles(_bodies(batch.column("text")), width)
             size = np.bincount(of, minlength=len(batch))
             sums = np.zeros(len(batch), U)
@@ -303,7 +305,7 @@ def set_texts(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """The compressed text of one document for each wanted set_id."""
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, seen = zstandard.ZstdCompressor(level=1), set()
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SHINGLE_BYTES):
             bodies = _bodies(batch.column("text"))
             of, hashes = shingles(bodies, width)
             sums = np.zeros(len(bodies), U)
@@ -368,6 +370,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
 
 def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80, text_col: str = "text") -> DataFrame:
     """The first document of each group of ``similar_groups``, with all columns; repeated rows are one group."""
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "jaccard-numbered")
-    groups = similar_groups(numbered, width, percent, "_row", text_col)
-    return numbered.join(groups.where("component_id <> _row").select("_row"), "_row", "left_anti").select(docs.columns)
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*columns).alias("doc")), "jaccard-numbered")
+    groups = similar_groups(numbered.select("row", F.col("doc")[text_col].alias("text")), width, percent, "row", "text")
+    return numbered.join(groups.where("component_id <> row").select("row"), "row", "left_anti").select("doc.*")
