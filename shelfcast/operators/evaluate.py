@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import SERIES_KEYS, to_units
-from shelfcast.sources.tables import stored
 from shelfcast.operators.models import add_prediction, fit_from_sums, normal_equation_sums, spec_modes
+from shelfcast.operators.profiles import exact_percentile
+from shelfcast.sources.tables import stored
 
 BACKTEST_HORIZON = 28
 BACKTEST_STEP = 28
@@ -118,11 +119,12 @@ def tune(backtest: DataFrame) -> DataFrame:
 
 def summary(backtest: DataFrame) -> DataFrame:
     """Accuracy and coverage per (spec, fold) across series; the median is the ceil(n/2)-th value."""
-    return backtest.groupBy("spec_id", "fold").agg(
-        F.count(F.lit(1)).alias("series"), F.count("mape").alias("scored_series"),
-        F.avg("mape").alias("mean_mape"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY mape)").alias("median_mape"),
+    means = backtest.groupBy("spec_id", "fold").agg(
+        F.count(F.lit(1)).alias("series"), F.count("mape").alias("scored_series"), F.avg("mape").alias("mean_mape"),
         F.avg("coverage").alias("mean_coverage"))
+    median = exact_percentile(backtest, ["spec_id", "fold"], "mape", 0.5, "median_mape")
+    return means.join(median, ["spec_id", "fold"], "left").select(
+        "spec_id", "fold", "series", "scored_series", "mean_mape", "median_mape", "mean_coverage")
 
 
 def interval_coverage(scored: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from shelfcast.functions.columns import SERIES_KEYS, holiday_flag, safe_div, to_
 from shelfcast.operators.evaluate import (BACKTEST_FOLDS, BACKTEST_HORIZON, BACKTEST_STEP, fold_scored_rows, mape_expr,
                                           seasonal_naive)
 from shelfcast.operators.models import add_prediction, fit_from_sums, normal_equation_sums, with_mode
+from shelfcast.operators.profiles import exact_percentile
 
 STOCK_LEVELS = (50, 60, 70, 80, 90, 95, 99)
 STOCKOUT_TARGET = 0.06
@@ -100,9 +101,9 @@ def group_totals(panel: DataFrame, members: DataFrame) -> DataFrame:
         F.sum("units_sold").alias("units_sold"), F.avg(F.coalesce("is_promotion", F.lit(0))).alias("is_promotion")).withColumn("is_holiday", holiday_flag("date"))
 
 
-def fit_groups(totals: DataFrame, spec_grid: DataFrame, group: list[str]) -> DataFrame:
-    """One model for each group of daily totals and each specification of the grid."""
-    return fit_from_sums(normal_equation_sums(totals, group), spec_grid, group)
+def fit_groups(days: DataFrame, spec_grid: DataFrame, group: list[str], framed: bool = False) -> DataFrame:
+    """One model for each group of days and each specification of the grid; ``framed`` days carry their training span."""
+    return fit_from_sums(normal_equation_sums(days, group, framed), spec_grid, group)
 
 
 def next_days(models: DataFrame, after: DataFrame, horizon: int = BACKTEST_HORIZON) -> DataFrame:
@@ -124,3 +125,40 @@ def reconciled(series: DataFrame, totals: DataFrame) -> DataFrame:
     joined = rows.join(totals.select(*group, F.col("yhat").alias("total")), group, "left").withColumn("total", F.coalesce("total", "together"))
     share = F.coalesce(safe_div(F.col("base"), F.nullif(F.col("together"), F.lit(0.0))), 1 / F.col("members"))
     return joined.select(*SERIES_KEYS, "category", "date", "base", "total", (share * F.col("total")).alias("reconciled"))
+
+
+def error_factors(scored: DataFrame, share: float = 0.9, least_sigma: float = 1e-6) -> DataFrame:
+    """Per week ahead, the number of sigmas that ``share`` of the scored days' errors stay within (lead_week, factor)."""
+    errors = scored.where(F.col("sigma") >= least_sigma).select(
+        F.ceil(F.col("step") / 7).cast("int").alias("lead_week"), (F.abs(F.col("units_sold") - F.col("yhat")) / F.col("sigma")).alias("error"))
+    return exact_percentile(errors, ["lead_week"], "error", share, "factor")
+
+
+def calibrated_bounds(models: DataFrame, factors: DataFrame, horizon: int = BACKTEST_HORIZON) -> DataFrame:
+    """The models' next days with bounds as wide as past errors were in the same week ahead; nothing is below 0."""
+    days = models.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn("date", F.date_add("train_end", F.col("step")))
+    rows = add_prediction(days.withColumns({"promo": F.lit(0), "holiday": holiday_flag("date"), "lead_week": F.ceil(F.col("step") / 7).cast("int")}), promo="promo", holiday="holiday")
+    joined, half = rows.join(factors, "lead_week", "left"), F.col("factor") * F.col("sigma")
+    floor = lambda x: F.when(x.isNotNull(), F.greatest(F.lit(0.0), x))
+    return joined.select(*SERIES_KEYS, "step", "date", "lead_week", "factor", floor(F.col("yhat")).alias("yhat"),
+                         floor(F.col("yhat") - half).alias("lower"), floor(F.col("yhat") + half).alias("upper"))
+
+
+def fit_without_stockouts(panel: DataFrame, runs: DataFrame, spec: DataFrame) -> DataFrame:
+    """Two models of each series over the same span: of all its days, and (``corrected``) without its stockout days."""
+    lost = runs.select(*SERIES_KEYS, F.explode(F.sequence("first_day", "last_day")).alias("date"), F.lit(True).alias("lost"))
+    w = Window.partitionBy(*SERIES_KEYS)
+    days = panel.select(*SERIES_KEYS, "date", "units_sold", "is_promotion", "is_holiday", F.min("date").over(w).alias("train_start"), F.max("date").over(w).alias("train_end"))
+    uses = F.when(F.col("lost"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    return fit_groups(days.join(lost, SERIES_KEYS + ["date"], "left").withColumn("corrected", F.explode(uses)), spec, [*SERIES_KEYS, "corrected"], framed=True)
+
+
+def stockout_corrected(models: DataFrame, runs: DataFrame, horizon: int = BACKTEST_HORIZON) -> DataFrame:
+    """Forecasts as sold and as they would be had stock never run out, from the models of ``fit_without_stockouts``."""
+    days = models.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn("date", F.date_add("train_end", F.col("step")))
+    rows = add_prediction(days.withColumns({"promo": F.lit(0), "holiday": holiday_flag("date")}), promo="promo", holiday="holiday")
+    of = lambda corrected: F.max(F.when(F.col("corrected") == corrected, F.greatest(F.lit(0.0), F.col("yhat"))))
+    both = rows.groupBy(*SERIES_KEYS, "step", "date").agg(of(False).alias("as_sold"), of(True).alias("corrected")).where("as_sold is not null")
+    lost = runs.groupBy(*SERIES_KEYS).agg(F.sum("days").alias("stockout_days"))
+    joined = both.join(lost, SERIES_KEYS, "left").withColumn("stockout_days", F.coalesce("stockout_days", F.lit(0)))
+    return joined.select(*SERIES_KEYS, "step", "date", "stockout_days", "as_sold", F.when(F.col("stockout_days") == 0, F.col("as_sold")).otherwise(F.col("corrected")).alias("corrected"))

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from shelfcast.functions.columns import SERIES_KEYS, series_key
 from shelfcast.session import ensure_checkpoint_dir
 from shelfcast.sources.history_table import path_exists
-from shelfcast.sources.tables import MODEL_VERSIONS
+from shelfcast.sources.tables import MODEL_VERSIONS, stored
 from shelfcast.operators.models import (MODEL_COLUMNS, fit_from_sums, latest_usable_models, normal_equation_sums,
                                         training_rows)
 
@@ -61,7 +61,7 @@ def retrain(spark: SparkSession, panel: DataFrame, registry: DataFrame, spec_gri
     train = training_rows(panel, cutoff).join(due.select(*SERIES_KEYS), SERIES_KEYS, "left_semi")
     sums = normal_equation_sums(train, SERIES_KEYS)
     fitted = fit_from_sums(sums, spec_grid, SERIES_KEYS, spec_choice=due).join(due, SERIES_KEYS + ["spec_id"])
-    new = fitted.withColumn("trained_on", F.lit(as_of).cast("date"))
+    new = stored(fitted.withColumn("trained_on", F.lit(as_of).cast("date")), "retrained")  # numbered and joined: fit once
     start = registry.agg(F.coalesce(F.max("model_id"), F.lit(0)).alias("max_id"))
     new = _number_rows(spark, new, SERIES_KEYS, start)
     return new.select(*MODEL_COLUMNS)

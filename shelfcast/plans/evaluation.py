@@ -13,6 +13,7 @@ from shelfcast.plans import common
 from shelfcast.plans.features import PANEL_PREFIX
 from shelfcast.plans.forecasting import fitted_values
 from shelfcast.session import work_dir
+from shelfcast.sources.tables import stored
 
 SEASONAL_NAIVE_FORECAST_SQL = PANEL_PREFIX + """,
 ends AS (SELECT sku_id, store_id, max(date) AS cutoff FROM dense_panel GROUP BY ALL),
@@ -52,7 +53,7 @@ def tune_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backtest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy and coverage per spec and fold across series."""
-    return ev.summary(_backtest(spark, tables_dir, None))
+    return ev.summary(stored(_backtest(spark, tables_dir, None), "backtest"))
 
 
 def interval_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import norm_key
 from shelfcast.operators import evaluate as ev
 from shelfcast.operators import forecast as fc
 from shelfcast.operators import generate as gen
@@ -21,7 +22,7 @@ from shelfcast.plans.features import promo_plan
 from shelfcast.plans.sales import clean_sales_cte
 from shelfcast.session import work_dir
 from shelfcast.sources import history_table, sales_csv
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import read_table, stored
 
 KNOWN_AT = "2025-12-01 00:00:00"
 MERGE_SINCE = "2025-12-01 00:00:00"
@@ -94,20 +95,38 @@ def forecast_with_promo_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
         "upper_ci", "mape_historical")
 
 
-def generate_synthetic_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A synthetic sales table with the series and spans of the clean history and known effects."""
-    return gen.generate_like(common.clean_history(spark, tables_dir))
+def generate_synthetic_sales(spark: SparkSession, tables_dir: str, n_skus: int | None = None, stores_per_sku: int = 3,
+                             start: str = "2024-01-01", end: str = "2025-12-31") -> DataFrame:
+    """A synthetic sales table with known effects.
+
+    By default it has the series and spans of the clean history. With ``n_skus`` it has any size: that many new SKUs, each
+    sold daily at ``stores_per_sku`` of the chain's stores.
+    """
+    if n_skus is None:
+        return gen.generate_like(common.clean_history(spark, tables_dir))
+    skus, _ = gen.build_catalog(spark, n_skus=n_skus)
+    stores = read_table(spark, tables_dir, "store_master").select(norm_key("store_id").alias("store_id"))
+    return gen.generate_sales(gen.assign_series(skus, stores, stores_per_sku), start, end)
 
 
 def build_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """SKU dimension for the generator: category (catalog first) and base demand per SKU."""
-    params = gen.calibrated_series(common.clean_history(spark, tables_dir))
+    """The dimensions that the generator samples from, SKUs and stores below each other (``dimension`` tells which).
+
+    A SKU has its category (the catalog's first), its base demand and the number of stores that sell it; a store has its
+    demand relative to that of its SKUs elsewhere, and the number of SKUs it sells.
+    """
+    params = stored(gen.calibrated_series(common.clean_history(spark, tables_dir)), "catalog_series")
     per_sku = params.groupBy("sku_id").agg(F.max("category").alias("sales_category"),
                                            F.first("base_demand").alias("base_demand"),
                                            F.count(F.lit(1)).alias("stores"))
     cat = clean_catalog(read_table(spark, tables_dir, "product_catalog")).select("sku_id", "category")
     j = per_sku.join(cat, "sku_id", "left")
-    return j.select("sku_id", F.coalesce("category", "sales_category").alias("category"), "base_demand", "stores")
+    skus = j.select(F.lit("sku").alias("dimension"), "sku_id", F.lit(None).cast("string").alias("store_id"),
+                    F.coalesce("category", "sales_category").alias("category"), "base_demand", F.col("stores").alias("series"))
+    stores = params.groupBy("store_id").agg(F.avg("store_factor").alias("base_demand"), F.count("*").alias("series")).select(
+        F.lit("store").alias("dimension"), F.lit(None).cast("string").alias("sku_id"), "store_id", F.lit(None).cast("string").alias("category"),
+        "base_demand", "series")
+    return skus.unionByName(stores)
 
 
 def sample_series(spark: SparkSession, tables_dir: str, n_skus: int = 50, stores_per_sku: int = 3) -> DataFrame:

@@ -9,7 +9,10 @@ and a batch that was cut short is replayed with the same id and the same rows.
 * ``upsert_history`` adds every batch to the history table (``sources.history_table``) and quarantines its
   invalid rows, both under the batch id, so replaying a batch replaces only what the batch itself wrote.
 * ``store_daily_totals`` does the same with a history table of its own, then stores the new totals of the
-  (store, date) pairs that the batch touched, again under the batch id; the latest batch counts.
+  (store, date) pairs that the batch touched, again under the batch id; the totals written last count.
+
+A batch id holds the id that Spark gave the stream, so a stream that starts anew with another checkpoint adds to what
+earlier ones stored.
 """
 
 from __future__ import annotations
@@ -24,7 +27,13 @@ from shelfcast.sources import history_table
 from shelfcast.sources.tables import DAILY_SALES
 
 LATE_AFTER_DAYS = 7
-TOTALS_SCHEMA = "store_id string, date date, units bigint, skus bigint, batch bigint"
+TOTALS_SCHEMA = "store_id string, date date, units bigint, skus bigint, written_at timestamp"
+
+
+def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name for a batch that no other stream's batch has, and that a replay of the batch has again."""
+    about = spark.read.text(f"{checkpoint.rstrip('/')}/metadata").select(F.get_json_object("value", "$.id")).first()
+    return f"batch-{about[0]}-{batch_id}"
 
 
 def stream_parquet(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -67,7 +76,7 @@ def upsert_history(feed: DataFrame, history_path: str, quarantine_path: str, che
     """Keep the clean history table current as batches of the feed arrive."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        history_table.merge_window(batch, history_path, quarantine_path, f"batch-{batch_id}")
+        history_table.merge_window(batch, history_path, quarantine_path, batch_name(batch.sparkSession, checkpoint, batch_id))
         batch.unpersist()
 
     writer = feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
@@ -78,7 +87,7 @@ def upsert_history(feed: DataFrame, history_path: str, quarantine_path: str, che
 def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
     """The current totals of each (store, date)."""
     stored = spark.read.schema(TOTALS_SCHEMA).parquet(totals_path)
-    latest = stored.groupBy("store_id", "date").agg(F.max(F.struct("batch", "units", "skus")).alias("last"))
+    latest = stored.groupBy("store_id", "date").agg(F.max(F.struct("written_at", "units", "skus")).alias("last"))
     return latest.select("store_id", "date", "last.units", "last.skus")
 
 
@@ -88,12 +97,14 @@ def store_daily_totals(feed: DataFrame, history_path: str, totals_path: str, qua
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
-        history_table.merge_window(batch, history_path, quarantine_path, f"batch-{batch_id}")
+        name = batch_name(spark, checkpoint, batch_id)
+        history_table.merge_window(batch, history_path, quarantine_path, name)
         touched = valid_rows(batch).select("store_id", "date").distinct()
         months = [r[0] for r in touched.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
         fresh = (history_table.read_history(spark, history_path, months).join(touched, ["store_id", "date"], "left_semi")
                  .groupBy("store_id", "date").agg(F.sum("units_sold").alias("units"), F.countDistinct("sku_id").alias("skus")))
-        fresh.write.mode("overwrite").parquet(f"{totals_path.rstrip('/')}/batch={batch_id}")
+        (fresh.withColumn("written_at", F.current_timestamp()).write.mode("overwrite")
+         .parquet(f"{totals_path.rstrip('/')}/batch={name}"))
         batch.unpersist()
 
     writer = feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

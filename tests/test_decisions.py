@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import evaluate as ev
-from shelfcast.operators import events, features, planning, residual_model, segments
+from shelfcast.operators import events, features, listings, planning, profiles, residual_model, segments
 from shelfcast.plans import common, decisions, deployment, forecasting, sales
 from shelfcast.sources.tables import PROMO_CALENDAR
 
@@ -201,6 +201,60 @@ def test_jobs_leave_their_tables(spark, data_dir, job, name):
     assert first.count() > 0 and first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()
 
 
+@pytest.mark.parametrize("share, n", [(0.9, 10), (0.9, 11), (0.5, 7), (0.5, 8), (0.9, 30_000)])
+def test_exact_percentiles(spark, share, n):
+    values = spark.range(n).select((F.col("id") % 2).alias("odd"), (F.hash("id") % 5000).cast("double").alias("value")).unionByName(
+        spark.createDataFrame([(0, None), (2, None), (None, 4.0)], "odd long, value double"))
+    found = {r.odd: r.best for r in profiles.exact_percentile(values, ["odd"], "value", share, "best").collect()}
+    held = {g: sorted(r.value for r in values.where(F.col("odd").eqNullSafe(g)).collect() if r.value is not None) for g in (0, 1, None)}
+    assert found == {g: vs[next(i for i in range(len(vs)) if (i + 1) * 10 >= round(share * 10) * len(vs))] for g, vs in held.items()}
+
+
+def test_bounds_are_as_wide_as_past_errors(spark):
+    # Errors of 1 to 10 sigmas in the first week, none in the second, and a fold without any deviation.
+    scored = spark.createDataFrame([(1 + i % 7, 10 * i, 0.0, 10.0) for i in range(1, 11)] + [(1, 5, 0.0, 0.0)], "step int, units_sold long, yhat double, sigma double")
+    factors = planning.error_factors(scored)
+    assert list(map(tuple, factors.collect())) == [(1, 9.0)]
+    model = spark.createDataFrame([("A", "1", day(0), day(99), [20.0] + [0.0] * 19, 2.0, False)],
+                                  "sku_id string, store_id string, train_start date, train_end date, coef array<double>, sigma double, multiplicative boolean")
+    rows = planning.calibrated_bounds(model, factors, horizon=8).orderBy("step").collect()
+    assert tuple(rows[0])[2:] == (1, day(100), 1, 9.0, 20.0, 2.0, 38.0) and tuple(rows[7])[2:] == (8, day(107), 2, None, 20.0, None, None)
+
+
+def test_empty_shelves_do_not_lower_the_forecast(spark):
+    usual = [20 + i % 7 for i in range(200)]
+    empty = usual[:120] + [0] * 30 + usual[150:]
+    days = panel(spark, series(usual, "A"), series(empty, "B"))
+    runs = events.stockout_runs(days)
+    spec = spark.createDataFrame([(1, "additive", 0, 3, 0, 0.1)], "spec_id int, mode string, changepoints int, weekly_order int, yearly_order int, ridge double")
+    models = planning.with_mode(planning.fit_without_stockouts(days, runs, spec), spec).cache()
+    assert {(r.sku_id, r.corrected): (r.n_obs, r.train_end) for r in models.collect()} == {
+        ("A", False): (200, day(199)), ("A", True): (200, day(199)), ("B", False): (200, day(199)), ("B", True): (170, day(199))}
+    rows = planning.stockout_corrected(models, runs).collect()
+    assert len(rows) == 56 and all(r.corrected == r.as_sold and r.stockout_days == 0 for r in rows if r.sku_id == "A")
+    lost = [r for r in rows if r.sku_id == "B"]
+    assert all(r.stockout_days == 30 for r in lost) and sum(r.corrected for r in lost) > sum(r.as_sold for r in lost) + 28
+    assert all(abs(r.corrected - usual[(200 + r.step - 1) % 7]) < 1 for r in lost)
+
+
+def test_new_listings_start_from_sales_elsewhere(spark):
+    days = panel(spark, series([4] * 60, "A"), series([0] * 60, "B"), [(s, "2", day(i + 40), "Food", 7, 0, 0, None, 0) for s in "A" for i in range(10)])
+    wanted = spark.createDataFrame([("A", "1"), ("A", "9"), ("A", "9"), ("Z", "9")], "sku_id string, store_id string")
+    listed = listings.listings(days, wanted)
+    found = {(r.sku_id, r.store_id): tuple(r)[2:] for r in listings.listing_forecasts(days, listed).collect()}
+    # Before day 40 product A sold 4 a day at one store, and the average series 2; before day 60 ten days at the other store join.
+    average = (28 * 4 + 70) / 66
+    assert found == {
+        ("A", "2"): (day(40), 10, 70, 20.0, pytest.approx(10 * (112 + 14) / 42)),
+        ("A", "9"): (day(60), 28, None, pytest.approx(28 * average), pytest.approx(28 * (182 + 7 * average) / (38 + 14))),
+        ("Z", "9"): (day(60), 28, None, pytest.approx(28 * average), pytest.approx(14 * average))}
+
+
+def test_past_listings_are_forecast_better_than_the_average(spark, data_dir):
+    rows = decisions.new_listing_forecasts(spark, f"{data_dir}/sf0.01").where("actual is not null and typical is not null").collect()
+    assert len(rows) > 20 and sum(abs(r.forecast - r.actual) for r in rows) <= 0.6 * sum(abs(r.typical - r.actual) for r in rows)
+
+
 def test_first_rows_of_each_series(spark):
     found = features.head_per_series(panel(spark, series([1, 2, 3]), series([4], "B")), n=2)
     assert sorted((r.sku_id, r.units_sold) for r in found.collect()) == [("A", 1), ("A", 2), ("B", 4)]

@@ -60,6 +60,21 @@ def test_upsert_equals_batch_load(spark, data_dir, root):
     assert len(glob.glob(f"{root}/q/window=batch-*")) == N_FILES
 
 
+def test_a_new_checkpoint_loses_no_earlier_rows(spark, data_dir, root):
+    raw = read_table(spark, f"{data_dir}/odd", "daily_sales")
+    files = _split(spark, raw, "loaded_at", root)
+    # The second feed no longer holds the first one's files, and its stream starts with a checkpoint of its own.
+    for part, batch in enumerate((files[:3], files[3:])):
+        os.makedirs(f"{root}/feed-{part}")
+        for f in batch:
+            shutil.copy(f, f"{root}/feed-{part}")
+        ss.store_daily_totals(ss.read_feed(spark, f"{root}/feed-{part}", files_per_batch=1), f"{root}/h", f"{root}/t", f"{root}/q", f"{root}/ck-{part}").awaitTermination()
+    clean = ingest_sales(raw)
+    assert_same_rows(history_table.read_history(spark, f"{root}/h").select(*HISTORY_COLUMNS).collect(), clean.collect())
+    totals = clean.groupBy("store_id", "date").agg(F.sum("units_sold").alias("units"), F.countDistinct("sku_id").alias("skus"))
+    assert_same_rows(ss.read_totals(spark, f"{root}/t").collect(), totals.collect())
+
+
 def test_store_totals_equal_batch(spark, data_dir, root):
     raw = read_table(spark, f"{data_dir}/odd", "daily_sales")
     files = _split(spark, raw, "loaded_at", root)
