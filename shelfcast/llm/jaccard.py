@@ -39,7 +39,7 @@ LIST_BLOCK = 2000
 #: Bytes of text whose shingles are made at a time; each takes some 40 times its size in memory.
 SHINGLE_BYTES = 1_000_000
 #: Compressed bytes of text that are compared at a time.
-CHECK_BYTES = 1_000_000
+CHECK_BYTES = 250_000
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])

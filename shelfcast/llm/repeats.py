@@ -122,10 +122,11 @@ def _runs(passages: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     return _take(part, new) | {"last": last}
 
 
-def find_repeats(texts: DataFrame, groups: int, length: int = LENGTH) -> DataFrame:
+def find_repeats(plain: DataFrame, texts: DataFrame, groups: int, length: int = LENGTH) -> DataFrame:
     """Ranges of passage starts that repeat earlier text, packed by document group (columns group and RANGES).
 
-    ``texts`` has doc (long), tie (long), group (of the document) and body (compressed bytes). However common a
+    ``plain`` has doc (long), tie (long) and text; ``texts`` doc, tie, group (of the document) and body (the text,
+    compressed) of the same rows. However common a
     string or a passage is, a group gets at most one row of it from each task's slice. What a slice can tell by
     itself goes to the document's group (``settled``) and is only passed on.
     """
@@ -137,8 +138,8 @@ def find_repeats(texts: DataFrame, groups: int, length: int = LENGTH) -> DataFra
         return _packed(_group_of(part["doc"], part["tie"], groups), part, RANGES, **flags)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "body", SLICE // 3):
-            bodies = [_expand(b) for b in batch.column("body").to_pylist()]
+        for batch in slices(batches, "text", SLICE * 2 // 3):
+            bodies = [(t or "").encode("utf-8", "surrogatepass") for t in batch.column("text").to_pylist()]
             text, gram, name, first, last = representatives(bodies, length)
             doc, tie = (batch.column(c).to_numpy()[text] for c in ("doc", "tie"))
             columns, later = _later({"gram": gram, "name": name, "doc": doc, "tie": tie, "first": first, "last": last}, ["gram", "name"])
@@ -188,7 +189,7 @@ def find_repeats(texts: DataFrame, groups: int, length: int = LENGTH) -> DataFra
         known = table.filter(pa.array(settled)).select(["group", *RANGES]).to_pylist()
         return pa.Table.from_pylist([r | {"open": False} for r in [*known, *to_documents(_runs(_take(columns, later)))]], ranges)
 
-    settled = stored(texts.mapInArrow(sample, named_sql).groupBy("group").applyInArrow(settle, ranges_sql), "repeats-settled")
+    settled = stored(plain.mapInArrow(sample, named_sql).groupBy("group").applyInArrow(settle, ranges_sql), "repeats-settled")
     named_passages = (texts.groupBy("group").cogroup(settled.where("open").groupBy("group"))
                       .applyInArrow(name_passages, passages_sql))
     late = named_passages.groupBy("group").applyInArrow(settle_passages, ranges_sql)
@@ -242,7 +243,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     row_sql = keyed.schema["row"].dataType.simpleString()
     texts = keyed.mapInArrow(shrink, f"doc long, tie long, row {row_sql}, body binary, `group` long")
-    repeats = find_repeats(texts.select("doc", "tie", "body", "group"), groups, length)
+    repeats = find_repeats(keyed.select("doc", "tie", "text"), texts.select("doc", "tie", "body", "group"), groups, length)
 
     def cut(docs: pa.Table, found: pa.Table) -> pa.Table:
         columns = _unpacked(found, RANGES)
