@@ -14,11 +14,12 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,64 +34,68 @@ END = 1
 SHARD_PIECES = 1024
 KEY_TERMS = 8
 K1, B = 1.2, 0.75
+#: A term is common in a shard if one in so many pieces holds it.
+COMMON = 8
 MEMO_WORDS = 500_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, tail binary"
 PACKED = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(vocabulary: str) -> tuple[Tokenizer, str]:
+    """The tokenizer and the pattern by which it cuts words; read once in each Python worker, as that takes a while."""
+    return Tokenizer.from_str(vocabulary), json.loads(vocabulary)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+
+
 class WordEncoder(dict):
-    """Token ids (as bytes of unsigned 32-bit numbers) of white-space separated words, each encoded once.
+    """Token ids (as bytes of unsigned 32-bit numbers) of parts of a text, each encoded once.
 
     For tokenizers that drop white space and lower the case, as their ids for a text are then those of its words
-    in turn. Words of ASCII and Latin-1 letters go through the vocabulary's own split pattern and merges
-    straight away; all others go through the whole tokenizer.
+    in turn. Texts of ASCII and Latin-1 letters are cut by the vocabulary's own split pattern, and these parts go through
+    its merges straight away. Other texts are cut into words; words with other letters go through the whole tokenizer.
     """
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        with open(path, encoding="utf-8") as file:
-            split = json.load(file)["pre_tokenizer"]["pretokenizers"][0]
-        self.parts = regex.compile(split["pattern"]["Regex"])
-        self.plain = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+    def __init__(self, vocabulary: str):
+        self.tokenizer, split = _tokenizer(vocabulary)
+        self.parts = re.compile(split.replace(r"\p{L}", "a-zß-öø-ÿ").replace(r"\p{N}", "0-9"))
+        self.plain = re.compile("[\t-\r !-~À-ÖØ-öø-ÿ]*")
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         self.letters = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
-        self.known: dict[str, bytes] = {}
 
-    def _part(self, part: str) -> bytes:
-        if part not in self.known:
-            tokens = self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.letters))
-            self.known[part] = np.array([t.id for t in tokens], "<u4").tobytes()
-        return self.known[part]
+    def is_plain(self, text: str) -> bool:
+        return self.plain.fullmatch(text) is not None and "<|" not in text
 
     def __missing__(self, word: str) -> bytes:
-        if self.plain.fullmatch(word) and "<|" not in word:
-            ids = b"".join(map(self._part, self.parts.findall(word.lower())))
-        else:
+        if not self.is_plain(word):
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        elif (parts := self.parts.findall(word.lower())) != [word]:
+            ids = b"".join(map(self.__getitem__, parts))
+        else:
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
         self[word] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python alone
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
         if len(self) > MEMO_WORDS:
             self.clear()
-            self.known.clear()
-        return np.frombuffer(b"".join(map(self.__getitem__, text.split())), "<u4")
+        if self.is_plain(text):
+            words = self.parts.findall(text.lower())
+        elif any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python alone
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        else:
+            words = text.split()
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4")
 
 
 def cut_windows(docs: DataFrame, tokenizer_json: str, window: int = WINDOW) -> DataFrame:
     """Rows of PIECES: every full window of a document, and with its ids in ``tail`` what is left over."""
-    with open(tokenizer_json, "rb") as file:
+    with open(tokenizer_json, encoding="utf-8") as file:
         vocabulary = file.read()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tempfile
-        with tempfile.NamedTemporaryFile(suffix=".json") as file:  # the tokenizer's reader wants a path
-            file.write(vocabulary)
-            file.flush()
-            encoder = WordEncoder(file.name)
+        encoder = WordEncoder(vocabulary)
         for batch in slices(batches, "text"):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
@@ -159,23 +164,33 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 class Index:
-    """An inverted BM25 index of one shard's pieces."""
+    """An inverted BM25 index of one shard's pieces; the lists of common terms are rows of a matrix."""
 
     def __init__(self, pieces: list[np.ndarray], idf: np.ndarray, mean_length: float):
-        lengths = np.array([len(p) for p in pieces])
-        pairs, counts = np.unique(np.concatenate(pieces).astype(np.int64) * len(pieces) + np.repeat(np.arange(len(pieces)), lengths), return_counts=True)
-        terms, self.piece = np.divmod(pairs, len(pieces))
-        self.terms, self.first = np.unique(terms, return_index=True)
-        self.size = np.diff(np.append(self.first, len(terms)))
-        norm = K1 * (1 - B + B * lengths[self.piece] / mean_length)
-        self.weight = idf[terms] * counts * (K1 + 1) / (counts + norm)
-        self.pieces = len(pieces)
-
-    def scores(self, ids: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.terms, np.unique(ids))
-        size = self.size[at]
-        postings = np.repeat(self.first[at] - np.append(0, np.cumsum(size)[:-1]), size) + np.arange(size.sum())
-        return np.bincount(self.piece[postings], self.weight[postings], self.pieces)
+        n, lengths = len(pieces), np.array([len(p) for p in pieces])
+        pairs, counts = np.unique(np.concatenate(pieces).astype(np.int64) * n + np.repeat(np.arange(n), lengths), return_counts=True)
+        terms, piece = np.divmod(pairs, n)
+        norm = K1 * (1 - B + B * lengths[piece] / mean_length)
+        weight = idf[terms] * counts * (K1 + 1) / (counts + norm)
+        first = np.flatnonzero(np.append(True, terms[1:] != terms[:-1]))
+        size = np.diff(np.append(first, len(terms)))
+        common = size > n / COMMON
+        row = np.repeat(np.where(common, np.cumsum(common) - 1, -1), size)
+        self.common = np.zeros((common.sum(), n), np.float32)
+        self.common[row[row >= 0], piece[row >= 0]] = weight[row >= 0]
+        self.holds = np.zeros((n, common.sum()), np.float32)
+        self.holds[piece[row >= 0], row[row >= 0]] = 1
+        self.piece, self.weight = piece[row < 0], weight[row < 0]
+        self.size = size[~common]
+        self.first = np.cumsum(self.size) - self.size
+        by_piece = np.argsort(self.piece, kind="stable")
+        self.rare = np.split(np.repeat(np.arange(len(self.size)), self.size)[by_piece], np.cumsum(np.bincount(self.piece, minlength=n))[:-1])
+
+    def scores(self, piece: int) -> np.ndarray:
+        """How well each piece answers to the terms of the given one."""
+        size = self.size[self.rare[piece]]
+        at = np.repeat(self.first[self.rare[piece]] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        return self.holds[piece] @ self.common + np.bincount(self.piece[at], self.weight[at], len(self.holds))
 
 
 def fill_windows(pieces: list[np.ndarray], index: Index, window: int = WINDOW) -> Iterator[tuple[int, int, int, int, int]]:
@@ -197,8 +212,8 @@ def fill_windows(pieces: list[np.ndarray], index: Index, window: int = WINDOW) -
             if offset == window:
                 number, offset, opened = number + 1, 0, True
         if opened and unused.any():  # this piece seeds the window that it leaves open
-            scores = np.where(unused, index.scores(pieces[best]), -1)
-            neighbours = iter(np.argsort(-scores, kind="stable")[:unused.sum()].tolist())
+            left = np.flatnonzero(unused)
+            neighbours = iter(left[np.argsort(-index.scores(best)[left], kind="stable")].tolist())
 
 
 def pack(docs: DataFrame, tokenizer_json: str, window: int = WINDOW) -> DataFrame:
