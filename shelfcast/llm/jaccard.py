@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.components import components
 from shelfcast.llm.fingerprints import Names, U, mix
-from shelfcast.llm.tables import slices, stored
+from shelfcast.llm.tables import slices, small_batches, stored
 
 SLICES = 56
 #: Sets of one class have the same number of slices; each class reaches to this many times its least size.
@@ -337,16 +337,8 @@ def check_pairs(pairs: DataFrame, bodies: DataFrame, width: int, percent: int) -
     return both.mapInArrow(check, "a long, b long, keys array<long>, linked boolean")
 
 
-def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The group of each document among those linked by similar text, directly or through others.
-
-    Words are what lies between ASCII white space, with A to Z in lower case. Two documents are linked if the sets
-    of their runs of ``width`` words have at least ``percent`` per cent of their union in common. Returns for each
-    row its integer id, ``n_shingles`` (the set's size) and ``component_id`` (the least id of the group); other columns
-    are ignored. A null text or one without words is linked with nothing. Null ids are passed over in component_id,
-    which is null only if no document of the group has an id. Repeated rows are documents of one group.
-    """
-    rows = docs.select(F.col(f"`{id_col}`").alias("row"), F.col(f"`{text_col}`").alias("text"))
+def _sets_and_links(rows: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The set of each of ``rows`` (row, text), and links (a, b) that join all linked sets, directly or through others."""
     sets = stored(build_sets(rows, width, percent), "jaccard-sets")
     lists = inverted_lists(sets)
     described = stored(sets.select("set_id", "n", "sketch").where("sketch is not null").join(lists.select("set_id").distinct(), "set_id", "left_semi")
@@ -359,7 +351,21 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     apart = (scan_lists(lists.join(open_keys, "key", "left_semi"), described, percent, groups)
              .join(checked.select("a", "b"), ["a", "b"], "left_anti"))
     late = stored(check_pairs(apart, bodies, width, percent).where("linked").select("a", "b"), "jaccard-late")
-    found = groups.select(F.col("set_id").alias("a"), F.col("group").alias("b")).unionByName(late)
+    return sets, groups.select(F.col("set_id").alias("a"), F.col("group").alias("b")).unionByName(late)
+
+
+def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The group of each document among those linked by similar text, directly or through others.
+
+    Words are what lies between ASCII white space, with A to Z in lower case. Two documents are linked if the sets
+    of their runs of ``width`` words have at least ``percent`` per cent of their union in common. Returns for each
+    row its integer id, ``n_shingles`` (the set's size) and ``component_id`` (the least id of the group); other columns
+    are ignored. A null text or one without words is linked with nothing. Null ids are passed over in component_id,
+    which is null only if no document of the group has an id. Repeated rows are documents of one group.
+    """
+    rows = docs.select(F.col(f"`{id_col}`").alias("row"), F.col(f"`{text_col}`").alias("text"))
+    with small_batches(docs.sparkSession):
+        sets, found = _sets_and_links(rows, width, percent)
     roots = components(found, "a", "b")
     members = sets.select("row", "n", "set_id").join(roots, F.col("set_id") == F.col("node"), "left").select(
         "row", "n", F.coalesce("root", "set_id").alias("root"))

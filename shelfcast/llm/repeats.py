@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.fingerprints import Names, U, mix
-from shelfcast.llm.tables import slices, stored
+from shelfcast.llm.tables import slices, small_batches, stored
 
 LENGTH = 100
 GRAM = 32
@@ -243,7 +243,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     row_sql = keyed.schema["row"].dataType.simpleString()
     texts = keyed.mapInArrow(shrink, f"doc long, tie long, row {row_sql}, body binary, `group` long")
-    repeats = find_repeats(keyed.select("doc", "tie", "text"), texts.select("doc", "tie", "body", "group"), groups, length)
+    with small_batches(docs.sparkSession):
+        repeats = find_repeats(keyed.select("doc", "tie", "text"), texts.select("doc", "tie", "body", "group"), groups, length)
 
     def cut(docs: pa.Table, found: pa.Table) -> pa.Table:
         columns = _unpacked(found, RANGES)
