@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.components import components
 from shelfcast.llm.fingerprints import Names, U, mix
-from shelfcast.llm.tables import slices, small_batches, stored
+from shelfcast.llm.tables import passing_tables, slices, small_batches, stored
 
 SLICES = 56
 #: Sets of one class have the same number of slices; each class reaches to this many times its least size.
@@ -197,7 +197,7 @@ def inverted_lists(sets: DataFrame) -> DataFrame:
     """Rows (key, set_id) of all slices that at least two different sets hold."""
     held = sets.select("set_id", F.explode("slices").alias("key")).repartition("key")  # one shuffle for both uses
     shared = held.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high")
-    return stored(held.join(shared.select("key"), "key").distinct(), "jaccard-lists")
+    return held.join(shared.select("key"), "key").distinct()
 
 
 def _equal_width(rows: list[bytes]) -> np.ndarray:
@@ -315,7 +315,7 @@ def set_texts(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch([pa.array([ids[i] for i in new], pa.int64()), pa.array([packer.compress(bodies[i]) for i in new], pa.binary())], ["set_id", "body"])
 
     packed = texts.select("text").mapInArrow(shrink, "set_id long, body binary")
-    return stored(packed.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), "jaccard-texts")
+    return packed.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
 
 
 def check_pairs(pairs: DataFrame, bodies: DataFrame, width: int, percent: int) -> DataFrame:
@@ -337,21 +337,23 @@ def check_pairs(pairs: DataFrame, bodies: DataFrame, width: int, percent: int) -
     return both.mapInArrow(check, "a long, b long, keys array<long>, linked boolean")
 
 
-def _sets_and_links(rows: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """The set of each of ``rows`` (row, text), and links (a, b) that join all linked sets, directly or through others."""
-    sets = stored(build_sets(rows, width, percent), "jaccard-sets")
-    lists = inverted_lists(sets)
-    described = stored(sets.select("set_id", "n", "sketch").where("sketch is not null").join(lists.select("set_id").distinct(), "set_id", "left_semi")
-                       .dropDuplicates(["set_id"]), "jaccard-sketches")
-    bodies = set_texts(rows, described.select("set_id"), width)
-    checked = stored(check_pairs(scan_lists(lists, described, percent), bodies, width, percent), "jaccard-checked")
+def _links(rows: DataFrame, sets: DataFrame, width: int, percent: int, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Links (a, b) that join all linked sets of ``rows`` (row, text), directly or through others.
+
+    ``keep`` stores the tables that only this search needs.
+    """
+    lists = keep(inverted_lists(sets), "jaccard-lists")
+    described = keep(sets.select("set_id", "n", "sketch").where("sketch is not null").join(lists.select("set_id").distinct(), "set_id", "left_semi")
+                     .dropDuplicates(["set_id"]), "jaccard-sketches")
+    bodies = keep(set_texts(rows, described.select("set_id"), width), "jaccard-texts")
+    checked = keep(check_pairs(scan_lists(lists, described, percent), bodies, width, percent), "jaccard-checked")
     links = small_links(sets).unionByName(checked.where("linked").select("a", "b"))
     groups = components(links, "a", "b").select(F.col("node").alias("set_id"), F.col("root").alias("group"))
     open_keys = checked.where("not linked").select(F.explode("keys").alias("key")).distinct()
     apart = (scan_lists(lists.join(open_keys, "key", "left_semi"), described, percent, groups)
              .join(checked.select("a", "b"), ["a", "b"], "left_anti"))
     late = stored(check_pairs(apart, bodies, width, percent).where("linked").select("a", "b"), "jaccard-late")
-    return sets, groups.select(F.col("set_id").alias("a"), F.col("group").alias("b")).unionByName(late)
+    return groups.select(F.col("set_id").alias("a"), F.col("group").alias("b")).unionByName(late)
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -364,8 +366,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     which is null only if no document of the group has an id. Repeated rows are documents of one group.
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("row"), F.col(f"`{text_col}`").alias("text"))
-    with small_batches(docs.sparkSession):
-        sets, found = _sets_and_links(rows, width, percent)
+    with small_batches(docs.sparkSession), passing_tables(docs.sparkSession) as keep:
+        sets = stored(build_sets(rows, width, percent), "jaccard-sets")
+        found = _links(rows, sets, width, percent, keep)
     roots = components(found, "a", "b")
     members = sets.select("row", "n", "set_id").join(roots, F.col("set_id") == F.col("node"), "left").select(
         "row", "n", F.coalesce("root", "set_id").alias("root"))

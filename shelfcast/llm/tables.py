@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -26,10 +26,32 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     It cuts the lineage, survives lost executors, and tells the optimizer the table's true size, so
     that Spark's own threshold decides whether a later join broadcasts it.
     """
-    spark = df.sparkSession
-    path = work_dir(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _written(df, work_dir(df.sparkSession, purpose))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function like ``stored`` whose tables are deleted at the end of the block.
+
+    Whatever is used after the block must have been stored otherwise.
+    """
+    paths: list[str] = []
+
+    def keep(df: DataFrame, purpose: str) -> DataFrame:
+        paths.append(work_dir(spark, purpose))
+        return _written(df, paths[-1])
+
+    try:
+        yield keep
+    finally:
+        for path in paths:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 @contextmanager
