@@ -26,16 +26,16 @@ PANEL_COLUMNS = ["sku_id", "store_id", "date", "category", "units_sold", "is_pro
                  "unit_price", "filled"]
 
 
-def series_window():
-    return Window.partitionBy(*SERIES_KEYS).orderBy("date")
+def series_window(keys: list[str] = SERIES_KEYS):
+    return Window.partitionBy(*keys).orderBy("date")
 
 
-def dense_panel(history: DataFrame) -> DataFrame:
-    """Gap-fill a clean history (one row per series and day) into a dense panel."""
-    w = series_window()
+def dense_panel(history: DataFrame, keys: list[str] = SERIES_KEYS) -> DataFrame:
+    """Gap-fill a clean history (one row per day of each series, or of other ``keys``) into a dense panel."""
+    w = series_window(keys)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     df = history.select(
-        *SERIES_KEYS, "date", "category", "units_sold", "is_promotion", "is_holiday", "unit_price",
+        *keys, "date", "category", "units_sold", "is_promotion", "is_holiday", "unit_price",
         F.lead("date").over(w).alias("next_date"),
         F.last("category", ignorenulls=True).over(upto).alias("category_ff"),
         F.last("unit_price", ignorenulls=True).over(upto).alias("price_ff"),
@@ -55,8 +55,8 @@ def dense_panel(history: DataFrame) -> DataFrame:
         F.lit(0).alias("is_promotion"), holiday_flag(d).alias("is_holiday"), F.col("price_ff").alias("unit_price"),
         F.lit(1).alias("filled"),
     ))
-    rows = df.select(*SERIES_KEYS, F.explode(F.concat(F.array(own), gaps)).alias("r"))
-    return rows.select(*SERIES_KEYS, *[F.col("r").getField(c).alias(c) for c in PANEL_COLUMNS[2:]])
+    rows = df.select(*keys, F.explode(F.concat(F.array(own), gaps)).alias("r"))
+    return rows.select(*keys, *[F.col("r").getField(c).alias(c) for c in PANEL_COLUMNS[2:]])
 
 
 def series_bucket(n_buckets: int):

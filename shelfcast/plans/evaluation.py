@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import SERIES_KEYS, to_units
 from shelfcast.operators import evaluate as ev
+from shelfcast.operators import replay
 from shelfcast.operators.forecast import decompose
 from shelfcast.operators.models import fit_models as fit, read_models, usable_models, with_mode, write_models
 from shelfcast.plans import common
@@ -108,6 +109,12 @@ def residual_ar1_hybrid(spark: SparkSession, tables_dir: str, horizon: int = 14)
                     to_units(yhat).alias("predicted_units"))
 
 
+def weekly_cycle_replay(spark: SparkSession, tables_dir: str, weeks: int = 13) -> DataFrame:
+    """What weekly retraining gained over the last quarter, compared with models trained once at its start."""
+    return replay.replay_weeks(common.raw_sales(spark, tables_dir), common.stored_panel(spark, tables_dir),
+                               common.spec(spark, tables_dir, 1), weeks)
+
+
 __all__ = ["fit_models", "rolling_backtest", "tune_models", "backtest_summary", "interval_coverage_report",
            "hybrid_backtest", "forecast_accuracy", "seasonal_naive_forecast", "impact_report",
-           "residual_ar1_hybrid"]
+           "residual_ar1_hybrid", "weekly_cycle_replay"]
