@@ -1,8 +1,8 @@
 """WARC archives as chunked record tables.
 
 A payload is written as chunks, each a row of (record id, chunk number) and, in the archive, a segment of
-the standard's own kind (WARC-Segment-Number, continuation records), and is read back the same way, so no
-step after the page table holds an oversized payload whole. Equal payloads are stored once; later ones
+the standard's own kind (WARC-Segment-Number, continuation records), and is read back the same way, so no shuffle
+and no Python step after the page table holds an oversized payload whole. Equal payloads are stored once; later ones
 become revisit records that name the first.
 
 Spark's text writer and reader move the archives, so they may lie in any store that Spark reaches. The
@@ -16,13 +16,14 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.tables import slices
+from shelfcast.llm.tables import slices, small_batches
 
 MARKER = b"WARC/1.1\r\n"
 CHUNK_BYTES = 1 << 20
@@ -38,43 +39,57 @@ def _base32(digest: bytes) -> str:
     return base64.b32encode(digest).decode()
 
 
-def chunk_bounds(payload: bytes, chunk_bytes: int) -> Iterator[tuple[int, int]]:
-    """Bounds of chunks of at most chunk_bytes, none with the record marker whole inside."""
-    marks = [m.start() + 1 for m in re.finditer(re.escape(MARKER), payload)]
-    start = 0
-    while True:
-        end = min([start + chunk_bytes, len(payload), *(m for m in marks if m > start)])
-        yield start, end
-        if end == len(payload):
-            return
-        start = end
-
-
-def _segments(page_id: int | None, url: str | None, payload: bytes, sha1: str, first_id: int | None,
-              chunk_bytes: int, date: str) -> Iterator[bytes]:
-    """The archive records of one page, one chunk at a time, each short of the line feed that the writer adds."""
-    revisit = first_id is not None and page_id != first_id
-    name, digest = f"urn:page:{page_id}:{sha1[:16]}", _base32(bytes.fromhex(sha1))
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
-    running, whole = hashlib.sha1(), memoryview(payload)
-    for chunk, (start, end) in enumerate([(0, 0)] if revisit else chunk_bounds(payload, chunk_bytes)):
-        data, last = whole[start:end], revisit or end == len(payload)
-        head = [f"WARC-Type: {'continuation' if chunk else 'revisit' if revisit else 'response'}",
-                f"WARC-Record-ID: <{name}{f':{chunk}' if chunk else ''}>", f"WARC-Date: {date}"]
-        if url is not None:
-            head.append("WARC-Target-URI: " + quote(url, safe="!#$%&'()*+,/:;=?@[]~"))
-        if revisit:
+def between_markers(data: bytes) -> Iterator[memoryview]:
+    """The parts of ``data``, cut where the record marker would stand whole in a record, its closing line end included."""
+    start, whole, closed = 0, memoryview(data), data + b"\r\n"
+    while (mark := closed.find(MARKER, start)) >= 0:
+        yield whole[start:mark + 1]
+        start = mark + 1
+    yield whole[start:]
+
+
+@dataclass
+class RecordWriter:
+    """The archive records of one page, made from its chunks in turn; each is short of the line feed that Spark's writer adds."""
+
+    page_id: int | None
+    url: str | None
+    sha1: str
+    first_id: int | None
+    size: int
+    date: str
+
+    def __post_init__(self):
+        self.revisit = self.first_id is not None and self.page_id != self.first_id
+        self.name = f"urn:page:{self.page_id}:{self.sha1[:16]}"
+        self.http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % self.size
+        self.number, self.written, self.running = 0, 0, hashlib.sha1()
+
+    def records(self, chunk: bytes) -> Iterator[bytes]:
+        for data in between_markers(chunk):
+            self.written += len(data)
+            yield self._record(data, self.revisit or self.written == self.size)
+            self.number += 1
+
+    def _record(self, data: memoryview, last: bool) -> bytes:
+        number, http = self.number, b"" if self.number else self.http
+        digest = _base32(bytes.fromhex(self.sha1))
+        head = [f"WARC-Type: {'continuation' if number else 'revisit' if self.revisit else 'response'}",
+                f"WARC-Record-ID: <{self.name}{f':{number}' if number else ''}>", f"WARC-Date: {self.date}"]
+        if self.url is not None:
+            head.append("WARC-Target-URI: " + quote(self.url, safe="!#$%&'()*+,/:;=?@[]~"))
+        if self.revisit:
             head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                     f"WARC-Refers-To: <urn:page:{first_id}:{sha1[:16]}>"]
-        if chunk or not last:
-            running.update(data)
-            digest = _base32(running.digest())
-            head += [f"WARC-Segment-Number: {chunk + 1}", f"WARC-Segment-Origin-ID: <{name}>"]
+                     f"WARC-Refers-To: <urn:page:{self.first_id}:{self.sha1[:16]}>"]
+        if number or not last:
+            self.running.update(data)
+            digest = _base32(self.running.digest())
+            head += [f"WARC-Segment-Number: {number + 1}", f"WARC-Segment-Origin-ID: <{self.name}>"]
             if last:
-                head.append(f"WARC-Segment-Total-Length: {len(http) + len(payload)}")
+                head.append(f"WARC-Segment-Total-Length: {len(self.http) + self.size}")
         head += [f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http;msgtype=response",
-                 f"Content-Length: {(0 if chunk else len(http)) + len(data)}"]
-        yield b"".join((MARKER, "\r\n".join(head).encode(), b"\r\n\r\n", b"" if chunk else http, data, b"\r\n\r"))
+                 f"Content-Length: {len(http) + len(data)}"]
+        return b"".join((MARKER, "\r\n".join(head).encode(), b"\r\n\r\n", http, data, b"\r\n\r"))
 
 
 def write_archives(pages: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES,
@@ -83,27 +98,39 @@ def write_archives(pages: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES,
 
     Among equal payloads the page with the smallest page_id (null last) is the response and the others revisit
     it. Rows that repeat a page_id and its payload are one page given twice and are treated alike. A null html
-    is an empty payload; a null url leaves the target out; other columns are ignored. The payload digest of a
-    segment covers the payload so far, that of the last segment all of it.
+    is an empty payload; a null url leaves the target out; other columns are ignored; an empty table gives an empty
+    archive. The payload digest of a segment covers the payload so far, that of the last segment all of it.
+
+    Which page is the response is found from ids and digests alone. Payloads are cut to chunks where they are read, and
+    only chunks are shuffled and handed to Python, by page, so a payload that many pages share is no hot key.
     """
     payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
-    keyed = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
+    keyed = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1")).withColumn(
+        "key", F.concat(F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(":"), "sha1"))
     firsts = keyed.groupBy("sha1").agg(F.min("page_id").alias("first_id"))
+    decided = keyed.select("key", "sha1").distinct().join(firsts, "sha1").select("key", "first_id")
+    size = F.octet_length("payload")
+    chunks = (keyed.withColumns({"row": F.monotonically_increasing_id(), "size": size})
+              .withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(chunk_bytes))))
+              .select("key", "row", "start", "page_id", "url", "sha1", "size", F.expr(f"substring(payload, start + 1, {chunk_bytes})").alias("data")))
+    first = F.col("first_id").isNull() | F.col("page_id").eqNullSafe(F.col("first_id"))
+    ordered = (chunks.join(decided.hint("shuffle_hash"), "key").where(first | (F.col("start") == 0))
+               .withColumn("data", F.when(first, F.col("data")).otherwise(F.lit(b"")))
+               .repartition("key").sortWithinPartitions("key", "row", "start"))  # the join's own partitions, which it then may not split
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "payload"):
-            records, held = [], 0
-            for row in zip(*(batch.column(c) for c in ("page_id", "url", "payload", "sha1", "first_id"))):
-                for record in _segments(*(x.as_py() for x in row), chunk_bytes, date):
-                    records.append(record)
-                    held += len(record)
-                    if held > 4 * CHUNK_BYTES:
-                        yield pa.record_batch([pa.array(records, pa.binary())], ["record"])
-                        records, held = [], 0
+        writer = None
+        for batch in slices(batches, "data"):
+            records = []
+            for start, data, *page in zip(*(batch.column(c) for c in ("start", "data", "page_id", "url", "sha1", "first_id", "size"))):
+                if start.as_py() == 0:
+                    writer = RecordWriter(*(x.as_py() for x in page), date)
+                records += writer.records(data.as_py())
             yield pa.record_batch([pa.array(records, pa.binary())], ["record"])
 
-    (keyed.join(firsts, "sha1").mapInArrow(render, "record binary").select(F.col("record").cast("string"))
-     .write.option("compression", "gzip").text(path))
+    with small_batches(pages.sparkSession, 100):
+        (ordered.select("start", "data", "page_id", "url", "sha1", "first_id", "size").mapInArrow(render, "record binary")
+         .select(F.col("record").cast("string")).write.option("compression", "gzip").text(path))
 
 
 def _parse(record: bytes) -> dict | None:

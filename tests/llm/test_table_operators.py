@@ -26,7 +26,8 @@ def test_nearest_vectors_match_all_pairs(spark):
 
 
 def test_archives_give_every_page_again(spark, scratch):
-    html = {3: "<p>é</p>" * 50, 1: "<p>é</p>" * 50, 2: None, 4: "", 5: "WARC/1.1\r\nWARC-Type: response\r\n\r\n", 6: "a\r\n\r\nb\n"}
+    html = {3: "<p>é</p>" * 50, 1: "<p>é</p>" * 50, 2: None, 4: "", 5: "WARC/1.1\r\nWARC-Type: response\r\n\r\n", 6: "a\r\n\r\nb\n",
+            7: "ends like a record WARC/1.1", 8: "WARC/1.1\r\n" * 3000, 9: "x" * 56 + "WARC/1.1\r\nacross two chunks"}
     pages = spark.createDataFrame([(i, None if i == 6 else f"http://x/{i} ?", h) for i, h in html.items()], "page_id long, url string, html string")
     path = f"{scratch}/archives"
     warc.write_archives(pages, path, chunk_bytes=64)
@@ -34,7 +35,19 @@ def test_archives_give_every_page_again(spark, scratch):
     for i, text in html.items():
         body = (text or "").encode()
         assert (found[i].payload_bytes, found[i].payload_digest) == (len(body), base64.b32encode(hashlib.sha1(body).digest()).decode())
-    assert {i: r.record_type for i, r in found.items()} == {1: "response", 2: "response", 3: "revisit", 4: "revisit", 5: "response", 6: "response"}
+    assert {i for i, r in found.items() if r.record_type == "revisit"} == {3, 4}
+    assert {i: r.refers_to.split(":")[2] for i, r in found.items() if r.refers_to} == {3: "1", 4: "2"}
+
+
+def test_archives_of_repeated_pages_and_of_none(spark, scratch):
+    rows = [(1, None, "long " * 100), (1, None, "long " * 100), (2, None, "long " * 100), (None, "u", "long " * 100), (None, "u", "alone")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumns({"size": F.lit("x"), "row": F.lit(0)})
+    warc.write_archives(pages, f"{scratch}/repeated", chunk_bytes=64)
+    found = warc.read_records(spark, f"{scratch}/repeated").collect()
+    assert sorted((r.record_id.split(":")[2], r.record_type, r.payload_bytes) for r in found) == [
+        ("1", "response", 500), ("1", "response", 500), ("2", "revisit", 500), ("None", "response", 5), ("None", "revisit", 500)]
+    warc.write_archives(pages.limit(0), f"{scratch}/no-pages")
+    assert warc.read_records(spark, f"{scratch}/no-pages").count() == 0
 
 
 def test_shards_hold_the_mixture(spark):
