@@ -190,14 +190,24 @@ def hybrid_backtest(panel: DataFrame, spec_grid: DataFrame, spec_id: int = 1, ho
 # Stored models against later actuals; baselines
 
 
+def with_days(spans: DataFrame, days: DataFrame, first: Column, last: Column, width: int) -> DataFrame:
+    """Each row of ``spans`` with the ``days`` of its series from ``first`` to ``last``, about ``width`` days later.
+
+    Both sides are joined by blocks of ``width`` days, so a day meets only the spans around it, however many a series has.
+    """
+    block = lambda day: F.floor(F.unix_date(day) / F.lit(width))
+    cut = spans.withColumns({"first_day": first, "last_day": last}).withColumn(
+        "block", F.explode(F.sequence(block(F.col("first_day")), block(F.col("last_day")))))
+    return (days.withColumn("block", block(F.col("date"))).join(cut, SERIES_KEYS + ["block"])
+            .where(F.col("date").between(F.col("first_day"), F.col("last_day"))).drop("block", "first_day", "last_day"))
+
+
 def model_scored_days(panel: DataFrame, models: DataFrame, horizon: int = BACKTEST_HORIZON) -> DataFrame:
     """Panel days train_end + 1 .. train_end + horizon of every model, with yhat (panel regressors)."""
     m = models.select("model_id", *SERIES_KEYS, "version", "train_start", "train_end", "coef", "sigma",
                       "multiplicative")
     days = panel.select(*SERIES_KEYS, "date", "units_sold", "is_promotion", "is_holiday", "unit_price")
-    j = days.join(m, SERIES_KEYS).where(
-        (F.col("date") > F.col("train_end")) & (F.col("date") <= F.date_add(F.col("train_end"), horizon)))
-    return add_prediction(j)
+    return add_prediction(with_days(m, days, F.date_add("train_end", 1), F.date_add("train_end", horizon), horizon))
 
 
 def accuracy(scored: DataFrame) -> DataFrame:
@@ -215,8 +225,7 @@ def seasonal_naive(panel: DataFrame, origins: DataFrame, id_cols: list[str], hor
     """
     o = origins.select(*SERIES_KEYS, *[c for c in id_cols if c not in SERIES_KEYS], "cutoff")
     days = panel.select(*SERIES_KEYS, "date", "units_sold")
-    j = days.join(o, SERIES_KEYS).where(
-        (F.col("date") >= F.date_sub(F.col("cutoff"), 6)) & (F.col("date") <= F.col("cutoff")))
+    j = with_days(o, days, F.date_sub("cutoff", 6), F.col("cutoff"), 7)
     keys = list(dict.fromkeys(SERIES_KEYS + id_cols))
     j = j.withColumn("n_last", F.count(F.lit(1)).over(Window.partitionBy(*keys))).where(F.col("n_last") == 7)
     first = F.datediff("date", "cutoff") + F.lit(7)
@@ -233,17 +242,16 @@ def impact(scored: DataFrame, baseline: DataFrame) -> DataFrame:
     j = scored.select("model_id", "sku_id", "date", "units_sold", "unit_price", "yhat").join(b, ["model_id", "date"])
     j = j.withColumn("model_plan", to_units("yhat")).withColumn("baseline_plan", F.col("baseline_units"))
 
-    def measures(plan: str, expected: str, method: str) -> DataFrame:
+    def measures(plan: str, expected: str) -> Column:
         u, p = F.col("units_sold"), F.col(plan)
         excess = F.when((p > u) & F.col("unit_price").isNotNull(), (p - u).cast("double") * F.col("unit_price"))
-        return j.agg(F.lit(method).alias("method"), F.count(F.lit(1)).alias("days"),
-                     mape_expr(u, F.col(expected).cast("double")).alias("mape"), F.avg((u > p).cast("double")).alias("stockout_rate"),
-                     F.coalesce(F.sum(excess), F.lit(0.0)).alias("excess_value"),
-                     F.countDistinct("sku_id").alias("skus_covered"))
-
-    m, bl = measures("model_plan", "yhat", "model"), measures("baseline_plan", "baseline_plan", "baseline")
-    cols = ["days", "mape", "stockout_rate", "excess_value", "skus_covered"]
-    diff = m.alias("m").crossJoin(bl.alias("b")).select(
-        F.lit("difference").alias("method"),
-        *[(F.col(f"m.{c}") - F.col(f"b.{c}")).alias(c) for c in cols])
-    return m.unionByName(bl).unionByName(diff)
+        return F.struct(F.count(F.lit(1)).alias("days"), mape_expr(u, F.col(expected).cast("double")).alias("mape"),
+                        F.avg((u > p).cast("double")).alias("stockout_rate"),
+                        F.coalesce(F.sum(excess), F.lit(0.0)).alias("excess_value"), F.countDistinct("sku_id").alias("skus_covered"))
+
+    both = j.agg(measures("model_plan", "yhat").alias("model"), measures("baseline_plan", "baseline_plan").alias("baseline"))
+    names = ["days", "mape", "stockout_rate", "excess_value", "skus_covered"]
+    value = {"model": lambda c: F.col(f"model.{c}"), "baseline": lambda c: F.col(f"baseline.{c}"),
+             "difference": lambda c: F.col(f"model.{c}") - F.col(f"baseline.{c}")}
+    return both.select(F.inline(F.array(*[F.struct(F.lit(method).alias("method"), *[of(c).alias(c) for c in names])
+                                          for method, of in value.items()])))
