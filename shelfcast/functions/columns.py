@@ -62,6 +62,11 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(micros_per_day)).cast("int"))
 
 
+def utc_moment(text: str) -> Column:
+    """The timestamp of a UTC date and time, whatever the session time zone."""
+    return F.lit(f"{text}+00:00").cast("timestamp")
+
+
 def weekday0(date: str | Column) -> Column:
     """Weekday with Monday 0 and Sunday 6."""
     return F.weekday(_col(date))

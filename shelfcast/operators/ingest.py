@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import holiday_flag, is_blank, norm_category, norm_key
+from shelfcast.functions.columns import holiday_flag, is_blank, norm_category, norm_key, utc_moment
 
 KEYS = ["sku_id", "store_id", "date"]
 HISTORY_COLUMNS = ["sku_id", "store_id", "date", "category", "units_sold", "is_promotion", "is_holiday",
@@ -79,9 +79,9 @@ def ingest_sales(raw: DataFrame) -> DataFrame:
     return latest_delivery(valid_rows(raw))
 
 
-def sales_as_known_at(raw: DataFrame, known_at) -> DataFrame:
-    """The clean history built only from rows delivered at or before ``known_at``."""
-    return ingest_sales(raw.where(F.col("loaded_at") <= F.lit(known_at).cast("timestamp")))
+def sales_as_known_at(raw: DataFrame, known_at: str) -> DataFrame:
+    """The clean history built only from rows delivered at or before ``known_at`` (UTC)."""
+    return ingest_sales(raw.where(F.col("loaded_at") <= utc_moment(known_at)))
 
 
 def quarantine_report(raw: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfcast.functions.columns import SERIES_KEYS, series_key
+from shelfcast.functions.columns import SERIES_KEYS, series_key, utc_moment
 from shelfcast.session import ensure_checkpoint_dir
 from shelfcast.sources.history_table import path_exists
 from shelfcast.sources.tables import MODEL_VERSIONS, stored
@@ -104,7 +104,7 @@ def publish_records(backtest: DataFrame, run_at: str) -> DataFrame:
     rows = backtest.where((F.col("fold") == 0) & F.col("mape").isNotNull())
     return rows.select(series_key().alias("series_key"),
                        F.to_json(F.struct(F.col("mape").alias("mape"))).alias("metrics_json"),
-                       F.lit(run_at).cast("timestamp").alias("recorded_at"))
+                       utc_moment(run_at).alias("recorded_at"))
 
 
 def append_new_records(existing: DataFrame, records: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import norm_key
+from shelfcast.functions.columns import norm_key, utc_moment
 from shelfcast.operators import evaluate as ev
 from shelfcast.operators import forecast as fc
 from shelfcast.operators import generate as gen
@@ -56,8 +56,8 @@ def incremental_sales_merge(spark: SparkSession, tables_dir: str, since: str = M
     root = work_dir(spark, "incremental_sales_merge")
     hist_path, quarantine_path = f"{root}/history", f"{root}/quarantine"
     ts = F.col("loaded_at")
-    history_table.load_sales(raw.where(ts <= F.lit(since).cast("timestamp")), hist_path, f"{quarantine_path}/initial")
-    window = raw.where((ts > F.lit(since).cast("timestamp")) & (ts <= F.lit(until).cast("timestamp")))
+    history_table.load_sales(raw.where(ts <= utc_moment(since)), hist_path, f"{quarantine_path}/initial")
+    window = raw.where((ts > utc_moment(since)) & (ts <= utc_moment(until)))
     history_table.merge_window(window, hist_path, quarantine_path, window_id="w1")
     return history_table.read_history(spark, hist_path).select(*HISTORY_COLUMNS)
 

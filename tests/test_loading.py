@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import utc_moment
 from shelfcast.operators.ingest import HISTORY_COLUMNS, ingest_sales, quarantine_report, sales_as_known_at
 from shelfcast.operators.panel import dense_panel
 from shelfcast.plans import lifecycle
@@ -110,3 +111,12 @@ def test_schema_is_checked(spark):
         assert "missing column date" in str(e)
     else:
         raise AssertionError("schema drift not detected")
+
+
+def test_moments_are_utc_in_any_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert spark.range(1).select(F.unix_seconds(utc_moment("1970-01-02 00:00:00"))).first()[0] == 86400
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
