@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.tables import stored
+from shelfcast.llm.tables import clashes, named_back, stored
 
 #: Labelled documents that the evidence is learnt from, about; bounds the fit.
 SAMPLE = 20_000
@@ -141,10 +141,13 @@ def classify(docs: DataFrame, evidence: Evidence, levels: list[str], text_col: s
 
     A document counts as good from p_good 0.5 on. A null text is an empty one.
     """
-    docs = docs.drop(*[c for c in ("p_good", "site_share") if c in docs.columns])
+    taken = clashes(docs, ["_site"])
+    docs = docs.drop("p_good", "site_share").withColumnsRenamed(taken)
+    levels, text_col = [taken.get(c, c) for c in levels], taken.get(text_col, text_col)
     ratio = F.element_at(F.array(*[F.lit(r) for r in evidence.ratios]), evidence_bin(evidence.shifts, F.col(text_col)) + 1)
     scored = docs.select(*levels, (1 / (1 + F.exp(-ratio))).alias("p"))
     shares = site_shares(scored, levels).select(F.struct("*").alias("_site"))
     same = [F.col(f"`{c}`").eqNullSafe(F.col(f"_site.{c}")) for c in levels]
-    return (docs.join(shares, same, "left").withColumn("site_share", F.col("_site.share")).drop("_site")
-            .withColumn("p_good", 1 / (1 + F.exp(-(ratio + _odds(F.col("site_share")))))))
+    judged = (docs.join(shares, same, "left").withColumn("site_share", F.col("_site.share")).drop("_site")
+              .withColumn("p_good", 1 / (1 + F.exp(-(ratio + _odds(F.col("site_share")))))))
+    return named_back(judged, taken)

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.tables import stored
+from shelfcast.llm.tables import clashes, named_back, stored
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -44,6 +44,8 @@ def add_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Words are runs of anything but ASCII white space. n_repeat_words counts the words that lie in a run of
     eight words found more than once in the text. A null text has no words.
     """
+    taken = clashes(docs, ["_words", "_lines", "_hashes", "_runs", "_ordered", "_starts"])
+    docs, text_col = docs.withColumnsRenamed(taken), taken.get(text_col, text_col)
     text = F.coalesce(F.col(text_col), F.lit(""))
     inner = F.trim(text, F.lit(SPACES))
     split = docs.drop(*[c for c in [*MEASURES, "base_failed"] if c != text_col]).withColumns({
@@ -65,9 +67,10 @@ def add_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         or (i < size(_ordered) - 1 and _ordered[least(i + 1, size(_ordered) - 1)].run = x.run)), x -> x.at))""")
     covered = F.expr(f"""aggregate(_starts, named_struct('words', 0L, 'last', {-WINDOW}),
         (s, at) -> named_struct('words', s.words + least({WINDOW}, at - s.last), 'last', at), s -> s.words)""")
-    return (ordered.withColumn("_starts", repeated).drop("_ordered")
-            .withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("_starts")
-            .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))))
+    measured = (ordered.withColumn("_starts", repeated).drop("_ordered")
+                .withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("_starts")
+                .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))))
+    return named_back(measured, taken)
 
 
 def binomial_tail(k: Column, n: Column, p: float) -> Column:
@@ -102,11 +105,14 @@ def certify(good: DataFrame, stratum: str, false_rejections: float = FALSE_REJEC
 
 def add_verdict(measured: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
     """Adds ``kept``: the document passes the base rules and every rule certified for its stratum."""
+    taken = clashes(measured, ["_cut"])
+    measured, stratum = measured.withColumnsRenamed(taken), taken.get(stratum, stratum)
     held = cutoffs.select(F.struct("*").alias("_cut"))
     within = reduce(lambda a, b: a & b, [F.coalesce(F.expr(measure) <= F.col(f"_cut.max_{rule}"), F.lit(True))
                                          for rule, (measure, _) in RULES.items()])
-    return (measured.join(held, F.col(f"`{stratum}`").eqNullSafe(F.col("_cut.stratum")), "left")
-            .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(within)).drop("_cut"))
+    judged = (measured.join(held, F.col(f"`{stratum}`").eqNullSafe(F.col("_cut.stratum")), "left")
+              .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(within)).drop("_cut"))
+    return named_back(judged, taken)
 
 
 def labelled_good(measured: DataFrame, labels: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -66,6 +67,16 @@ def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+def clashes(df: DataFrame, names: list[str]) -> dict[str, str]:
+    """New names for the columns of ``df`` that are called like one of ``names``, which an operator uses for its own."""
+    own = {name.lower() for name in names}
+    return {c: f"{c}_{uuid.uuid4().hex[:8]}" for c in df.columns if c.lower() in own}
+
+
+def named_back(df: DataFrame, taken: dict[str, str]) -> DataFrame:
+    return df.withColumnsRenamed({new: old for old, new in taken.items()})
+
+
 def with_position(df: DataFrame, order: list[Column], name: str, purpose: str) -> DataFrame:
     """Adds ``name``, the row's 0-based place in the order of the whole table.
 

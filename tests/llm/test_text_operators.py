@@ -15,6 +15,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shelfcast.llm import jaccard, language, packing, pieces, quality, repeats, rules
 from shelfcast.llm.queries import tokenizer_path
 
@@ -160,6 +161,16 @@ def test_measures_of_rules(spark):
     assert [tuple(r) for r in rows] == [(0, 0, 0, 0, 0, True), (0, 0, 0, 0, 0, True), (17, 19, 0, 0, 16, True), (13, 21, 2, 1, 0, True), (9, 9, 0, 0, 0, True), (16, 16, 0, 0, 0, True)]
 
 
+def test_columns_called_like_those_of_the_stages_are_kept(spark, data_dir):
+    names = ["_words", "_lines", "_starts", "_cut", "_site", "n_words", "kept", "p_good", "site_share"]
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").withColumns({c: F.concat(F.lit(c), "doc_id") for c in names})
+    for stage in (corpus_pipeline.within_rules, corpus_pipeline.of_good_quality):
+        left = stage(spark, docs, f"{data_dir}/sf0.001")
+        assert left.columns == docs.columns
+        rows = left.select("doc_id", *names).collect()
+        assert rows and all(r[c] == f"{c}{r.doc_id}" for r in rows for c in names)
+
+
 def test_binomial_tail_is_exact(spark):
     found = spark.range(1).select(rules.binomial_tail(F.lit(2).cast("long"), F.lit(100).cast("long"), 0.1)).first()[0]
     assert found == pytest.approx(sum(p * 0.1 ** k * 0.9 ** (100 - k) for k, p in enumerate((1, 100, 4950))))
