@@ -11,20 +11,23 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import jaccard, packing, quality, repeats, rules
 from shelfcast.llm.queries import tokenizer_path
-from shelfcast.llm.tables import documents, stored
+from shelfcast.llm.tables import clashes, documents, named_back, stored
 
 
 def within_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the base rules and all that the labels certify for their language."""
-    measured = stored(rules.add_measures(docs), "pipeline-measured")
+    taken = clashes(docs, [*rules.MEASURES, "base_failed", "kept"])
+    measured = stored(rules.add_measures(docs.withColumnsRenamed(taken)), "pipeline-measured")
     cutoffs = rules.certify(rules.labelled_good(measured.drop("text"), documents(spark, tables_dir, "labels")), "lang")
-    return rules.add_verdict(measured, cutoffs, "lang").where("kept").select(docs.columns)
+    return named_back(rules.add_verdict(measured, cutoffs, "lang").where("kept").drop(*rules.MEASURES, "base_failed", "kept"), taken)
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents more likely good than of low quality or toxic."""
     evidence = quality.fit_evidence(quality.labelled_sample(docs, documents(spark, tables_dir, "labels")))
-    return quality.classify(docs, evidence, ["source", "lang"]).where("p_good >= 0.5").select(docs.columns)
+    taken = clashes(docs, ["p_good", "site_share"])
+    judged = quality.classify(docs.withColumnsRenamed(taken), evidence, ["source", "lang"])
+    return named_back(judged.where("p_good >= 0.5").drop("p_good", "site_share"), taken)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
