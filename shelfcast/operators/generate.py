@@ -121,13 +121,22 @@ def _synthesize(days: DataFrame, origin, seed: int) -> DataFrame:
     )
 
 
+def spread(series: DataFrame) -> DataFrame:
+    """The series dealt over as many tasks as the session's shuffles have.
+
+    A table of series is small, so Spark would read it in one task, which then had to make all of their days.
+    """
+    tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return series.repartition(tasks, *SERIES_KEYS)
+
+
 def generate_sales(series: DataFrame, start: str, end: str, seed: int = 42) -> DataFrame:
     """Daily sales rows for every series (sku_id, store_id, category, base_demand, store_factor).
 
     Days come from ``explode(sequence(start, end))`` per series, so the table grows with the
     series count and is generated in parallel by every task.
     """
-    days = series.select("*", F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("date"))
+    days = spread(series).select("*", F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("date"))
     return _synthesize(days, F.lit(start).cast("date"), seed)
 
 
@@ -152,7 +161,7 @@ def calibrated_series(history: DataFrame) -> DataFrame:
 def generate_like(history: DataFrame, seed: int = 42) -> DataFrame:
     """A synthetic table with the same series and day spans as ``history`` and known effects."""
     params = calibrated_series(history)
-    days = params.select("*", F.explode(F.sequence("first_date", "last_date")).alias("date"))
+    days = spread(params).select("*", F.explode(F.sequence("first_date", "last_date")).alias("date"))
     return _synthesize(days, F.col("first_date"), seed)
 
 

@@ -123,3 +123,11 @@ def test_sample_is_reproducible(spark, data_dir):
     b = gen.sample_series(hist.repartition(4), n_skus=10, stores_per_sku=2).collect()
     assert sorted(a) == sorted(b)
     assert len({r.sku_id for r in a}) == 10
+
+
+def test_days_of_few_series_are_generated_by_many_tasks(spark):
+    series = spark.range(1).selectExpr("'A' AS sku_id", "explode(sequence(1, 50)) AS store_id", "'Food' AS category", "50.0D AS base_demand",
+                                       "1.0D AS store_factor").withColumn("store_id", F.col("store_id").cast("string")).coalesce(1)
+    sales = gen.generate_sales(series, "2025-01-01", "2025-01-10")
+    filled = {r.task for r in sales.select(F.spark_partition_id().alias("task")).distinct().collect()}
+    assert len(filled) > 1 and sales.count() == 500
