@@ -2,13 +2,8 @@
 
 Scale notes
 -----------
-A backtest refits every series at several cutoffs. Folds are generated per panel row
-with ``explode(sequence(0, k_max))`` (only the folds whose cutoff the day precedes), so
-no cutoff table is joined; the series' first and last day come from one window over the
-series that shares the panel's partitioning. The per-fold normal-equation sums are then
-a grouped sum on keys that the series partitioning already satisfies, and specs are
-crossed in after the sums, so tuning all specs costs one pass over the panel plus one
-small solve per (series, fold, spec). Scoring tags each recent panel day with the folds that score
+A backtest refits every series at several cutoffs. All folds and specs of a series are fitted from one row
+that holds its days, so tuning costs one pass over the panel plus small solves. Scoring tags each recent panel day with the folds that score
 it and joins the fold models on series and fold, so no day meets a model that does not score it.
 """
 
@@ -18,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import SERIES_KEYS, to_units
-from shelfcast.operators.models import add_prediction, fit_from_sums, normal_equation_sums, spec_modes
+from shelfcast.operators.models import add_prediction, fit_sets, spec_modes, training_sets
 from shelfcast.operators.profiles import exact_percentile
 from shelfcast.sources.tables import stored
 
@@ -38,35 +33,18 @@ def mape_expr(units: Column, yhat: Column) -> Column:
 # Rolling-origin backtest
 
 
-def fold_training_rows(panel: DataFrame, horizon: int = BACKTEST_HORIZON, step: int = BACKTEST_STEP,
-                       n_folds: int = BACKTEST_FOLDS) -> DataFrame:
-    """Panel rows tagged with each fold whose training window they belong to.
+def backtest_models(panel: DataFrame, spec_grid: DataFrame, horizon: int = BACKTEST_HORIZON,
+                    step: int = BACKTEST_STEP, n_folds: int = BACKTEST_FOLDS) -> DataFrame:
+    """Fold models: one row per (series, fold, spec) that yields a model.
 
-    Fold k's cutoff is the series' last date - horizon - k * step. A row belongs to fold k when
-    its date is on or before that cutoff. The panel is dense, so a fold's training window runs
+    Fold k's cutoff is the series' last date - horizon - k * step. The panel is dense, so a fold's training window runs
     from the series' first day to the cutoff.
     """
-    w = Window.partitionBy(*SERIES_KEYS)
-    p = panel.select(*SERIES_KEYS, "date", "units_sold", "is_promotion", "is_holiday",
-                     F.min("date").over(w).alias("first_date"), F.max("date").over(w).alias("last_date"))
-    room = F.datediff(F.col("last_date"), F.col("date")) - F.lit(horizon)
-    k_max = F.least(F.lit(n_folds - 1), F.floor(room / F.lit(step)).cast("int"))
-    folds = F.when(room >= 0, F.sequence(F.lit(0), k_max)).otherwise(F.array().cast("array<int>"))
-    p = p.select("*", F.explode(folds).alias("fold"))
-    cutoff = F.date_sub(F.col("last_date"), F.lit(horizon) + F.col("fold") * F.lit(step))
-    return p.select(*SERIES_KEYS, "fold", cutoff.alias("cutoff"), F.col("first_date").alias("train_start"),
-                    cutoff.alias("train_end"), "date", "units_sold", "is_promotion", "is_holiday")
-
-
-def backtest_models(panel: DataFrame, spec_grid: DataFrame, horizon: int = BACKTEST_HORIZON,
-                    step: int = BACKTEST_STEP, n_folds: int = BACKTEST_FOLDS) -> DataFrame:
-    """Fold models: one row per (series, fold, spec) that yields a model."""
-    train = fold_training_rows(panel, horizon, step, n_folds)
-    group = SERIES_KEYS + ["fold", "cutoff"]
-    sums = normal_equation_sums(train, group, framed=True)
-    fitted = fit_from_sums(sums, spec_grid, group)
+    sets = training_sets(panel.where("date is not null"), SERIES_KEYS)
+    cutoffs = F.transform(F.sequence(F.lit(0), F.lit(n_folds - 1)), lambda k: F.col("ends")[0] - horizon - k * step)
+    fitted = fit_sets(sets.withColumn("ends", cutoffs), spec_grid, SERIES_KEYS).withColumnRenamed("window", "fold")
     modes = spec_modes(spec_grid).select("spec_id", "multiplicative")
-    return fitted.join(modes, "spec_id")
+    return fitted.withColumn("cutoff", F.col("train_end")).join(modes, "spec_id")
 
 
 def fold_scored_rows(panel: DataFrame, horizon: int = BACKTEST_HORIZON, step: int = BACKTEST_STEP,

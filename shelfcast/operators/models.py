@@ -5,19 +5,16 @@ Fitting is ridge regression on the 20 design terms of ``shelfcast.functions.term
 
 Scale notes
 -----------
-The heavy part of a fit - summing X'X, X'y and y'y over every training day of every
-series - is a plain grouped ``sum`` in Spark, with partial aggregation before the shuffle,
-so Python never sees the daily rows. Only one small row per (series, fold) with its
-packed 20x20 sums reaches NumPy (``mapInPandas``), which solves and checks the system.
-No group has to fit in memory and a long series costs no more than a short one on the
-Python side. Specifications are crossed in after the sums (the sums do not depend on the
-spec, only the target scale does, and both scales are summed at once), so tuning all
-specs shuffles each series once.
+Spark gathers the training days of each series into one row of arrays, at most one entry a day. Tasks then
+multiply the terms of a series as one small matrix and solve the systems of many series at once, so no day is a
+row in Python and no sum of products is shuffled. Fits that end on different days (the folds of a backtest) and
+all specifications use the same row, so tuning shuffles each series once.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+import math
+from typing import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,7 +25,8 @@ from pyspark.sql import types as T
 
 import shelfcast
 from shelfcast.functions.columns import SERIES_KEYS, strip_ws
-from shelfcast.functions.terms import (HOLIDAY_SLOT, N_TERMS, PROMO_SLOT, Z90, dot, fitted_slots, from_scale, term_columns)
+from shelfcast.functions.terms import (FOURIER_ORDERS, HINGE_POINTS, HOLIDAY_SLOT, N_TERMS, PROMO_SLOT, WEEK_DAYS, WEEKLY_SLOTS, YEAR_DAYS,
+                                       Z90, dot, fitted_slots, from_scale, term_columns)
 from shelfcast.sources.history_table import path_exists
 
 # The solver runs in Python workers; ship this package's functions with the task so the
@@ -40,6 +38,12 @@ STORED_MODEL_SCHEMA = ("sku_id string, store_id string, spec_id int, train_start
 MODEL_COLUMNS = ["model_id", "sku_id", "store_id", "spec_id", "version", "trained_on", "train_start",
                  "train_end", "n_obs", "coef", "sigma"]
 
+DAY_FIELDS = ["day", "units_sold", "is_promotion", "is_holiday"]
+NO_DATE = -2 ** 31  # stands for a missing date among days since 1970-01-01
+HINGES = np.array(HINGE_POINTS)
+SETS_AT_ONCE = 250  # bounds the memory of a task
+MATRICES_AT_ONCE = 16  # few enough to stay in a core's cache
+
 
 def _is_finite(c):
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
@@ -97,112 +101,163 @@ def add_prediction(df: DataFrame, promo="is_promotion", holiday="is_holiday") ->
 # Fitting
 
 
-def normal_equation_sums(train: DataFrame, group_cols: list[str], framed: bool = False) -> DataFrame:
-    """Per group: n, y'y, X'y and X'X (upper triangle) on both target scales.
+def training_sets(train: DataFrame, group_cols: list[str], framed: bool = False) -> DataFrame:
+    """One row per group with its training days in arrays, its first day and the last day of each fit (``ends``).
 
-    ``train`` carries group_cols, date, units_sold, is_promotion, is_holiday. Unless ``framed``
-    (train_start and train_end already given per row), they are derived per group as its first
-    and last training day.
+    ``train`` carries group_cols, date, units_sold, is_promotion, is_holiday. Unless ``framed`` (train_start and train_end
+    already given per row), there is one fit, from the group's first to its last training day.
     """
-    if framed:
-        framed_rows = train
-    else:
-        w = Window.partitionBy(*group_cols)
-        framed_rows = (train.withColumn("train_start", F.min("date").over(w))
-                       .withColumn("train_end", F.max("date").over(w)))
-    terms = term_columns("date", "train_start", "train_end", "is_promotion", "is_holiday")
-    y = F.col("units_sold").cast("double")
-    ylog = F.log1p(y)
-    aggs = [F.count(F.lit(1)).alias("n_obs"), F.sum(y * y).alias("yy"), F.sum(ylog * ylog).alias("yly")]
-    aggs += [F.sum(terms[i] * y).alias(f"xy{i}") for i in range(N_TERMS)]
-    aggs += [F.sum(terms[i] * ylog).alias(f"xly{i}") for i in range(N_TERMS)]
-    aggs += [F.sum(terms[i] * terms[j]).alias(f"xx{i}_{j}") for i in range(N_TERMS) for j in range(i, N_TERMS)]
-    sums = framed_rows.groupBy(*group_cols, "train_start", "train_end").agg(*aggs)
-    return sums.select(
-        *group_cols, "train_start", "train_end", "n_obs", "yy", "yly",
-        F.array(*[F.col(f"xy{i}") for i in range(N_TERMS)]).alias("xy"),
-        F.array(*[F.col(f"xly{i}") for i in range(N_TERMS)]).alias("xly"),
-        F.array(*[F.col(f"xx{i}_{j}") for i in range(N_TERMS) for j in range(i, N_TERMS)]).alias("xx"),
-    )
-
-
-def _unpack(xx: np.ndarray) -> np.ndarray:
-    a = np.zeros((N_TERMS, N_TERMS))
-    iu = np.triu_indices(N_TERMS)
-    a[iu] = xx
-    return a + np.triu(a, 1).T
-
-
-def solve_one(n_obs: int, span_days: int, yy: float, xy: np.ndarray, xx: np.ndarray, changepoints: int,
-              weekly_order: int, yearly_order: int, ridge: float) -> tuple[list[float], float] | None:
-    """Solve one series' ridge system; None when the fit is not defined.
+    known = lambda c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
+    day = F.struct(F.coalesce(F.unix_date("date"), F.lit(NO_DATE)).alias("day"), known("units_sold"), known("is_promotion"), known("is_holiday"))
+    span = ["train_start", "train_end"] if framed else []
+    ends = [] if framed else [F.min("date").alias("train_start"), F.max("date").alias("train_end")]
+    sets = train.groupBy(*group_cols, *span).agg(F.collect_list(day).alias("d"), *ends).where("train_start is not null and train_end is not null")
+    return sets.select(*group_cols, *[F.col(f"d.{c}").alias(c) for c in DAY_FIELDS], F.unix_date("train_start").alias("start"),
+                       F.array(F.unix_date("train_end")).alias("ends"))
+
+
+def _waves(day: np.ndarray) -> np.ndarray:
+    """The 12 weekly and yearly terms of each day."""
+    first, last = int(day.min()), int(day.max())
+    if last - first < len(day):  # the days repeat, so each is computed once
+        return _waves_of(np.arange(first, last + 1))[day - first]
+    return _waves_of(day)
+
+
+def _waves_of(day: np.ndarray) -> np.ndarray:
+    angles = [2.0 * math.pi * k / period * day for period in (WEEK_DAYS, YEAR_DAYS) for k in range(1, FOURIER_ORDERS + 1)]
+    return np.stack([wave(angle) for angle in angles for wave in (np.sin, np.cos)], axis=1)
+
+
+def normal_equations(sets: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
+    """The fits of some ``training_sets`` (row, window, first, last, n_obs) and the products of their terms and targets.
+
+    A fit's matrix holds X'X of the 20 terms, and in its last two rows and columns the units and log1p(units).
+    """
+    parts = [_products(sets.iloc[at:at + MATRICES_AT_ONCE], at) for at in range(0, len(sets), MATRICES_AT_ONCE)]
+    fits = [fit for found, _ in parts for fit in found]
+    products = np.array([product for _, found in parts for product in found]).reshape(-1, N_TERMS + 2, N_TERMS + 2)
+    return pd.DataFrame(fits, columns=["row", "window", "first", "last", "n_obs"]), products
+
+
+def _products(sets: pd.DataFrame, first_row: int) -> tuple[list[tuple[int, ...]], list[np.ndarray]]:
+    sizes = sets["day"].map(len).to_numpy()
+    day, units, promo, holiday = (np.concatenate(sets[c].to_list()) for c in DAY_FIELDS)
+    order = np.lexsort((day, np.repeat(np.arange(len(sets)), sizes)))
+    day = day[order].astype(np.int64)
+    x = np.empty((len(day), N_TERMS + 2))
+    x[:, 0] = 1.0
+    x[:, WEEKLY_SLOTS[0]:PROMO_SLOT] = _waves(day)
+    x[:, PROMO_SLOT], x[:, HOLIDAY_SLOT], x[:, N_TERMS] = promo[order], holiday[order], units[order]
+    x[:, N_TERMS + 1] = np.log1p(x[:, N_TERMS])
+    undated = day == NO_DATE  # such rows count in the terms that need no date
+    x[undated, WEEKLY_SLOTS[0]:PROMO_SLOT] = 0.0
+    fits, products = [], []
+    for row, (to, size, start, ends) in enumerate(zip(np.cumsum(sizes), sizes, sets["start"], sets["ends"]), first_row):
+        days = day[to - size:to]
+        for window, end in enumerate(ends):
+            n = int(np.searchsorted(days, end, "right"))
+            if n == 0 or end <= start:
+                continue
+            used, tau = x[to - size:to - size + n], (days[:n] - start) / (end - start)
+            used[:, 1] = tau
+            np.maximum(tau[:, None] - HINGES, 0.0, out=used[:, 2:6])
+            if days[0] == NO_DATE:
+                used[undated[to - size:to - size + n], 1:6] = 0.0
+            fits.append((row, window, start, end, n))
+            products.append(used.T @ used)
+    return fits, products
+
+
+def _full_rank(a: np.ndarray) -> np.ndarray:
+    """Which of the matrices have full rank; only those that are close to singular need their singular values."""
+    size = a.shape[1]
+    try:
+        condition = np.linalg.norm(a, axis=(1, 2)) * np.linalg.norm(np.linalg.inv(a), axis=(1, 2))
+        full = condition * size * np.finfo(float).eps < 0.01
+    except np.linalg.LinAlgError:  # at least one is singular
+        full = np.zeros(len(a), dtype=bool)
+    if not full.all():
+        full[~full] = np.linalg.matrix_rank(a[~full]) == size
+    return full
+
+
+def solve_fits(fits: pd.DataFrame, products: np.ndarray, multiplicative: bool, changepoints: int, weekly_order: int,
+               yearly_order: int, ridge: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The fits that one specification defines a model for (their places), with their coefficients and sigmas.
 
     No model when there are fewer than 2p training days, the minimiser is not unique
     (singular penalised system) or any value is not finite.
     """
-    slots = fitted_slots(int(changepoints), int(weekly_order), int(yearly_order), span_days >= 364)
-    p = len(slots)
-    if n_obs < 2 * p:
-        return None
-    full = _unpack(np.asarray(xx, dtype=float))
-    a = full[np.ix_(slots, slots)]
-    b = np.asarray(xy, dtype=float)[slots]
-    pen = np.full(p, float(ridge))
-    pen[0] = 0.0  # the intercept is not penalised
-    a_pen = a + np.diag(pen)
-    if not np.all(np.isfinite(a_pen)) or not np.all(np.isfinite(b)):
-        return None
-    if np.linalg.matrix_rank(a_pen) < p:
-        return None
-    beta = np.linalg.solve(a_pen, b)
-    sse = float(yy - 2.0 * beta @ b + beta @ a @ beta)
-    sse = max(sse, 0.0)
-    sigma = float(np.sqrt(sse / (n_obs - p)))
-    coef = np.zeros(N_TERMS)
-    coef[slots] = beta
-    if not (np.all(np.isfinite(coef)) and np.isfinite(sigma)):
-        return None
-    return coef.tolist(), sigma
-
-
-def _solver(key_cols: list[str]):
+    target = N_TERMS + int(multiplicative)
+    coef, sigma = np.full((len(fits), N_TERMS), np.nan), np.full(len(fits), np.nan)
+    n_obs, whole_year = fits["n_obs"].to_numpy(), (fits["last"] - fits["first"]).to_numpy() >= 364
+    for yearly in (False, True):
+        slots = fitted_slots(changepoints, weekly_order, yearly_order, yearly)
+        p = len(slots)
+        at = np.flatnonzero((whole_year == yearly) & (n_obs >= 2 * p))
+        a, b = products[np.ix_(at, slots, slots)], products[np.ix_(at, slots, [target])]
+        penalised = a + np.diag([0.0] + [ridge] * (p - 1))  # the intercept is not penalised
+        usable = np.isfinite(penalised).all(axis=(1, 2)) & np.isfinite(b).all(axis=(1, 2))
+        usable[usable] = _full_rank(penalised[usable])
+        at, a, b = at[usable], a[usable], b[usable]
+        beta = np.linalg.solve(penalised[usable], b)
+        sse = products[at, target, target] + (beta * (a @ beta - 2.0 * b)).sum(axis=(1, 2))
+        coef[at] = 0.0
+        coef[at[:, None], slots] = beta[:, :, 0]
+        sigma[at] = np.sqrt(np.maximum(sse, 0.0) / (n_obs[at] - p))
+    found = np.flatnonzero(np.isfinite(coef).all(axis=1) & np.isfinite(sigma))
+    return found, coef[found], sigma[found]
+
+
+def _solver(key_cols: list[str], expand: Callable[[pd.DataFrame], pd.DataFrame] | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out_rows = []
-            for r in pdf.itertuples(index=False):
-                mult = bool(r.multiplicative)
-                res = solve_one(int(r.n_obs), int(r.span_days), r.yly if mult else r.yy,
-                                r.xly if mult else r.xy, r.xx, r.changepoints, r.weekly_order,
-                                r.yearly_order, r.ridge)
-                if res is None:
+            for at in range(0, len(pdf), SETS_AT_ONCE):
+                sets = pdf.iloc[at:at + SETS_AT_ONCE]
+                specs = np.reshape(sets["specs"].iloc[0], (-1, 6))
+                sets = expand(sets) if expand else sets
+                if not len(sets):
                     continue
-                row = {c: getattr(r, c) for c in key_cols}
-                row["coef"], row["sigma"] = res
-                out_rows.append(row)
-            yield pd.DataFrame(out_rows, columns=key_cols + ["coef", "sigma"])
+                fits, products = normal_equations(sets)
+                for spec_id, multiplicative, changepoints, weekly_order, yearly_order, ridge in specs:
+                    mine = np.arange(len(fits))
+                    if "chosen_spec" in sets:
+                        mine = np.flatnonzero(sets["chosen_spec"].to_numpy()[fits["row"]] == spec_id)
+                    found, coef, sigma = solve_fits(fits.iloc[mine], products[mine], bool(multiplicative), int(changepoints),
+                                                    int(weekly_order), int(yearly_order), ridge)
+                    if not len(found):
+                        continue
+                    models = fits.iloc[mine[found]]
+                    out = sets[key_cols].iloc[models["row"]].reset_index(drop=True)
+                    yield out.assign(spec_id=int(spec_id), coef=list(coef), sigma=sigma,
+                                     **{c: models[c].to_numpy() for c in ("window", "first", "last", "n_obs")})
     return run
 
 
-def fit_from_sums(sums: DataFrame, specs: DataFrame, group_cols: list[str],
-                  spec_choice: DataFrame | None = None) -> DataFrame:
-    """Solve every (group, spec) pair; a group meets each spec of the grid.
+def fit_sets(sets: DataFrame, specs: DataFrame, group_cols: list[str], spec_choice: DataFrame | None = None,
+             expand: Callable[[pd.DataFrame], pd.DataFrame] | None = None, expanded_cols: str = "") -> DataFrame:
+    """Solve every fit of the ``training_sets`` for each spec of the grid; ``window`` is a fit's place in ``ends``.
 
-    With ``spec_choice`` (group keys and spec_id), each group is solved only for its chosen spec.
+    With ``spec_choice`` (group keys and spec_id), each group is solved only for its chosen spec. ``expand`` makes the
+    training sets from other rows per group, with the further key columns that ``expanded_cols`` declares.
     """
-    grid = spec_modes(specs)
-    if spec_choice is None:
-        tasks = sums.crossJoin(grid)
-    else:
-        tasks = sums.join(spec_choice.select(*group_cols, "spec_id"), group_cols).join(grid, "spec_id")
-    tasks = tasks.withColumn("span_days", F.datediff("train_end", "train_start"))
-    key_cols = group_cols + ["spec_id", "train_start", "train_end", "n_obs"]
-    in_schema = {f.name: f.dataType for f in tasks.schema.fields}
-    out_schema = T.StructType([T.StructField(c, in_schema[c], True) for c in key_cols]
-                              + [T.StructField("coef", T.ArrayType(T.DoubleType()), True),
-                                 T.StructField("sigma", T.DoubleType(), True)])
-    cols = key_cols + ["multiplicative", "changepoints", "weekly_order", "yearly_order", "ridge", "span_days",
-                       "yy", "yly", "xy", "xly", "xx"]
-    return tasks.select(*cols).mapInPandas(_solver(key_cols), out_schema)
+    number = lambda c: F.col(c).cast("double")
+    settings = [F.coalesce(number("multiplicative"), F.lit(0.0)), *map(number, ("changepoints", "weekly_order", "yearly_order", "ridge"))]
+    grid = spec_modes(specs).agg(F.flatten(F.collect_list(F.array(number("spec_id"), *settings))).alias("specs"))
+    if spec_choice is not None:
+        sets = sets.join(spec_choice.select(*group_cols, F.col("spec_id").alias("chosen_spec")), group_cols)
+    keys = T.StructType([*sets.select(*group_cols).schema.fields, *T.StructType.fromDDL(expanded_cols).fields] if expanded_cols
+                        else sets.select(*group_cols).schema.fields)
+    solved = T.StructType.fromDDL("spec_id int, window int, first int, last int, n_obs bigint, coef array<double>, sigma double")
+    models = sets.crossJoin(F.broadcast(grid)).mapInPandas(_solver(keys.names, expand), T.StructType(keys.fields + solved.fields))
+    return models.select(*keys.names, "spec_id", F.date_from_unix_date("first").alias("train_start"),
+                         F.date_from_unix_date("last").alias("train_end"), "n_obs", "coef", "sigma", "window")
+
+
+def fit_days(train: DataFrame, specs: DataFrame, group_cols: list[str], spec_choice: DataFrame | None = None, framed: bool = False) -> DataFrame:
+    """One model for each group of training days and each spec of the grid (or the group's chosen one)."""
+    return fit_sets(training_sets(train, group_cols, framed), specs, group_cols, spec_choice).drop("window")
 
 
 def training_rows(panel: DataFrame, cutoff=None) -> DataFrame:
@@ -221,9 +276,7 @@ def fit_models(panel: DataFrame, spec_grid: DataFrame, spec_id: int = 1, cutoff=
     filter (and no global maximum) is needed then.
     """
     train = training_rows(panel, cutoff)
-    sums = normal_equation_sums(train, SERIES_KEYS)
-    specs = spec_grid.where(F.col("spec_id") == F.lit(spec_id))
-    fitted = fit_from_sums(sums, specs, SERIES_KEYS)
+    fitted = fit_days(train, spec_grid.where(F.col("spec_id") == F.lit(spec_id)), SERIES_KEYS)
     return fitted.select(*SERIES_KEYS, "spec_id", "train_start", "train_end", "n_obs", "coef", "sigma")
 
 
@@ -245,6 +298,6 @@ def fitted_lifts(sales: DataFrame, spec: DataFrame) -> DataFrame:
 
     ``sales`` has one row for each day of each series, as a generated table or a dense panel does.
     """
-    models = fit_from_sums(normal_equation_sums(training_rows(sales), SERIES_KEYS), spec, SERIES_KEYS)
+    models = fit_days(training_rows(sales), spec, SERIES_KEYS)
     return models.select(*SERIES_KEYS, F.col("n_obs").alias("days"), F.exp(F.col("coef")[PROMO_SLOT]).alias("promo_lift"),
                          F.exp(F.col("coef")[HOLIDAY_SLOT]).alias("holiday_lift"))

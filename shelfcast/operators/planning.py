@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import SERIES_KEYS, holiday_flag, safe_div, to_units
 from shelfcast.operators.evaluate import (BACKTEST_FOLDS, BACKTEST_HORIZON, BACKTEST_STEP, fold_scored_rows, mape_expr,
                                           seasonal_naive)
-from shelfcast.operators.models import add_prediction, fit_from_sums, normal_equation_sums, with_mode
+from shelfcast.operators.models import add_prediction, fit_days, with_mode
 from shelfcast.operators.profiles import exact_percentile
 
 STOCK_LEVELS = (50, 60, 70, 80, 90, 95, 99)
@@ -75,7 +75,7 @@ def fit_chosen(panel: DataFrame, spec_grid: DataFrame, chosen: DataFrame) -> Dat
     """The models of the series with a chosen spec_id, fitted on their whole history."""
     winners = chosen.where("spec_id is not null").select(*SERIES_KEYS, "spec_id")
     days = panel.select(*SERIES_KEYS, "date", "units_sold", "is_promotion", "is_holiday").join(winners.select(*SERIES_KEYS), SERIES_KEYS, "left_semi")
-    return fit_from_sums(normal_equation_sums(days, SERIES_KEYS), spec_grid, SERIES_KEYS, spec_choice=winners)
+    return fit_days(days, spec_grid, SERIES_KEYS, spec_choice=winners)
 
 
 def champion_forecasts(panel: DataFrame, spec_grid: DataFrame, chosen: DataFrame, models: DataFrame, horizon: int = BACKTEST_HORIZON) -> DataFrame:
@@ -103,7 +103,7 @@ def group_totals(panel: DataFrame, members: DataFrame) -> DataFrame:
 
 def fit_groups(days: DataFrame, spec_grid: DataFrame, group: list[str], framed: bool = False) -> DataFrame:
     """One model for each group of days and each specification of the grid; ``framed`` days carry their training span."""
-    return fit_from_sums(normal_equation_sums(days, group, framed), spec_grid, group)
+    return fit_days(days, spec_grid, group, framed=framed)
 
 
 def next_days(models: DataFrame, after: DataFrame, horizon: int = BACKTEST_HORIZON) -> DataFrame:

@@ -14,8 +14,7 @@ from shelfcast.functions.columns import SERIES_KEYS, series_key, utc_moment
 from shelfcast.session import ensure_checkpoint_dir
 from shelfcast.sources.history_table import path_exists
 from shelfcast.sources.tables import MODEL_VERSIONS, stored
-from shelfcast.operators.models import (MODEL_COLUMNS, fit_from_sums, latest_usable_models, normal_equation_sums,
-                                        training_rows)
+from shelfcast.operators.models import MODEL_COLUMNS, fit_days, latest_usable_models, training_rows
 
 METRICS_SCHEMA = "series_key string, metrics_json string, recorded_at timestamp"
 DEFAULT_SPEC = 1
@@ -59,8 +58,7 @@ def retrain(spark: SparkSession, panel: DataFrame, registry: DataFrame, spec_gri
     cutoff = F.date_sub(F.lit(as_of).cast("date"), 1)
     due = due_series(panel, registry, as_of, every_days)
     train = training_rows(panel, cutoff).join(due.select(*SERIES_KEYS), SERIES_KEYS, "left_semi")
-    sums = normal_equation_sums(train, SERIES_KEYS)
-    fitted = fit_from_sums(sums, spec_grid, SERIES_KEYS, spec_choice=due).join(due, SERIES_KEYS + ["spec_id"])
+    fitted = fit_days(train, spec_grid, SERIES_KEYS, spec_choice=due).join(due, SERIES_KEYS + ["spec_id"])
     new = stored(fitted.withColumn("trained_on", F.lit(as_of).cast("date")), "retrained")  # numbered and joined: fit once
     start = registry.agg(F.coalesce(F.max("model_id"), F.lit(0)).alias("max_id"))
     new = _number_rows(spark, new, SERIES_KEYS, start)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from shelfcast.plans import evaluation, features, forecasting, sales
+import datetime
+
+from shelfcast.operators import evaluate, models, replay
+from shelfcast.plans import common, features, forecasting, sales
 
 
 def _plan(df) -> str:
@@ -15,7 +18,16 @@ def test_python_only_in_the_fit(spark, data_dir):
                 forecasting.model_fitted_values):
         plan = _plan(job(spark, tables))
         assert "MapInPandas" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "MapInPandas" in _plan(evaluation.fit_models(spark, tables))
+    assert "MapInPandas" in _plan(models.fit_models(common.panel(spark, tables), common.spec_grid(spark, tables)))
+
+
+def test_days_are_not_copied_for_each_fit(spark, data_dir):
+    tables = f"{data_dir}/odd"
+    grid = common.spec_grid(spark, tables)
+    panel = common.panel(spark, tables)
+    copies = lambda df: _plan(df).count("Generate ")
+    assert copies(evaluate.backtest_models(panel, grid)) == copies(panel)  # those of gap filling
+    assert copies(replay.weekly_models(common.raw_sales(spark, tables), grid, datetime.date(2025, 10, 1), 13)) == 0
 
 
 def test_windows_are_partitioned(spark, data_dir):
