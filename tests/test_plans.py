@@ -33,7 +33,7 @@ def test_days_are_not_copied_for_each_fit(spark, data_dir):
 def test_windows_are_partitioned(spark, data_dir):
     plan = _plan(features.lag_features(spark, f"{data_dir}/odd"))
     assert "SinglePartition" not in plan
-    assert plan.count("Exchange hashpartitioning") == 2  # loading by key and day, then one series shuffle
+    assert plan.count("Exchange hashpartitioning") == 1  # by series, for loading and for the lags
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
