@@ -9,7 +9,7 @@ Scale notes
 -----------
 One window pass over the history partitioned by series does everything: ``lead(date)``
 finds the next present day and ``last(..., ignorenulls)`` carries category and price
-forward; each row then emits itself plus the days of the gap after it. There is no
+forward; each row then emits its own day and those of the gap after it. There is no
 calendar join. The window shuffles on (sku_id, store_id) only, so every downstream
 per-series operator (lags, rolling statistics, fits) reuses that partitioning. A series
 holds at most one row per day, so no window partition can grow with the data volume.
@@ -40,23 +40,16 @@ def dense_panel(history: DataFrame, keys: list[str] = SERIES_KEYS) -> DataFrame:
         F.last("category", ignorenulls=True).over(upto).alias("category_ff"),
         F.last("unit_price", ignorenulls=True).over(upto).alias("price_ff"),
     )
-    own = F.struct(
-        F.col("date").alias("date"), F.col("category").alias("category"),
-        F.col("units_sold").cast("long").alias("units_sold"), F.col("is_promotion").cast("int").alias("is_promotion"),
-        F.col("is_holiday").cast("int").alias("is_holiday"), F.col("unit_price").alias("unit_price"),
-        F.lit(0).alias("filled"),
-    )
-    gap_days = F.when(
-        F.datediff("next_date", "date") > 1,
-        F.sequence(F.date_add("date", 1), F.date_sub("next_date", 1)),
-    ).otherwise(F.array().cast("array<date>"))
-    gaps = F.transform(gap_days, lambda d: F.struct(
-        d.alias("date"), F.col("category_ff").alias("category"), F.lit(0).cast("long").alias("units_sold"),
-        F.lit(0).alias("is_promotion"), holiday_flag(d).alias("is_holiday"), F.col("price_ff").alias("unit_price"),
-        F.lit(1).alias("filled"),
-    ))
-    rows = df.select(*keys, F.explode(F.concat(F.array(own), gaps)).alias("r"))
-    return rows.select(*keys, *[F.col("r").getField(c).alias(c) for c in PANEL_COLUMNS[2:]])
+    until = F.greatest("date", F.date_sub("next_date", 1))
+    days = df.withColumn("day", F.explode_outer(F.sequence("date", until)))
+    own = F.col("day").eqNullSafe(F.col("date"))
+    value = lambda present, missing: F.when(own, present).otherwise(missing)
+    return days.select(
+        *keys, F.col("day").alias("date"), value(F.col("category"), F.col("category_ff")).alias("category"),
+        value(F.col("units_sold").cast("long"), F.lit(0).cast("long")).alias("units_sold"),
+        value(F.col("is_promotion").cast("int"), F.lit(0)).alias("is_promotion"),
+        value(F.col("is_holiday").cast("int"), holiday_flag("day")).alias("is_holiday"),
+        value(F.col("unit_price"), F.col("price_ff")).alias("unit_price"), value(F.lit(0), F.lit(1)).alias("filled"))
 
 
 def series_bucket(n_buckets: int):
