@@ -73,6 +73,26 @@ def test_one_document_of_each_group_stays(spark):
     assert left.columns == documents(spark, []).columns and sorted(kept) == sorted(set(groups.values()))
 
 
+def test_only_crowded_sets_share_a_tree():
+    bits = np.random.default_rng(3).permutation(8192)
+    base, crowd = np.zeros((42, 8192), np.uint8), 41
+    for i in range(crowd):  # any two of the crowd differ in 180 places, where a link allows 222
+        base[i, bits[90 * i:90 * i + 90]] = 1
+    base[crowd] = base[0]
+    base[crowd, bits[90 * crowd:90 * crowd + 200]] = 1
+    sketch = np.packbits(base, axis=1).view(np.uint64)
+    found = {(min(i, int(j)), max(i, int(j))): tree for i, others, tree in jaccard.close_pairs(np.full(42, 1000), sketch, None, 80) for j in others}
+    assert found.pop((0, crowd)) == 0
+    assert len(found) == crowd - 1 and len(set(found.values()) - {0}) == 1
+
+
+def test_trees_are_compared_again_only_where_sets_stay_apart(spark):
+    checked = spark.createDataFrame([(1, 2, [7], True), (1, 3, [7, 8], False), (2, 3, [], True), (4, 5, [9], False), (4, 6, [9], True)],
+                                    "a long, b long, trees array<long>, linked boolean")
+    groups = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (4, 4), (6, 4)], "set_id long, group long")
+    assert sorted(map(tuple, jaccard.open_trees(checked, groups).collect())) == [(9, 4), (9, 5), (9, 6)]
+
+
 @pytest.mark.parametrize("long_unit", [0, pieces.LONG_UNIT])
 def test_pieces_are_those_of_the_library(spark, long_unit):
     path = tokenizer_path("piece_bpe_32k.model")
