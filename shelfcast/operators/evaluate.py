@@ -9,11 +9,16 @@ it and joins the fold models on series and fold, so no day meets a model that do
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import SERIES_KEYS, to_units
-from shelfcast.operators.models import add_prediction, fit_sets, spec_modes, training_sets
+from shelfcast.functions.terms import N_TERMS
+from shelfcast.operators.models import DAY_FIELDS, add_prediction, fit_sets, residual_sums, spec_modes, training_sets
 from shelfcast.operators.profiles import exact_percentile
 from shelfcast.sources.tables import stored
 
@@ -132,11 +137,37 @@ def ar1_from_residuals(resid: DataFrame, group_cols: list[str], last_day_col: st
     g = r.groupBy(*group_cols).agg(
         F.sum(F.col("residual") * F.col("prev_r")).alias("num"), F.sum(F.col("prev_r") * F.col("prev_r")).alias("den"),
         F.max(F.when(F.col("date") == F.col(last_day_col), F.col("residual"))).alias("last_r"))
+    return _ar1(g, group_cols)
+
+
+def _ar1(g: DataFrame, group_cols: list[str]) -> DataFrame:
+    """phi and last residual from a group's sums of products (``num``, ``den``) and ``last_r``."""
     raw_phi = F.when(F.coalesce(F.col("den"), F.lit(0.0)) == 0, F.lit(0.0)).otherwise(F.col("num") / F.col("den"))
     phi = F.greatest(F.lit(-PHI_LIMIT), F.least(F.lit(PHI_LIMIT), raw_phi))
     return g.select(*group_cols, phi.alias("phi"), F.coalesce(F.col("last_r"), F.lit(0.0)).alias("last_residual"))
 
 
+def fold_residual_sums(panel: DataFrame, models: DataFrame) -> DataFrame:
+    """The sums that ``ar1_from_residuals`` takes over the training days of each fold model, up to its cutoff.
+
+    A series' days come as one row of arrays that all of its folds share, so days are neither copied for each fold nor sorted.
+    """
+    frame = F.array(F.col("fold").cast("double"), *[F.unix_date(c).cast("double") for c in ("train_start", "train_end", "cutoff")],
+                    F.col("multiplicative").cast("double"))
+    folds = models.groupBy(*SERIES_KEYS).agg(F.flatten(F.collect_list(F.concat(frame, "coef"))).alias("models"))
+    sets = training_sets(panel.where("date is not null"), SERIES_KEYS).join(folds, SERIES_KEYS)
+    keys = ", ".join(f"{c} string" for c in SERIES_KEYS)
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            found = [(at, *fold) for at, (days, mine) in enumerate(zip(pdf[DAY_FIELDS].itertuples(index=False), pdf["models"]))
+                     for fold in residual_sums(*days, np.reshape(mine, (-1, 5 + N_TERMS)))]
+            out = pd.DataFrame(found, columns=["at", "fold", "num", "den", "last_r"])
+            yield pd.concat([pdf[SERIES_KEYS].iloc[out.pop("at")].reset_index(drop=True), out], axis=1)
+
+    return sets.select(*SERIES_KEYS, *DAY_FIELDS, "models").mapInPandas(sums, f"{keys}, fold int, num double, den double, last_r double")
+
+
 def hybrid_correction(base: Column, phi: Column, last_residual: Column, step: Column) -> Column:
     return base + F.pow(phi, step.cast("double")) * last_residual
 
@@ -148,11 +179,7 @@ def hybrid_backtest(panel: DataFrame, spec_grid: DataFrame, spec_id: int = 1, ho
     models = stored(backtest_models(panel, specs, horizon, step, n_folds), "hybrid_backtest")
     group = SERIES_KEYS + ["fold"]
     m = models.select(*group, "cutoff", "train_start", "train_end", "coef", "sigma", "multiplicative")
-    days = panel.select(*SERIES_KEYS, "date", "units_sold", "is_promotion", "is_holiday")
-    train = add_prediction(days.join(m, SERIES_KEYS).where(
-        (F.col("date") >= F.col("train_start")) & (F.col("date") <= F.col("cutoff"))))
-    train = train.withColumn("residual", F.col("units_sold") - F.col("yhat"))
-    ar = ar1_from_residuals(train, group, "cutoff")
+    ar = _ar1(fold_residual_sums(panel, m), group)
     scored = scored_days(panel, models, horizon, step, n_folds).join(ar, group)
     hyb = hybrid_correction(F.col("yhat"), F.col("phi"), F.col("last_residual"), F.col("step"))
     u = F.col("units_sold")

@@ -169,6 +169,30 @@ def _products(sets: pd.DataFrame, first_row: int) -> tuple[list[tuple[int, ...]]
     return fits, products
 
 
+def residual_sums(day: np.ndarray, units: np.ndarray, promo: np.ndarray, holiday: np.ndarray,
+                  models: np.ndarray) -> Iterator[tuple[int, float, float, float]]:
+    """For each model of a series, the sums of r(d) r(d-1) and r(d-1)^2 over its training days, and the last day's residual.
+
+    A row of ``models`` has a number that is given back, the model's first, last and last compared day, whether it is
+    multiplicative, and its coefficients.
+    """
+    order = np.argsort(day)
+    day = day[order].astype(np.int64)
+    x = np.ones((len(day), N_TERMS))
+    x[:, WEEKLY_SLOTS[0]:PROMO_SLOT] = _waves(day)
+    x[:, PROMO_SLOT], x[:, HOLIDAY_SLOT] = promo[order], holiday[order]
+    for number, start, end, until, multiplicative, *coef in models:
+        used = slice(*np.searchsorted(day, [start, until + 1]))
+        x[used, 1] = (day[used] - start) / (end - start)
+        x[used, 2:6] = np.maximum(x[used, 1:2] - HINGES, 0.0)
+        fitted = x[used] @ coef
+        residual = units[order[used]] - (np.expm1(fitted) if multiplicative else fitted)
+        before, after = residual[:-1], residual[1:]
+        next_day = np.diff(day[used]) == 1
+        last = residual[-1] if len(residual) and day[used][-1] == until else 0.0
+        yield int(number), float(before[next_day] @ after[next_day]), float(before[next_day] @ before[next_day]), float(last)
+
+
 def _full_rank(a: np.ndarray) -> np.ndarray:
     """Which of the matrices have full rank; only those that are close to singular need their singular values."""
     size = a.shape[1]

@@ -86,3 +86,10 @@ def test_residual_correction(spark):
     assert found == {"A": (0.5, 2.0), "B": (0.99, 5.0), "C": (0.0, 0.0)}
     step = spark.range(1, 4).select(ev.hybrid_correction(F.lit(10.0), F.lit(0.5), F.lit(2.0), F.col("id")))
     assert [r[0] for r in step.collect()] == [11.0, 10.5, 10.25]
+
+
+def test_residual_sums_of_each_fold(spark, days):
+    folds = spark.createDataFrame([constant_model(0, 1, 9, 5.0), constant_model(1, 1, 13, 5.0, 1.0)], MODEL).withColumnsRenamed({"model_id": "fold"})
+    found = ev.fold_residual_sums(days, folds.withColumn("cutoff", F.col("train_end"))).collect()
+    # One unit too many a day; in the second fold two on the promotion day and five on the day without sales.
+    assert rows_of(found) == [("A", "1", 0, 9.0, 9.0, -1.0), ("A", "1", 1, 27.0, 40.0, -1.0)]

@@ -30,6 +30,12 @@ def test_days_are_not_copied_for_each_fit(spark, data_dir):
     assert copies(replay.weekly_models(common.raw_sales(spark, tables), grid, datetime.date(2025, 10, 1), 13)) == 0
 
 
+def test_training_days_are_not_sorted_for_each_fold(spark, data_dir):
+    tables = f"{data_dir}/odd"
+    plan = _plan(evaluate.hybrid_backtest(common.stored_panel(spark, tables), common.spec_grid(spark, tables)))
+    assert "lag(" not in plan
+
+
 def test_windows_are_partitioned(spark, data_dir):
     plan = _plan(features.lag_features(spark, f"{data_dir}/odd"))
     assert "SinglePartition" not in plan
