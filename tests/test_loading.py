@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import utc_moment
+from shelfcast.functions.columns import strip_ws, utc_moment
 from shelfcast.operators.ingest import HISTORY_COLUMNS, ingest_sales, quarantine_report, sales_as_known_at
 from shelfcast.operators.panel import dense_panel
 from shelfcast.plans import lifecycle
@@ -120,3 +120,9 @@ def test_moments_are_utc_in_any_session_time_zone(spark):
         assert spark.range(1).select(F.unix_seconds(utc_moment("1970-01-02 00:00:00"))).first()[0] == 86400
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_white_space_is_trimmed_at_the_ends_only(spark):
+    texts = [None, "", " ", "a b", " a", "a\t", "\x0b\x0ca\r\n", "é ", "\x01a ", "梦\u00a0"]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(strip_ws("t")).collect()
+    assert [r[0] for r in found] == [None, "", "", "a b", "a", "a", "a", "é", "\x01a", "梦\u00a0"]
