@@ -86,6 +86,15 @@ def test_only_crowded_sets_share_a_tree():
     assert len(found) == crowd - 1 and len(set(found.values()) - {0}) == 1
 
 
+def test_a_list_gives_fewer_pairs_than_sets():
+    bits = np.random.default_rng(4).permutation(8192)
+    base = np.zeros((20, 8192), np.uint8)
+    for i in range(20):  # any two differ in 180 places, where a link allows 222
+        base[i, bits[90 * i:90 * i + 90]] = 1
+    found = list(jaccard.close_pairs(np.full(20, 1000), np.packbits(base, axis=1).view(np.uint64), None, 80))
+    assert sum(len(others) for _, others, _ in found) == 19 and len({tree for _, _, tree in found} - {0}) == 1
+
+
 def test_trees_are_compared_again_only_where_sets_stay_apart(spark):
     checked = spark.createDataFrame([(1, 2, [7], True), (1, 3, [7, 8], False), (2, 3, [], True), (4, 5, [9], False), (4, 6, [9], True)],
                                     "a long, b long, trees array<long>, linked boolean")
