@@ -8,6 +8,7 @@ from shelfcast.functions.columns import SERIES_KEYS
 from shelfcast.operators import evaluate as ev
 from shelfcast.operators import forecast as fc
 from shelfcast.operators.models import fit_models, read_models, with_mode, write_models
+from shelfcast.operators.panel import DEMAND_COLUMNS
 from shelfcast.operators.registry import publish_records, read_metrics
 from shelfcast.operators.requests import latest_metrics
 from shelfcast.plans import common
@@ -27,7 +28,7 @@ def train_missing(spark: SparkSession, tables_dir: str, store: str) -> None:
     """
     grid = common.spec(spark, tables_dir, DEFAULT_SPEC)
     known = read_models(spark, f"{store}/models")
-    panel = common.stored_panel(spark, tables_dir).join(known.select(*SERIES_KEYS), SERIES_KEYS, "left_anti")
+    panel = common.stored_panel(spark, tables_dir, DEMAND_COLUMNS).join(known.select(*SERIES_KEYS), SERIES_KEYS, "left_anti")
     fitted = fit_models(panel, grid, spec_id=DEFAULT_SPEC)
     write_models(fitted, f"{store}/models", mode="append")
     publish_records(ev.rolling_backtest(panel, grid, n_folds=1), TRAINED_AT).write.mode("append").parquet(f"{store}/metrics")

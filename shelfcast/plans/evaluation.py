@@ -10,6 +10,7 @@ from shelfcast.operators import evaluate as ev
 from shelfcast.operators import replay
 from shelfcast.operators.forecast import decompose
 from shelfcast.operators.models import fit_models as fit, read_models, usable_models, with_mode, write_models
+from shelfcast.operators.panel import DEMAND_COLUMNS
 from shelfcast.plans import common
 from shelfcast.plans.features import PANEL_PREFIX
 from shelfcast.plans.forecasting import fitted_values
@@ -39,7 +40,7 @@ def _backtest(spark: SparkSession, tables_dir: str, spec_ids: list[int] | None)
     grid = common.spec_grid(spark, tables_dir)
     if spec_ids is not None:
         grid = grid.where(F.col("spec_id").isin(spec_ids))
-    return ev.rolling_backtest(common.stored_panel(spark, tables_dir), grid)
+    return ev.rolling_backtest(common.stored_panel(spark, tables_dir, DEMAND_COLUMNS), grid)
 
 
 def rolling_backtest(spark: SparkSession, tables_dir: str, spec_id: int = 1) -> DataFrame:
@@ -59,14 +60,14 @@ def backtest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def interval_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of backtest days inside the 90% bounds, per spec and forecast week."""
-    p = common.stored_panel(spark, tables_dir)
+    p = common.stored_panel(spark, tables_dir, DEMAND_COLUMNS)
     models = ev.backtest_models(p, common.spec_grid(spark, tables_dir))
     return ev.interval_coverage(ev.scored_days(p, models))
 
 
 def hybrid_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base model versus residual-corrected model, per series and fold (spec 1)."""
-    return ev.hybrid_backtest(common.stored_panel(spark, tables_dir), common.spec_grid(spark, tables_dir), spec_id=1)
+    return ev.hybrid_backtest(common.stored_panel(spark, tables_dir, DEMAND_COLUMNS), common.spec_grid(spark, tables_dir), spec_id=1)
 
 
 def _all_usable(spark: SparkSession, tables_dir: str) -> DataFrame:

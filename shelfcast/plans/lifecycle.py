@@ -17,6 +17,7 @@ from shelfcast.operators import generate as gen
 from shelfcast.operators import registry as rg
 from shelfcast.operators.catalog import clean_catalog
 from shelfcast.operators.ingest import HISTORY_COLUMNS, sales_as_known_at as known_at_rule
+from shelfcast.operators.panel import DEMAND_COLUMNS
 from shelfcast.plans import common
 from shelfcast.plans.features import promo_plan
 from shelfcast.plans.sales import clean_sales_cte
@@ -82,7 +83,7 @@ def publish_fit_metrics(spark: SparkSession, tables_dir: str, run_at: str = PUBL
     metrics_path = f"{work_dir(spark, 'publish_fit_metrics')}/fit_metrics"
     read_table(spark, tables_dir, "fit_metrics").write.mode("overwrite").parquet(metrics_path)
     grid = common.spec_grid(spark, tables_dir).where(F.col("spec_id") == 1)
-    backtest = ev.rolling_backtest(common.stored_panel(spark, tables_dir), grid)
+    backtest = ev.rolling_backtest(common.stored_panel(spark, tables_dir, DEMAND_COLUMNS), grid)
     rg.publish_into(spark, backtest, metrics_path, run_at)
     return spark.read.schema("series_key string, metrics_json string, recorded_at timestamp").parquet(metrics_path)
 

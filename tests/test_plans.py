@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 
 from shelfcast.operators import evaluate, models, replay
+from shelfcast.operators.panel import DEMAND_COLUMNS
 from shelfcast.plans import common, features, forecasting, sales
 
 
@@ -42,6 +43,12 @@ def test_windows_are_partitioned(spark, data_dir):
     assert plan.count("Exchange hashpartitioning") == 1  # by series, for loading and for the lags
 
 
+def test_loading_sorts_once_and_drops_unused_columns(spark, data_dir):
+    loaded = common.panel(spark, f"{data_dir}/odd").select(*DEMAND_COLUMNS)
+    assert _plan(loaded).count("Sort ") == 1 and "Aggregate" not in _plan(loaded) and "unit_price" not in _plan(loaded)
+    assert common.stored_panel(spark, f"{data_dir}/odd", DEMAND_COLUMNS).columns == DEMAND_COLUMNS
+
+
 def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = _plan(sales.late_arrival_report(spark, f"{data_dir}/odd"))
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line or "Scan parquet" in line][0]
