@@ -99,7 +99,31 @@ def test_trees_are_compared_again_only_where_sets_stay_apart(spark):
     checked = spark.createDataFrame([(1, 2, [7], True), (1, 3, [7, 8], False), (2, 3, [], True), (4, 5, [9], False), (4, 6, [9], True)],
                                     "a long, b long, trees array<long>, linked boolean")
     groups = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (4, 4), (6, 4)], "set_id long, group long")
-    assert sorted(map(tuple, jaccard.open_trees(checked, groups).collect())) == [(9, 4), (9, 5), (9, 6)]
+    lists = spark.createDataFrame([(7, 1), (7, 2), (7, 3), (8, 1), (8, 3), (9, 4), (9, 5), (9, 6)], "key long, set_id long")
+    opened = jaccard.open_trees(lists, checked, groups)
+    assert sorted(map(tuple, opened.collect())) == [(9, 4), (9, 5), (9, 6)]
+    assert "explode(array(" not in opened._jdf.queryExecution().toString()  # sets come from the lists, not from each edge of a tree
+
+
+def test_blocks_of_a_long_list_give_what_joins_their_trees():
+    bits = np.random.default_rng(5).permutation(8192)
+    base = np.zeros((40, 8192), np.uint8)
+    for i in range(40):  # any two differ in 180 places, where a link allows 222
+        base[i, bits[90 * i:90 * i + 90]] = 1
+    sketch, side = np.packbits(base, axis=1).view(np.uint64), np.arange(40) % 2
+    pairs = lambda group: [(i, int(j)) for i, others, _ in jaccard.close_pairs(np.full(40, 1000), sketch, group, 80, side) for j in others]
+    assert len(pairs(None)) == 1 and all(side[i] != side[j] for i, j in pairs(None))
+    assert sorted(pairs(np.arange(40))) == [(i, j) for i in range(40) for j in range(i + 1, 40) if side[i] != side[j]]
+
+
+@pytest.mark.parametrize("block", [3, 2000])
+def test_groups_do_not_depend_on_the_length_of_blocks(spark, monkeypatch, block):
+    monkeypatch.setattr(jaccard, "LIST_BLOCK", block)
+    draw = random.Random(8)
+    base = prose(draw, 300)
+    texts = [(i, " ".join(base[:at] + prose(draw, i % 9) + base[at + i % 9:])) for i in range(40) for at in [draw.randrange(280)]]
+    found = jaccard.similar_groups(documents(spark, texts), 5, 97).collect()
+    assert sorted(map(tuple, found)) == linked_groups(texts, 5, 97)
 
 
 @pytest.mark.parametrize("long_unit", [0, pieces.LONG_UNIT])
