@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import datetime
 
-from shelfcast.operators import evaluate, models, replay
+from shelfcast.operators import evaluate, models, profiles, replay
 from shelfcast.operators.panel import DEMAND_COLUMNS
-from shelfcast.plans import common, features, forecasting, sales
+from shelfcast.plans import common, features, forecasting, reports, sales
 
 
 def _plan(df) -> str:
@@ -53,3 +53,17 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = _plan(sales.late_arrival_report(spark, f"{data_dir}/odd"))
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line or "Scan parquet" in line][0]
     assert "units_sold" not in scan and "store_id" in scan and "loaded_at" in scan
+
+
+def test_weeks_are_summed_before_they_are_shuffled(spark, data_dir):
+    plan = _plan(reports.weekly_store_category_rollup(spark, f"{data_dir}/odd"))
+    assert plan.count("Exchange hashpartitioning") == 2  # by series for loading, and the sums of each task
+
+
+def test_a_series_that_changes_its_category_counts_once_in_subtotals(spark):
+    day = lambda d: datetime.date(2025, 3, d)  # 3 March is a Monday
+    history = spark.createDataFrame([("A", "S", day(3), "Tea", 2, 1.5), ("A", "S", day(4), None, 3, None), ("B", "S", day(9), "Tea", 4, 2.0)],
+                                    "sku_id string, store_id string, date date, category string, units_sold long, unit_price double")
+    found = {tuple(row) for row in profiles.weekly_rollup(history).collect()}
+    assert found == {("store_category", day(3), "S", "Tea", 6, 11.0, 2, 2), ("store_category", day(3), "S", "Unknown", 3, None, 0, 1),
+                     ("store", day(3), "S", None, 9, 11.0, 2, 2), ("chain", day(3), None, None, 9, 11.0, 2, 2)}
