@@ -105,6 +105,15 @@ def test_trees_are_compared_again_only_where_sets_stay_apart(spark):
     assert "explode(array(" not in opened._jdf.queryExecution().toString()  # sets come from the lists, not from each edge of a tree
 
 
+def test_a_worker_encodes_each_word_once():
+    with open(tokenizer_path(), encoding="utf-8") as file:
+        vocabulary = file.read()
+    encoder = packing.word_encoder(vocabulary)
+    ids = encoder.encode("Zwieback, don't!").tolist()
+    assert ids == encoder.tokenizer.encode("Zwieback, don't!", add_special_tokens=False).ids
+    assert packing.word_encoder(vocabulary) is encoder and "zwieback" in encoder.part_ids
+
+
 def test_blocks_of_a_long_list_give_what_joins_their_trees():
     bits = np.random.default_rng(5).permutation(8192)
     base = np.zeros((40, 8192), np.uint8)
