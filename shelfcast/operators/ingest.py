stream_store_daily_totals: sort a batch once to resolve and to store it

Symptom: Merging a batch into the history table spills to disk, as each task holds its rows in two sorts at a time.
Evidence: On 9.5M raw rows (93 MB of Parquet; 6 cores, 1.5 GB heap, 12 shuffle partitions) the query spilled 703 MB to disk, 396 MB of it while merging; a task held up to 331 MB. The plan sorts by series to resolve deliveries, and again by month to write.
Fix: Deliveries are resolved in the order of months, series and days, in which the table is written, so the second sort is gone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2610 -> 1472 s, shuffle 5.55 -> 2.59 GB, spill 2.01 -> 0.00 GB, read 10.35 -> 3.03 GB, longest task 36 -> 22 s, peak JVM execution memory of a task 1512 -> 403 MB; at 6 GB of input CPU 13833 -> 6410 s, shuffle 33.55 -> 15.54 GB, spill 36.45 -> 0.00 GB, read 53.69 -> 18.18 GB, longest task 35 -> 27 s, peak JVM execution memory of a task 1746 -> 537 MB; with hot keys, at 1 GB of input CPU 2369 -> 1292 s, shuffle 5.09 -> 2.58 GB, spill 1.37 -> 0.00 GB, read 10.19 -> 2.98 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 1512 -> 403 MB.

@@ -13,6 +13,8 @@ one sort: gap filling and other per-series steps then find the rows partitioned
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,22 +61,26 @@ def invalid_rows(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
 
 
-def latest_delivery(valid: DataFrame) -> DataFrame:
-    """Resolve normalised valid rows to one row per key: latest delivery, largest values."""
-    deliveries = Window.partitionBy(*SERIES_KEYS).orderBy("date", F.desc("loaded_at"))
+def latest_delivery(valid: DataFrame, sections: Collection[str] = ()) -> DataFrame:
+    """Resolve normalised valid rows to one row per key: latest delivery, largest values.
+
+    Rows come in the order of their series and days, or first in that of ``sections``: columns that the date alone decides.
+    """
+    deliveries = Window.partitionBy(*sections, *SERIES_KEYS).orderBy("date", F.desc("loaded_at"))
     together = deliveries.rangeBetween(Window.currentRow, Window.currentRow)
     largest = lambda c: F.max(c).over(together).alias(c)
     day = F.coalesce(F.unix_date("date"), F.lit(NO_DATE))
-    rows = valid.select("sku_id", "store_id", "date", largest("category"), largest("units_sold"), largest("is_promotion"),
+    rows = valid.select(*sections, "sku_id", "store_id", "date", largest("category"), largest("units_sold"), largest("is_promotion"),
                         largest("unit_price"), "loaded_at", (F.lag(day).over(deliveries) == day).alias("superseded"))
     return rows.where("superseded is not true").select(
         "sku_id", "store_id", "date", "category", "units_sold", "is_promotion", holiday_flag("date").alias("is_holiday"),
-        "unit_price", "loaded_at")
+        "unit_price", "loaded_at", *sections)
 
 
-def ingest_sales(raw: DataFrame) -> DataFrame:
-    """The clean sales history of a raw feed."""
-    return latest_delivery(valid_rows(raw).repartition(*SERIES_KEYS))
+def ingest_sales(raw: DataFrame, sections: dict[str, Column] | None = None) -> DataFrame:
+    """The clean sales history of a raw feed, with ``sections`` (see ``latest_delivery``) as further columns."""
+    sections = sections or {}
+    return latest_delivery(valid_rows(raw).repartition(*SERIES_KEYS).withColumns(sections), sections)
 
 
 def sales_as_known_at(raw: DataFrame, known_at: str) -> DataFrame:

@@ -7,7 +7,7 @@ cut short leaves the table as it was and can be repeated. A full load starts the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.ingest import HISTORY_COLUMNS, ingest_sales, invalid_rows, latest_delivery
@@ -19,14 +19,20 @@ _HISTORY_SCHEMA = ", ".join(
     f"{f.name} {f.dataType.simpleString()}" for f in DAILY_SALES.fields if f.name in HISTORY_COLUMNS)
 
 
-def _with_month(df: DataFrame) -> DataFrame:
-    return df.withColumn(PARTITION_COLUMN, F.date_format(F.trunc("date", "month"), "yyyy-MM"))
+def month_of_sale() -> Column:
+    return F.date_format(F.trunc("date", "month"), "yyyy-MM")
+
+
+def rows_to_store(history: DataFrame, window_id: str) -> DataFrame:
+    """A window's rows in the table's order. A history that already has its months, and comes in that order, is not sorted again."""
+    month = F.col(PARTITION_COLUMN) if PARTITION_COLUMN in history.columns else month_of_sale().alias(PARTITION_COLUMN)
+    rows = history.select(*HISTORY_COLUMNS, month, F.lit(window_id).alias(WINDOW_COLUMN))
+    return rows.sortWithinPartitions(PARTITION_COLUMN, "sku_id", "store_id", "date")
 
 
 def write_history(history: DataFrame, path: str, window_id: str | None = None) -> None:
     """Replace the table with ``history``, or only one window's rows; a rerun on the same input writes the same table."""
-    rows = _with_month(history.select(*HISTORY_COLUMNS)).withColumn(WINDOW_COLUMN, F.lit(window_id or "initial"))
-    (rows.sortWithinPartitions(PARTITION_COLUMN, "sku_id", "store_id", "date").write.mode("overwrite")
+    (rows_to_store(history, window_id or "initial").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic" if window_id else "static")
      .partitionBy(WINDOW_COLUMN, PARTITION_COLUMN).parquet(path))
 
@@ -64,7 +70,7 @@ def read_load(spark: SparkSession, path: str) -> DataFrame:
 
 def load_sales(raw: DataFrame, history_path: str, quarantine_path: str) -> None:
     """Full load: clean history table plus the quarantined rows with their reason."""
-    write_history(ingest_sales(raw), history_path)
+    write_history(ingest_sales(raw, {PARTITION_COLUMN: month_of_sale()}), history_path)
     invalid_rows(raw).write.mode("overwrite").parquet(quarantine_path)
 
 
@@ -75,4 +81,4 @@ def merge_window(new_raw: DataFrame, history_path: str, quarantine_path: str, wi
     the window's own rows, and leaves the table as it is.
     """
     invalid_rows(new_raw).write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/window={window_id}")
-    write_history(ingest_sales(new_raw), history_path, window_id)
+    write_history(ingest_sales(new_raw, {PARTITION_COLUMN: month_of_sale()}), history_path, window_id)

@@ -85,6 +85,21 @@ def test_window_merges_equal_one_load(spark, data_dir, scratch):
     assert_same_rows(merged, ingest_sales(raw).collect())
 
 
+def test_rows_are_sorted_once_to_resolve_and_to_store_them(spark, scratch):
+    later = T0 + datetime.timedelta(days=3)
+    rows = [(D, "S", "T", "Food", 4, 1, 0, 2.5, T0), (D, "s ", "T", None, 6, None, 0, None, later), (D, "S", "T", "Home", 5, 0, 0, 1.0, later),
+            (D + datetime.timedelta(40), "S", "T", None, 3, None, 0, None, None), (D + datetime.timedelta(40), "S", "T", None, 3, None, 0, None, None),
+            (None, "S", "T", "Food", 1, 0, 0, 1.0, T0), (None, "S", "T", "Food", 2, 0, 0, 1.0, T0), (D, None, "T", "Food", 1, 0, 0, 1.0, T0)]
+    clean = ingest_sales(_raw(spark, rows), {history_table.PARTITION_COLUMN: history_table.month_of_sale()})
+    plan = history_table.rows_to_store(clean, "w")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+    for path, some in (("some", rows), ("none", [])):
+        root = os.path.join(scratch, f"sorted-{uuid.uuid4().hex[:8]}-{path}")
+        history_table.merge_window(_raw(spark, some), f"{root}/h", f"{root}/q", "w")
+        assert_same_rows(history_table.read_history(spark, f"{root}/h").collect(), ingest_sales(_raw(spark, some)).collect())
+    assert ingest_sales(_raw(spark, rows)).count() == 3
+
+
 def test_incremental_job_equals_load_until(spark, data_dir):
     tables = f"{data_dir}/odd"
     got = lifecycle.incremental_sales_merge(spark, tables).collect()
