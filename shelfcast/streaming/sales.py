stream_store_daily_totals: sum sales before they meet the days to correct

Symptom: Computing the totals of a batch's days spills to disk.
Evidence: On 9.5M raw rows (93 MB of Parquet; 6 cores, 1.5 GB heap, 12 shuffle partitions) the query spilled 485 MB to disk. 157 MB of it came from the last stage, which shuffled every sale to join it with the batch's days and then held each SKU of each day to count them.
Fix: The history is summed per store and day first, and only the totals are shuffled and joined. As the history has one row per SKU, store and day, its rows are counted instead of distinct SKUs.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2610 -> 1472 s, shuffle 5.55 -> 2.59 GB, spill 2.01 -> 0.00 GB, read 10.35 -> 3.03 GB, longest task 36 -> 22 s, peak JVM execution memory of a task 1512 -> 403 MB; at 6 GB of input CPU 13833 -> 6410 s, shuffle 33.55 -> 15.54 GB, spill 36.45 -> 0.00 GB, read 53.69 -> 18.18 GB, longest task 35 -> 27 s, peak JVM execution memory of a task 1746 -> 537 MB; with hot keys, at 1 GB of input CPU 2369 -> 1292 s, shuffle 5.09 -> 2.58 GB, spill 1.37 -> 0.00 GB, read 10.19 -> 2.98 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 1512 -> 403 MB.

@@ -91,6 +91,11 @@ def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
     return latest.select("store_id", "date", "last.units", "last.skus")
 
 
+def store_totals(history: DataFrame) -> DataFrame:
+    """Units and SKUs per (store, date). The history has one row per SKU, store and date, so its rows count the SKUs."""
+    return history.groupBy("store_id", "date").agg(F.sum("units_sold").alias("units"), F.count("*").alias("skus"))
+
+
 def store_daily_totals(feed: DataFrame, history_path: str, totals_path: str, quarantine_path: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Running units and distinct SKUs per (store, date), corrected when later deliveries arrive."""
@@ -101,8 +106,8 @@ def store_daily_totals(feed: DataFrame, history_path: str, totals_path: str, qua
         history_table.merge_window(batch, history_path, quarantine_path, name)
         touched = valid_rows(batch).select("store_id", "date").distinct()
         months = [r[0] for r in touched.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
-        fresh = (history_table.read_history(spark, history_path, months).join(touched, ["store_id", "date"], "left_semi")
-                 .groupBy("store_id", "date").agg(F.sum("units_sold").alias("units"), F.countDistinct("sku_id").alias("skus")))
+        totals = store_totals(history_table.read_history(spark, history_path, months))
+        fresh = totals.join(touched, ["store_id", "date"], "left_semi")
         (fresh.withColumn("written_at", F.current_timestamp()).write.mode("overwrite")
          .parquet(f"{totals_path.rstrip('/')}/batch={name}"))
         batch.unpersist()

@@ -89,6 +89,15 @@ def test_store_totals_equal_batch(spark, data_dir, root):
     assert_same_rows(ss.read_totals(spark, f"{root}/t").collect(), want.collect())
 
 
+def test_totals_are_summed_in_one_step(spark, data_dir):
+    history = ingest_sales(read_table(spark, f"{data_dir}/odd", "daily_sales"))
+    totals = ss.store_totals(history)
+    # A partial and a final sum; telling SKUs apart would take two more steps that hold every SKU of every day.
+    assert totals._jdf.queryExecution().executedPlan().toString().count("HashAggregate(") == 2
+    want = history.groupBy("store_id", "date").agg(F.sum("units_sold").alias("units"), F.countDistinct("sku_id").alias("skus"))
+    assert_same_rows(totals.collect(), want.collect())
+
+
 def test_late_alerts_once_each(spark, data_dir, root):
     raw = read_table(spark, f"{data_dir}/odd", "daily_sales")
     files = _split(spark, raw, "loaded_at", root)
