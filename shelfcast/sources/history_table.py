stream_sales_upsert: read months of a single delivery window as they are

Symptom: Reading the history table back shuffles and sorts all of its rows, and spills to disk.
Evidence: On 9.5M raw rows (93 MB of Parquet; 6 cores, 1.5 GB heap, 12 shuffle partitions) reading spilled 154 MB of the query's 331 MB, though each month had rows of one window only, and a window has one row per key.
Fix: Only the months that several windows have rows of are resolved. The table's own list of files tells which these are; rows without a date are always resolved.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1896 -> 1176 s, shuffle 4.95 -> 2.58 GB, spill 0.56 -> 0.00 GB, read 4.80 -> 3.01 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 872 -> 403 MB; at 6 GB of input CPU 9446 -> 5278 s, shuffle 29.76 -> 15.49 GB, spill 21.65 -> 0.00 GB, read 26.30 -> 17.85 GB, longest task 29 -> 36 s, peak JVM execution memory of a task 1074 -> 537 MB; with hot keys, at 1 GB of input CPU 1719 -> 1253 s, shuffle 4.55 -> 2.57 GB, spill 0.32 -> 0.00 GB, read 4.61 -> 2.83 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 872 -> 403 MB.

@@ -1,12 +1,15 @@
 """The clean sales history as a Parquet table that grows by windows of deliveries.
 
 Each merge adds the window's own rows, resolved to one per key, as partitions of their own and touches
-nothing that is stored; reading resolves each key over all windows. So a late row costs one row, and a merge that is
-cut short leaves the table as it was and can be repeated. A full load starts the table anew.
+nothing that is stored; reading resolves each key over all windows, in the months that more than one window has rows of.
+So a late row costs one row, and a merge that is cut short leaves the table as it was and can be repeated. A full load
+starts the table anew.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +63,17 @@ def read_history(spark: SparkSession, path: str, months: list[str] | None = None
     stored = spark.read.schema(schema).parquet(path)
     if months is not None:
         stored = stored.where(F.col(PARTITION_COLUMN).isin(months))
-    return latest_delivery(stored).select(*HISTORY_COLUMNS)
+    resolved = F.coalesce(F.col(PARTITION_COLUMN).isin(_months_of_one_window(stored)), F.lit(False))
+    return stored.where(resolved).select(*HISTORY_COLUMNS).unionByName(latest_delivery(stored.where(~resolved)).select(*HISTORY_COLUMNS))
+
+
+def _months_of_one_window(stored: DataFrame) -> list[str]:
+    """The months that only one window has rows of. A window has one row per key, so these months are resolved as they are."""
+    windows = defaultdict(set)
+    for file in stored.inputFiles():
+        window, month = file.split("/")[-3:-1]
+        windows[month.removeprefix(f"{PARTITION_COLUMN}=")].add(window)
+    return sorted(month for month, found in windows.items() if len(found) == 1)
 
 
 def read_load(spark: SparkSession, path: str) -> DataFrame:

@@ -100,6 +100,21 @@ def test_rows_are_sorted_once_to_resolve_and_to_store_them(spark, scratch):
     assert ingest_sales(_raw(spark, rows)).count() == 3
 
 
+def test_only_months_with_several_windows_are_resolved(spark, scratch):
+    later, march, april = T0 + datetime.timedelta(days=40), D, D + datetime.timedelta(35)
+    first = [(march, "S", "T", "Food", 4, 1, 0, 2.5, T0), (march, "S", "T", "Food", 4, 1, 0, 2.5, T0), (april, "S", "T", "Food", 2, 0, 0, 2.5, T0),
+             (None, "S", "T", "Food", 1, 0, 0, 1.0, T0)]
+    second = [(april, "S", "T", None, 9, None, 0, None, later), (None, "S", "T", "Home", 3, 0, 0, 1.0, later)]
+    root = os.path.join(scratch, f"months-{uuid.uuid4().hex[:8]}")
+    for name, rows in (("w0", first), ("w1", second)):
+        history_table.merge_window(_raw(spark, rows), f"{root}/h", f"{root}/q", name)
+    assert_same_rows(history_table.read_history(spark, f"{root}/h").collect(), ingest_sales(_raw(spark, first + second)).collect())
+    for month, rows, resolved in (("2025-03", 1, False), ("2025-04", 1, True)):
+        found = history_table.read_history(spark, f"{root}/h", [month])
+        assert len(found.collect()) == rows
+        assert ("Window [" in found._jdf.queryExecution().executedPlan().executedPlan().toString()) == resolved
+
+
 def test_incremental_job_equals_load_until(spark, data_dir):
     tables = f"{data_dir}/odd"
     got = lifecycle.incremental_sales_merge(spark, tables).collect()
