stream_sales_upsert: read each batch again instead of caching it

Symptom: Sorting a batch spills to disk although the executor has memory for it.
Evidence: The whole batch was cached for a second read, and cached rows take up to half of the memory that tasks sort in. On 9.5M raw rows (93 MB of Parquet; 6 cores, 2.5 GB heap, 12 shuffle partitions) 660 MB were cached, and the query spilled 100 MB to disk.
Fix: The batch is read from its files for each use. The store totals keep only the days that a batch touches.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1896 -> 1176 s, shuffle 4.95 -> 2.58 GB, spill 0.56 -> 0.00 GB, read 4.80 -> 3.01 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 872 -> 403 MB; at 6 GB of input CPU 9446 -> 5278 s, shuffle 29.76 -> 15.49 GB, spill 21.65 -> 0.00 GB, read 26.30 -> 17.85 GB, longest task 29 -> 36 s, peak JVM execution memory of a task 1074 -> 537 MB; with hot keys, at 1 GB of input CPU 1719 -> 1253 s, shuffle 4.55 -> 2.57 GB, spill 0.32 -> 0.00 GB, read 4.61 -> 2.83 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 872 -> 403 MB.

@@ -75,9 +75,7 @@ def upsert_history(feed: DataFrame, history_path: str, quarantine_path: str, che
                    available_now: bool = True) -> StreamingQuery:
     """Keep the clean history table current as batches of the feed arrive."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         history_table.merge_window(batch, history_path, quarantine_path, batch_name(batch.sparkSession, checkpoint, batch_id))
-        batch.unpersist()
 
     writer = feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -101,16 +99,15 @@ def store_daily_totals(feed: DataFrame, history_path: str, totals_path: str, qua
     """Running units and distinct SKUs per (store, date), corrected when later deliveries arrive."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.persist()
         name = batch_name(spark, checkpoint, batch_id)
         history_table.merge_window(batch, history_path, quarantine_path, name)
-        touched = valid_rows(batch).select("store_id", "date").distinct()
+        touched = valid_rows(batch).select("store_id", "date").distinct().persist()
         months = [r[0] for r in touched.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
         totals = store_totals(history_table.read_history(spark, history_path, months))
         fresh = totals.join(touched, ["store_id", "date"], "left_semi")
         (fresh.withColumn("written_at", F.current_timestamp()).write.mode("overwrite")
          .parquet(f"{totals_path.rstrip('/')}/batch={name}"))
-        batch.unpersist()
+        touched.unpersist()
 
     writer = feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -98,6 +98,14 @@ def test_totals_are_summed_in_one_step(spark, data_dir):
     assert_same_rows(totals.collect(), want.collect())
 
 
+def test_batches_take_no_memory_from_sorting(spark, data_dir, root, monkeypatch):
+    _split(spark, read_table(spark, f"{data_dir}/odd", "daily_sales").limit(50), "loaded_at", root)
+    cached = []
+    monkeypatch.setattr(history_table, "merge_window", lambda batch, *_: cached.append(batch.is_cached))
+    ss.upsert_history(ss.read_feed(spark, f"{root}/all"), f"{root}/h", f"{root}/q", f"{root}/ck").awaitTermination()
+    assert cached == [False]
+
+
 def test_late_alerts_once_each(spark, data_dir, root):
     raw = read_table(spark, f"{data_dir}/odd", "daily_sales")
     files = _split(spark, raw, "loaded_at", root)
