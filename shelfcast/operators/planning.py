@@ -44,6 +44,17 @@ def stock_levels(scored: DataFrame, levels: tuple[int, ...] = STOCK_LEVELS, targ
                        (rate <= target).cast("int").alias("meets_target"))
 
 
+def closing_days(panel: DataFrame, horizon: int = BACKTEST_HORIZON, step: int = BACKTEST_STEP, n_folds: int = BACKTEST_FOLDS) -> DataFrame:
+    """The last days of each series: those that its folds score, and the weeks before them that ``naive_scores`` looks back on.
+
+    Days meet the end of their series in a hash table of one row per series, so they are not sorted. Days without a date stay.
+    """
+    kept = horizon + step * (n_folds - 1) + 7 * -(-horizon // 7)
+    ends = panel.groupBy(*SERIES_KEYS).agg(F.max("date").alias("series_end"))
+    days = panel.join(ends.hint("shuffle_hash"), SERIES_KEYS)
+    return days.where(F.col("date").isNull() | (F.datediff("series_end", "date") < kept)).select(*panel.columns)
+
+
 def naive_scores(panel: DataFrame, horizon: int = BACKTEST_HORIZON, step: int = BACKTEST_STEP, n_folds: int = BACKTEST_FOLDS) -> DataFrame:
     """Per series, the mean fold MAPE of repeating the week before each cutoff (null if no fold has one).
 

@@ -162,6 +162,17 @@ def test_shared_error_model_finds_a_planted_error(spark):
     assert residual_model.fit_shared_model(spark, days.limit(0)).agg(F.max(F.abs("coefficient"))).first()[0] == 0
 
 
+def test_closing_days_score_as_the_whole_history(spark):
+    wave = lambda n: [(i * i) % 11 for i in range(n)]
+    undated = [(sku, "1", None, "Food", 3, 0, 0, 2.0, 0) for sku in ("A", "C", "Z")]
+    whole = panel(spark, *[series(wave(n), sku) for n, sku in ((200, "A"), (113, "B"), (91, "C"), (40, "D"), (5, "E"))], undated)
+    recent = planning.closing_days(whole)
+    assert "Sort [" not in recent._jdf.queryExecution().executedPlan().toString()
+    assert {r.sku_id: r["count"] for r in recent.groupBy("sku_id").count().collect()} == {"A": 113, "B": 112, "C": 92, "D": 40, "E": 5, "Z": 1}
+    for scores in (planning.naive_scores, ev.fold_scored_rows):
+        assert_same_rows(scores(recent).collect(), scores(whole).collect())
+
+
 def test_champions_are_stored_and_forecast(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     rows = decisions.champion_forecast(spark, tables).collect()
